@@ -11,8 +11,7 @@ ALERT_THRESHOLD = 35
 
 def is_hot_day(max_above: float = HEATWAVE_MAX, min_above: float = HEATWAVE_MIN) -> Column:
     """Whether both the day and its night were hot. False, not null, without temperatures."""
-    hot = (F.col("temp_max") > max_above) & (F.col("temp_min") > min_above)
-    return F.coalesce(hot, F.lit(False))
+    return F.expr(f"coalesce(temp_max > {max_above} AND temp_min > {min_above}, false)")
 
 
 def is_alert(temperature: str = "temp_max", threshold: float = ALERT_THRESHOLD) -> Column:
@@ -20,6 +19,6 @@ def is_alert(temperature: str = "temp_max", threshold: float = ALERT_THRESHOLD)
     return F.col(temperature) > threshold
 
 
-def thermal_amplitude() -> Column:
+def thermal_amplitude(highest: str = "temp_max", lowest: str = "temp_min") -> Column:
     """The day's swing from its lowest to its highest temperature."""
-    return F.col("temp_max") - F.col("temp_min")
+    return F.col(highest) - F.col(lowest)

@@ -5,6 +5,7 @@ every number, so readers turn it into null and all later code deals with null al
 """
 
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +19,15 @@ def nan_to_null(value: Column | str) -> Column:
 
 def without_nan(frame: DataFrame) -> DataFrame:
     """`frame` with null in place of NaN in every floating-point column."""
-    floats = [f.name for f in frame.schema if isinstance(f.dataType, DoubleType | FloatType)]
-    return frame.withColumns({name: nan_to_null(name) for name in floats})
+    floats = {f.name for f in frame.schema if isinstance(f.dataType, DoubleType | FloatType)}
+    return frame.selectExpr(
+        [f"nanvl(`{c}`, NULL) AS `{c}`" if c in floats else f"`{c}`" for c in frame.columns]
+    )
+
+
+def all_present(columns: Iterable[str]) -> Column:
+    """Whether none of the named columns is null."""
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in columns))
 
 
 def null_as_greatest(value: Column | str) -> Column:

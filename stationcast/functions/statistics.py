@@ -7,18 +7,17 @@ from pyspark.sql import functions as F
 NOISE = 1e-9
 
 
-def varies(variance: Column, mean: Column) -> Column:
-    """Whether a variance is more than the noise left by averaging a constant."""
+def _varies(variance: str, mean: str) -> Column:
     return F.sqrt(variance) > NOISE * F.greatest(F.abs(mean), F.lit(1.0))
 
 
-def pearson(moments: Column) -> Column:
-    """The correlation in a struct of `mean_x, mean_y, var_x, var_y, cov`.
+def pearson() -> Column:
+    """The correlation `r` from the columns `mean_x`, `mean_y`, `var_x`, `var_y` and `cov`.
 
     It is null where either side is constant, whereas Spark's `corr` fails there in ANSI mode.
     """
-    defined = varies(moments.var_x, moments.mean_x) & varies(moments.var_y, moments.mean_y)
-    return F.when(defined, clamp(moments.cov / F.sqrt(moments.var_x * moments.var_y), -1.0, 1.0))
+    r = clamp(F.expr("cov / sqrt(var_x * var_y)"), -1.0, 1.0)
+    return F.when(_varies("var_x", "mean_x") & _varies("var_y", "mean_y"), r).alias("r")
 
 
 def clamp(value: Column, low: Column | float, high: Column | float) -> Column:

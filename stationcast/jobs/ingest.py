@@ -6,17 +6,17 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stationcast.functions.missing import without_nan
 from stationcast.jobs.quarantine import set_aside
 from stationcast.jobs.readings import open_readings
 from stationcast.operators.merging import (
     align_to_schema,
+    fill_from,
     first_per_instant,
     newest_values,
     unseen,
-    upserted,
+    upsert_changes,
 )
 from stationcast.operators.quality import archive_requests, split_by_coordinates
 from stationcast.schema import HOURLY_SCHEMA, MEASURES
@@ -30,7 +30,7 @@ from stationcast.sources.responses import (
     split_loadable,
 )
 from stationcast.sources.scratch import materialize
-from stationcast.sources.table import BY_YEAR, Table, read_table
+from stationcast.sources.table import BY_YEAR, Table, read_table, write_table
 
 log = logging.getLogger(__name__)
 
@@ -73,6 +73,16 @@ def plan_requests(spark: SparkSession, stations: str, table: str, today: date) -
     return RequestPlan(archive_requests(usable, readings, today), unusable, count)
 
 
+def write_request_plan(
+    spark: SparkSession, stations: str, table: str, today: date, output: str
+) -> RequestPlan:
+    """Store the requests for a fetcher to work through, beside the stations that get none."""
+    plan = plan_requests(spark, stations, table, today)
+    write_table(plan.requests, f"{output}/requests")
+    write_table(plan.unusable, f"{output}/unusable_stations")
+    return plan
+
+
 def load_batch(
     readings: DataFrame,
     priority: Sequence[str],
@@ -94,7 +104,7 @@ def load_batch(
 
     def append() -> DataFrame:
         batch = align_to_schema(readings, before.schema, keep=priority)
-        stored = before.read(before.partitions_of(batch) if before.folders else ())
+        stored = before.read(before.partitions_of(batch) if before.version else ())
         return before.append(unseen(first_per_instant(batch, priority), stored)).written_since(before)
 
     added, quarantined = run_together(
@@ -140,11 +150,13 @@ def backfill(spark: SparkSession, source: str, table: str, quarantine: str) -> B
             lambda: set_aside(rejected, quarantine, ["response_id"]),
         ],
     )
-    merged = upserted(before.read(before.partitions_of(offers)), offers)
-    changes = materialize(merged.where(F.col("action").isNotNull()), "changes")
+    candidates = fill_from(before.read(before.partitions_of(offers)), offers)
+    matched = materialize(candidates.where("values_taken IS NOT NULL"), "matched")
+    changes = materialize(upsert_changes(matched, offers), "changes")
     if changed := before.partitions_of(changes):
-        relevant = offers.where(before.layout.partition().isin(changed))
-        before.replace_partitions(changed, upserted(before.read(changed), relevant))
+        kept = fill_from(before.read(changed), offers)
+        inserted = changes.where("action = 'inserted'").drop("action")
+        before.replace_partitions(changed, kept.unionByName(inserted))
     counts = dict(changes.groupBy("action").count().collect())
     report = BackfillReport(
         without_nan(changes), counts.get("filled", 0), counts.get("inserted", 0), quarantined

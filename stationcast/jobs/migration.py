@@ -38,14 +38,23 @@ class ConversionReport:
     quarantined: int
 
 
-def import_table(spark: SparkSession, source: str, table: str, by_month: bool = False) -> None:
-    """Copy Parquet readings, unchanged, into a new stored table partitioned by year or month."""
-    rows = read_table(spark, source)
+def import_table(
+    spark: SparkSession, source: str, table: str, by_month: bool = False, in_place: bool = False
+) -> None:
+    """Make Parquet readings, unchanged, a new stored table partitioned by year or by month.
+
+    In place, nothing is copied: the table reads the source files, which must then stay as they
+    are, and keeps only its own changes. A copy costs one pass, but lets later loads skip files.
+    """
+    rows = spark.read.parquet(source)
     layout = BY_TEXT_YEAR if has_text_dates(rows.schema) else BY_MONTH if by_month else BY_YEAR
     target = Table.open_or_new(spark, table, rows.schema, layout)
     if target.version:
         raise FileExistsError(f"There is a table at {table} already")
-    target.append(rows)
+    if in_place:
+        target.adopt(source)
+    else:
+        target.append(rows)
 
 
 def migrate(spark: SparkSession, table: str) -> MigrationReport:

@@ -1,12 +1,23 @@
 """Correlations between measures taken at the same time, station by station."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
 from itertools import combinations, product
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationcast.functions.statistics import pearson
+from stationcast.operators.moments import (
+    as_doubles,
+    centre,
+    explode_moments,
+    pool,
+    powers,
+    station_chunks,
+)
 from stationcast.schema import ENRICHED_COLUMNS
 
 # The axes of the heat map, in order.
@@ -21,48 +32,36 @@ MAIN_MEASURES = (
 )
 
 
-def _moments_by_pattern(readings: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per station and set of present columns: `n`, the `means` and the covariance matrix `covs`."""
-    pattern = " + ".join(f"if({name} IS NULL, 0L, {1 << i}L)" for i, name in enumerate(columns))
-    means = ", ".join(f"avg({name})" for name in columns)
-    covs = ", ".join(f"covar_pop({min(pair)}, {max(pair)})" for pair in product(columns, repeat=2))
-    return readings.groupBy("station_id", F.expr(pattern)).agg(
-        F.count("*").alias("n"),
-        F.expr(f"array({means})").alias("means"),
-        F.expr(f"array({covs})").alias("covs"),
-    )
+def _all_pairs(rows: np.ndarray) -> np.ndarray:
+    values, origin = powers(rows)
+    sums = np.tensordot(values, values, axes=(0, 0)).transpose(2, 0, 1, 3)
+    return centre(sums, origin[:, None], origin)
 
 
 def correlate(readings: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """Per station and pair of columns (`x`, `y`): the `pairs` of values and their Pearson `r`.
 
-    Each pair uses all rows in which both of its columns are present. Readings are reduced once per
-    pattern of missing columns, and a pair then pools the patterns that have it.
+    Readings are not shuffled. Each task reduces its share of a station to moments, and Spark
+    pools those.
     """
     columns = list(dict.fromkeys(name for pair in pairs for name in pair))
-    wanted = ", ".join(f"('{x}', '{y}', {columns.index(x)}, {columns.index(y)})" for x, y in pairs)
-    width = len(columns)
-    parts = (
-        _moments_by_pattern(readings, columns)
-        .selectExpr("station_id", "n", "means", "covs", f"inline(array({wanted})) AS (x, y, i, j)")
-        .selectExpr(
-            "station_id",
-            "x",
-            "y",
-            f"if(covs[i * {width} + j] IS NULL, 0, n) AS n",
-            "means[i] AS mean_x",
-            "means[j] AS mean_y",
-            f"covs[i * {width} + i] AS var_x",
-            f"covs[j * {width} + j] AS var_y",
-            f"covs[i * {width} + j] AS cov",
-        )
+    xs, ys = ([columns.index(name) for name in side] for side in zip(*pairs))
+
+    def summarize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for station, chunks in station_chunks(batches):
+            moments = reduce(pool, map(_all_pairs, chunks))[:, xs, ys]
+            yield pa.record_batch({"station_id": [station], "moments": [moments.ravel()]})
+
+    shares = (
+        readings.selectExpr("station_id", *as_doubles(columns))
+        .sortWithinPartitions("station_id")
+        .mapInArrow(summarize, "station_id BIGINT, moments ARRAY<DOUBLE>")
     )
-    n, pair = F.col("n"), Window.partitionBy("station_id", "x", "y")
-    shifts = {
-        f"shift_{side}": F.col(f"mean_{side}")
-        - F.try_divide(F.sum(n * F.col(f"mean_{side}")).over(pair), F.sum(n).over(pair))
-        for side in "xy"
-    }
+    n, same_pair = F.col("pairs"), Window.partitionBy("station_id", "x", "y")
+
+    def shift(mean: Column) -> Column:
+        return mean - F.try_divide(F.sum(n * mean).over(same_pair), F.sum(n).over(same_pair))
+
     pooled = {
         "mean_x": "mean_x",
         "mean_y": "mean_y",
@@ -70,14 +69,13 @@ def correlate(readings: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFram
         "var_y": "var_y + shift_y * shift_y",
         "cov": "cov + shift_x * shift_y",
     }
-    moments = F.struct(
-        *[F.expr(f"try_divide(sum(n * ({term})), sum(n))").alias(name) for name, term in pooled.items()]
-    )
+    weighted = "try_divide(sum(pairs * ({1})), sum(pairs)) AS {0}"
     return (
-        parts.withColumns(shifts)
+        explode_moments(shares, [f"('{x}' AS x, '{y}' AS y)" for x, y in pairs])
+        .withColumns({"shift_x": shift(F.col("mean_x")), "shift_y": shift(F.col("mean_y"))})
         .groupBy("station_id", "x", "y")
-        .agg(F.sum(n).alias("pairs"), moments.alias("moments"))
-        .select("station_id", "x", "y", "pairs", pearson(F.col("moments")).alias("r"))
+        .agg(F.sum(n).alias("pairs"), *[F.expr(weighted.format(*item)) for item in pooled.items()])
+        .select("station_id", "x", "y", "pairs", pearson())
     )
 
 

@@ -7,7 +7,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationcast.operators.windows import STATION, by_day, rolling_mean
+from stationcast.operators.windows import STATION, next_day, rolling_mean
 from stationcast.schema import MEASURES, TEMPERATURE
 
 
@@ -21,11 +21,12 @@ class DailyMeasure:
 
     def aggregate(self) -> Column:
         """The aggregate over a day's readings."""
-        return self.or_empty(F.call_function(self.how, self.source)).alias(self.name)
+        return F.expr(self.named(f"{self.how}({self.source})"))
 
-    def or_empty(self, value: Column) -> Column:
-        """`value`, or what a day without values holds: 0 for sums and counts, else null."""
-        return F.coalesce(value, F.lit(0)) if self.how in ("sum", "count") else value
+    def named(self, value: str) -> str:
+        """SQL for `value` as this column. Without values, sums and counts are 0 and not null."""
+        empty = "0" if self.how in ("sum", "count") else "NULL"
+        return f"coalesce({value}, {empty}) AS {self.name}"
 
 
 READINGS = DailyMeasure("readings", "station_id", "count")
@@ -79,15 +80,13 @@ def fill_calendar(
 
     Each day generates the gap that follows it, which needs no calendar table and no join.
     """
-    gap = F.coalesce(F.datediff(F.lead("date").over(by_day(keys)), "date") - 1, F.lit(0))
-    offset = F.col("offset")
     return (
-        days.withColumn("gap", gap)
-        .withColumn("offset", F.explode(F.sequence(F.lit(0), "gap")))
-        .select(
+        days.withColumn("following", next_day("date", keys))
+        .selectExpr("*", "explode(sequence(0, coalesce(datediff(following, date) - 1, 0))) AS gap")
+        .selectExpr(
             *keys,
-            F.date_add("date", offset).alias("date"),
-            *[m.or_empty(F.when(offset == 0, F.col(m.name))).alias(m.name) for m in measures],
+            "date_add(date, gap) AS date",
+            *[measure.named(f"if(gap = 0, {measure.name}, NULL)") for measure in measures],
         )
     )
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationcast.functions.statistics import NOISE
+from stationcast.sources.scratch import materialize
 
 _BUCKETS_PER_UNIT = 1024
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -21,17 +22,16 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 def count_values(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """How often (`n`) each `value` of `column` occurs in each group; the input of all below.
 
-    Keys must not be null. Null values are left out.
+    They read the counts more than once, so these are computed into shared storage. They skip null
+    values and null keys.
     """
-    return (
-        rows.where(F.col(column).isNotNull())
-        .groupBy(*keys, F.col(column).alias("value"))
-        .agg(F.count("*").alias("n"))
-    )
+    counts = rows.groupBy(*keys, F.col(column).alias("value")).agg(F.count("*").alias("n"))
+    return materialize(counts, "value-counts")
 
 
 def _bucketed(counts: DataFrame) -> DataFrame:
-    return counts.withColumn("bucket", F.floor(F.col("value") * _BUCKETS_PER_UNIT))
+    bucket = f"floor(value * {_BUCKETS_PER_UNIT}) AS bucket"
+    return counts.where("value IS NOT NULL").selectExpr("*", bucket)
 
 
 def _buckets(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -99,7 +99,7 @@ def exact_quantiles(
 def box_plots(counts: DataFrame, keys: Sequence[str], reach: float = 1.5) -> DataFrame:
     """Per group: quartiles, whiskers within `reach` times their range, and the outliers beyond."""
     quartiles = exact_quantiles(counts, keys, QUARTILES)
-    per_bucket = _buckets(counts, keys).select(*keys, "bucket").join(quartiles, list(keys))
+    per_bucket = _bucketed(counts).select(*keys, "bucket").distinct().join(quartiles, list(keys))
     margin = (F.col("q3") - F.col("q1")) * reach + NOISE
     value = F.col("value")
     inside = value.between(F.col("q1") - margin, F.col("q3") + margin)
@@ -144,7 +144,7 @@ def kernel_density(
         .where("highest > lowest")
         .withColumn("bandwidth", F.sqrt("variance") * readings**-0.2)
     )
-    narrow = F.col("high") - F.col("low") < bandwidth * merge_within if merge_within else F.lit(False)
+    narrow = F.col("high") - F.col("low") <= bandwidth * merge_within
     merged = buckets.where(narrow).selectExpr(*keys, *shape, "centre AS value", "size AS n")
     single = _bucketed(counts).join(buckets.where(~narrow), [*keys, "bucket"])
 

@@ -1,14 +1,13 @@
 """Daily features for predicting the next day's maximum, and their split by time."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationcast.functions.calendar import day_calendar
 from stationcast.functions.heat import is_hot_day, thermal_amplitude
+from stationcast.functions.missing import all_present
 from stationcast.operators.daily import SUMMARY, fill_calendar
 from stationcast.operators.heatwaves import with_streak
 from stationcast.operators.imputation import impute_medians
@@ -75,9 +74,11 @@ def with_history(gapless: DataFrame) -> DataFrame:
         added |= {f"{column}_lag{k}": days_earlier(column, k) for k in days}
     for column, days in ROLLING_DAYS:
         added[f"{column}_rolling{days}"] = rolling_mean(column, days)
-    added["amplitude_thermique"] = thermal_amplitude()
-    added["amplitude_lag1"] = days_earlier(thermal_amplitude(), 1)
-    return gapless.withColumns(added)
+    amplitudes = {
+        "amplitude_thermique": thermal_amplitude(),
+        "amplitude_lag1": thermal_amplitude("temp_max_lag1", "temp_min_lag1"),
+    }
+    return gapless.withColumns(added).withColumns(amplitudes)
 
 
 def feature_days(days: DataFrame) -> DataFrame:
@@ -87,23 +88,23 @@ def feature_days(days: DataFrame) -> DataFrame:
     """
     measures = [measure for measure in SUMMARY if measure.name in days.columns]
     gappy = [name for name in IMPUTED if name in days.columns]
-    in_sequence = with_streak(with_history(fill_calendar(days, measures)))
+    filled = impute_medians(fill_calendar(days, measures), gappy)
     complete = (
-        impute_medians(with_anomaly(in_sequence), gappy)
+        with_history(with_streak(with_anomaly(filled)))
         .withColumnRenamed("normale", "normale_climatologique")
         .withColumns({**day_calendar("date"), "flag_canicule": is_hot_day().cast("int")})
     )
-    return complete.select("station_id", "date", "target", *features_among(complete.columns))
+    return complete.selectExpr("station_id", "date", "target", *features_among(complete.columns))
 
 
 def is_scorable() -> Column:
     """Whether a day's lags and trailing means all exist."""
-    return reduce(and_, [F.col(name).isNotNull() for name in HISTORY_FEATURES])
+    return all_present(HISTORY_FEATURES)
 
 
 def is_usable() -> Column:
     """Whether a day is scorable and its target known, so that a model can learn from it."""
-    return is_scorable() & F.col("target").isNotNull()
+    return all_present([*HISTORY_FEATURES, "target"])
 
 
 def split_by_time(days: DataFrame, train_share: float = TRAIN_SHARE) -> DataFrame:

@@ -2,22 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from stationcast.operators.windows import whole_station
 
-
-def _fill(days: DataFrame, columns: Sequence[str], peers: WindowSpec, counter: str) -> DataFrame:
-    medians = {f"median_{name}": F.median(name).over(peers) for name in columns}
-    filled = {name: F.coalesce(name, median) for name, median in zip(columns, medians)}
-    changes = [(F.isnull(name) & value.isNotNull()).cast("int") for name, value in filled.items()]
-    return (
-        days.withColumns(medians)
-        .withColumn(counter, sum(changes, F.lit(0)))
-        .withColumns(filled)
-        .drop(*medians)
-    )
+def _fill(days: DataFrame, columns: Sequence[str], peers: str, counter: str) -> DataFrame:
+    medians = [f"median({c}) OVER (PARTITION BY {peers}) AS median_{c}" for c in columns]
+    filled = [f"coalesce({c}, median_{c}) AS {c}" if c in columns else c for c in days.columns]
+    changes = "".join(f" + int({c} IS NULL AND median_{c} IS NOT NULL)" for c in columns)
+    return days.selectExpr("*", *medians).selectExpr(*filled, f"0{changes} AS {counter}")
 
 
 def impute_medians(days: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -26,7 +18,6 @@ def impute_medians(days: DataFrame, columns: Sequence[str]) -> DataFrame:
     Medians are exact and per station; a column without any value stays null. `filled_monthly` and
     `filled_overall` count the cells of each row that were filled either way.
     """
-    same_month = Window.partitionBy("station_id", "month_of_year")
-    by_month = days.withColumn("month_of_year", F.month("date"))
-    monthly = _fill(by_month, columns, same_month, "filled_monthly").drop("month_of_year")
-    return _fill(monthly, columns, whole_station(), "filled_overall")
+    by_month = days.selectExpr("*", "month(date) AS month_of_year")
+    monthly = _fill(by_month, columns, "station_id, month_of_year", "filled_monthly")
+    return _fill(monthly.drop("month_of_year"), columns, "station_id", "filled_overall")

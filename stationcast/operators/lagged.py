@@ -10,8 +10,6 @@ import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import groupby
-from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +18,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationcast.functions.statistics import pearson
+from stationcast.operators.moments import (
+    MOMENTS,
+    as_doubles,
+    centre,
+    explode_moments,
+    pool,
+    powers,
+    station_chunks,
+)
 from stationcast.operators.selection import complete, reading_order
 from stationcast.schema import ENRICHED_COLUMNS, TEMPERATURE
 from stationcast.session import shuffle_partitions
@@ -27,13 +34,7 @@ from stationcast.session import shuffle_partitions
 # The most stretches that one task joins; longer chains take a further pass.
 JOIN_AT_ONCE = 256
 
-# Kept per lag and column: the pairs, their means, and their centred squares and products.
-_MOMENTS = ("pairs", "mean_x", "mean_y", "xx", "yy", "xy")
-
-_STRETCH_SCHEMA = (
-    "station_id BIGINT, position INT, "
-    "moments ARRAY<DOUBLE>, head ARRAY<DOUBLE>, tail ARRAY<DOUBLE>"
-)
+_STRETCH_SCHEMA = "station_id BIGINT, moments ARRAY<DOUBLE>, head ARRAY<DOUBLE>, tail ARRAY<DOUBLE>"
 
 
 class _Stretch(NamedTuple):
@@ -41,13 +42,8 @@ class _Stretch(NamedTuple):
     head: np.ndarray
     tail: np.ndarray
 
-
-def _pool(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The moments of two sets of pairs together (Chan, Golub and LeVeque, 1979)."""
-    share = b[0] / np.maximum(a[0] + b[0], 1)
-    dx, dy = shift = b[1:3] - a[1:3]
-    between = np.stack([dx * dx, dy * dy, dx * dy]) * a[0] * share
-    return np.concatenate([a[:1] + b[:1], a[1:3] + shift * share, a[3:] + b[3:] + between])
+    def as_row(self, station: int) -> dict[str, list]:
+        return {"station_id": [station]} | {k: [v.ravel()] for k, v in self._asdict().items()}
 
 
 @dataclass(frozen=True)
@@ -63,13 +59,8 @@ class _Pairing:
 
     def moments(self, rows: np.ndarray, cut: int | None = None) -> np.ndarray:
         """The moments of all pairs in `rows`, or of those that straddle the row number `cut`."""
-        present = ~np.isnan(rows)
-        # Measuring from a value of the column itself keeps sums small and constants at exactly 0.
-        origin = np.nan_to_num(rows[present.argmax(axis=0), np.arange(self.width + 1)])
-        values = np.where(present, rows - origin, 0.0)
-        powers = np.stack([present, values, values * values], axis=1)
-        y_powers, x_powers = powers[:, :, 0].T.copy(), powers[:, :, 1:].reshape(len(rows), -1)
-
+        values, origin = powers(rows)
+        y, x = values[:, :, 0].T.copy(), values[:, :, 1:].reshape(len(rows), -1).copy()
         sums = np.zeros((3, 3, len(self.lags), self.width))
         for index, lag in enumerate(self.lags):
             gap = abs(lag)
@@ -79,99 +70,75 @@ class _Pairing:
             if first < end:
                 early, late = slice(first, end), slice(first + gap, end + gap)
                 y_rows, x_rows = (early, late) if lag >= 0 else (late, early)
-                sums[:, :, index] = (y_powers[:, y_rows] @ x_powers[x_rows]).reshape(3, 3, -1)
-
-        (pairs, x, xx), (y, xy, _), (yy, _, _) = sums
-        mean_x, mean_y = x / np.maximum(pairs, 1), y / np.maximum(pairs, 1)
-        raw, centred = np.stack([xx, yy]), np.stack([xx - x * mean_x, yy - y * mean_y])
-        squares = np.where(centred > raw * 1e-12, centred, 0.0)
-        return np.stack([pairs, mean_x + origin[1:], mean_y + origin[0], *squares, xy - x * mean_y])
+                sums[:, :, index] = (y[:, y_rows] @ x[x_rows]).reshape(3, 3, -1)
+        return centre(sums, origin[1:], origin[0])
 
-    def reduce(self, rows: np.ndarray) -> _Stretch:
+    def summarize(self, rows: np.ndarray) -> _Stretch:
         return _Stretch(self.moments(rows), rows[: self.reach], rows[-self.reach :])
 
     def join(self, early: _Stretch, late: _Stretch) -> _Stretch:
         straddling = self.moments(np.concatenate([early.tail, late.head]), cut=len(early.tail))
         return _Stretch(
-            _pool(_pool(early.moments, straddling), late.moments),
+            pool(pool(early.moments, straddling), late.moments),
             np.concatenate([early.head, late.head])[: self.reach],
             np.concatenate([early.tail, late.tail])[-self.reach :],
         )
 
-    def reduce_partition(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (station, position), chunks in groupby(_station_chunks(batches), itemgetter(0)):
-            stretch = reduce(self.join, (self.reduce(rows) for _, rows in chunks))
-            yield _encode(station, position, stretch)
-
-    def join_group(self, group: pa.Table) -> pa.Table:
-        group = group.sort_by("position")
-        stretches = (
-            _Stretch(
-                moments.values.to_numpy().reshape(len(_MOMENTS), -1, self.width),
-                *(end.values.to_numpy().reshape(-1, self.width + 1) for end in ends),
-            )
-            for moments, *ends in zip(*group.select(_Stretch._fields).columns)
+    def restore(self, moments: pa.ListScalar, *ends: pa.ListScalar) -> _Stretch:
+        return _Stretch(
+            moments.values.to_numpy().reshape(len(MOMENTS), -1, self.width),
+            *(end.values.to_numpy().reshape(-1, self.width + 1) for end in ends),
         )
-        station, position = group["station_id"][0].as_py(), group["position"][0].as_py()
-        return pa.table(_encode(station, position // JOIN_AT_ONCE, reduce(self.join, stretches)))
-
-
-def _station_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple, np.ndarray]]:
-    """Cut sorted batches where the station changes. Nulls become NaN."""
-    for batch in batches:
-        station, position, *values = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
-        cuts = np.flatnonzero(station[1:] != station[:-1]) + 1
-        for start, rows in zip([0, *cuts], np.split(np.column_stack(values), cuts)):
-            yield (station[start], position[start]), rows
-
-
-def _encode(station: int, position: int, stretch: _Stretch) -> pa.RecordBatch:
-    return pa.record_batch(
-        {
-            "station_id": pa.array([station], pa.int64()),
-            "position": pa.array([position], pa.int32()),
-            **{name: [array.ravel()] for name, array in stretch._asdict().items()},
-        }
+
+
+def in_sequence(readings: DataFrame, partitions: int) -> DataFrame:
+    """`readings` in order of station and time, cut into `partitions` of similar size.
+
+    Identical rows are interchangeable, so a cut may even fall between copies: those that come
+    from different input partitions sort apart.
+    """
+    order = [F.col("station_id"), *reading_order(readings)]
+    return (
+        readings.withColumn("input", F.spark_partition_id())
+        .repartitionByRange(partitions, *order, "input")
+        .sortWithinPartitions(*order)
+        .drop("input")
     )
 
 
 def lagged_moments(
-    readings: DataFrame, columns: Sequence[str], lags: Sequence[int], target: str = TEMPERATURE
+    readings: DataFrame,
+    columns: Sequence[str],
+    lags: Sequence[int],
+    target: str = TEMPERATURE,
+    join_at_once: int = JOIN_AT_ONCE,
 ) -> DataFrame:
-    """Per station, column `x` and `lag_rows`: the `pairs` (x[t + lag], target[t]), and `moments`."""
+    """Per station, column `x` and `lag_rows`: the moments of the pairs (x[t + lag], target[t])."""
     pairing = _Pairing(tuple(lags), len(columns))
+
+    def summarize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for station, chunks in station_chunks(batches):
+            stretch = reduce(pairing.join, map(pairing.summarize, chunks))
+            yield pa.record_batch(stretch.as_row(station))
+
+    def join(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
+        parts = group.sort_by("position").select(_Stretch._fields).columns
+        stretch = reduce(pairing.join, map(pairing.restore, *parts))
+        return pa.table(stretch.as_row(key[0]) | {"position": [key[1]]})
+
     partitions = shuffle_partitions(readings.sparkSession)
-    order = [F.col("station_id"), *reading_order(readings)]
-    # Identical rows are interchangeable, so a cut may fall between copies from different inputs.
     stretches = (
-        readings.withColumn("input", F.spark_partition_id())
-        .repartitionByRange(partitions, *order, "input")
-        .sortWithinPartitions(*order)
-        .select(
-            "station_id",
-            F.spark_partition_id().alias("position"),
-            *[F.col(c).cast("double").alias(f"v{i}") for i, c in enumerate((target, *columns))],
-        )
-        .mapInArrow(pairing.reduce_partition, _STRETCH_SCHEMA)
+        in_sequence(readings, partitions)
+        .selectExpr("station_id", *as_doubles([target, *columns]))
+        .mapInArrow(summarize, _STRETCH_SCHEMA)
+        .withColumn("position", F.spark_partition_id())
     )
     while partitions > 1:
-        neighbours = stretches.groupBy("station_id", F.floor(F.col("position") / JOIN_AT_ONCE))
-        stretches = neighbours.applyInArrow(lambda g: pairing.join_group(g), _STRETCH_SCHEMA)
-        partitions = math.ceil(partitions / JOIN_AT_ONCE)
-
-    cells = len(lags) * len(columns)
-    labels = ", ".join(f"('{name}' AS x, {lag} AS lag_rows)" for lag in lags for name in columns)
-    pairs, mean_x, mean_y, *sums = (
-        F.col("moments")[F.col("cell") + cells * i] for i in range(len(_MOMENTS))
-    )
-    moments = F.struct(
-        mean_x.alias("mean_x"),
-        mean_y.alias("mean_y"),
-        *[F.try_divide(s, pairs).alias(name) for s, name in zip(sums, ("var_x", "var_y", "cov"))],
-    )
-    return stretches.selectExpr(
-        "station_id", "moments", f"posexplode(array({labels})) AS (cell, label)"
-    ).select("station_id", "label.*", pairs.cast("long").alias("pairs"), moments.alias("moments"))
+        neighbours = stretches.groupBy("station_id", F.floor(F.col("position") / join_at_once))
+        stretches = neighbours.applyInArrow(join, f"{_STRETCH_SCHEMA}, position BIGINT")
+        partitions = math.ceil(partitions / join_at_once)
+    labels = [f"('{name}' AS x, {lag} AS lag_rows)" for lag in lags for name in columns]
+    return explode_moments(stretches, labels)
 
 
 def correlate_ahead(
@@ -179,36 +146,31 @@ def correlate_ahead(
 ) -> DataFrame:
     """The Pearson `r` of the temperature with each column `x`, `lead_rows` readings later."""
     return lagged_moments(readings, columns, leads).select(
-        "station_id",
-        "x",
-        F.col("lag_rows").alias("lead_rows"),
-        "pairs",
-        pearson(F.col("moments")).alias("r"),
+        "station_id", "x", F.col("lag_rows").alias("lead_rows"), "pairs", pearson()
     )
 
 
 def cross_correlate(readings: DataFrame, columns: Sequence[str], lags: Sequence[int]) -> DataFrame:
     """The cross-correlation function of each `measure` with temperature, over complete readings.
 
-    Unlike `correlate_ahead`, every lag is centred and scaled by the whole series and divided by
-    its full length. A positive lag pairs temperature with a later value of the measure.
+    Unlike `correlate_ahead`, every lag is centred and scaled by the whole series, which is the
+    pairing at lag 0, and divided by its full length. A positive lag pairs temperature with a later
+    value of the measure.
     """
-    lagged = lagged_moments(complete(readings), columns, sorted({0, *lags}))
-    series = Window.partitionBy("station_id", "x").orderBy(F.abs("lag_rows"))
-    part, whole = F.col("moments"), F.col("whole")
-    recentred = part.cov + (part.mean_x - whole.mean_x) * (part.mean_y - whole.mean_y)
-    covariance = recentred * F.col("pairs") / F.col("readings")
+    from_lag_zero = Window.partitionBy("station_id", "x").orderBy(F.abs("lag_rows"))
+    whole = {
+        name: F.first(name).over(from_lag_zero)
+        for name in ("pairs", "mean_x", "mean_y", "var_x", "var_y")
+    }
+    offsets = (F.col("mean_x") - whole["mean_x"]) * (F.col("mean_y") - whole["mean_y"])
+    covariance = (F.col("cov") + offsets) * F.col("pairs") / whole["pairs"]
     return (
-        lagged.where("pairs > 0")
-        .withColumns({"whole": F.first(part).over(series), "readings": F.first("pairs").over(series)})
-        .where(F.col("lag_rows").isin(*lags))
-        .select(
-            "station_id",
-            F.col("x").alias("measure"),
-            "lag_rows",
-            "readings",
-            pearson(whole.withField("cov", covariance)).alias("r"),
-        )
+        lagged_moments(complete(readings), columns, sorted({0, *lags}))
+        .where("pairs > 0")
+        .withColumns({**whole, "cov": covariance})
+        .where(f"lag_rows IN ({', '.join(map(str, lags))})")
+        .withColumnsRenamed({"x": "measure", "pairs": "readings"})
+        .select("station_id", "measure", "lag_rows", "readings", pearson())
     )
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationcast.functions.statistics import NOISE
@@ -79,28 +79,16 @@ def mean_median_by_hour(readings: DataFrame) -> DataFrame:
     One count of values serves both: each count enters its own hour and an extra, all-hours group.
     """
     keys = ["station_id", "heure"]
-    counts = (
-        readings.groupBy("station_id", F.hour("date").alias("heure"), TEMPERATURE)
-        .agg(F.count("*").alias("n"))
-        .select(
-            F.inline(
-                F.transform(
-                    F.array_compact(F.array("heure", F.lit(_ALL_HOURS))),
-                    lambda hour: F.struct(
-                        "station_id", hour.alias("heure"), F.col(TEMPERATURE).alias("value"), "n"
-                    ),
-                )
-            )
-        )
-    )
-    middles = exact_quantiles(counts.where(F.col("value").isNotNull()), keys, _MEDIAN)
+    by_hour = count_values(readings.withColumn("heure", F.hour("date")), keys, TEMPERATURE)
+    counts = by_hour.union(by_hour.withColumn("heure", F.lit(_ALL_HOURS)))
+    middles = exact_quantiles(counts, keys, _MEDIAN)
 
-    def overall(name: str):
+    def overall(name: str) -> Column:
         return F.max(F.when(F.col("heure") == _ALL_HOURS, F.col(name))).over(whole_station())
 
     return (
-        counts.groupBy(keys)
-        .agg(F.sum("n").alias("rows"))
+        counts.select(keys)
+        .distinct()
         .join(middles, keys, "left")
         .select(
             *keys,

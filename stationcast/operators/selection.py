@@ -3,12 +3,12 @@
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import reduce
-from operator import and_, or_
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationcast.functions.missing import nan_to_null, null_as_greatest
+from stationcast.functions.missing import all_present, nan_to_null, null_as_greatest
 from stationcast.schema import MEASURES, TEMPERATURE
 
 CHART_MEASURES = (TEMPERATURE, "wind_speed_10m", "rain", "precipitation", "relative_humidity_2m")
@@ -32,8 +32,7 @@ def reading_order(readings: DataFrame) -> list[Column]:
 
 def complete(readings: DataFrame) -> DataFrame:
     """The readings that have a date and every measure."""
-    present = [F.col(name).isNotNull() for name in ("date", *measures_of(readings))]
-    return readings.where(reduce(and_, present))
+    return readings.where(all_present(["date", *measures_of(readings)]))
 
 
 def time_slices(
@@ -64,7 +63,8 @@ def first_rows(
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     others = [name for name in rows.columns if name not in keys]
-    return rows.select(*keys, place.alias("row_no"), *others).where(F.col("row_no") <= count)
+    numbered = rows.withColumn("row_no", place).selectExpr(*keys, "row_no", *others)
+    return numbered.where(F.col("row_no") <= count)
 
 
 def latest_readings(readings: DataFrame) -> DataFrame:

@@ -18,20 +18,24 @@ def whole_station() -> WindowSpec:
     return Window.partitionBy(*STATION)
 
 
+def _over_days(keys: Sequence[str], frame: str = "") -> str:
+    return f"OVER (PARTITION BY {', '.join(keys)} ORDER BY date {frame})"
+
+
 def next_day(column: str, keys: Sequence[str] = STATION) -> Column:
     """The value of the following day, on a gapless calendar."""
-    return F.lead(column).over(by_day(keys))
+    return F.expr(f"lead({column}) {_over_days(keys)}")
 
 
-def days_earlier(column: Column | str, days: int, keys: Sequence[str] = STATION) -> Column:
+def days_earlier(column: str, days: int, keys: Sequence[str] = STATION) -> Column:
     """The value `days` days before, on a gapless calendar."""
-    return F.lag(column, days).over(by_day(keys))
+    return F.expr(f"lag({column}, {days}) {_over_days(keys)}")
 
 
 def rolling_mean(column: str, days: int, keys: Sequence[str] = STATION) -> Column:
     """The mean over the last `days` days of a gapless calendar, null unless all have a value."""
-    trailing = by_day(keys).rowsBetween(1 - days, Window.currentRow)
-    return F.when(F.count(column).over(trailing) == days, F.avg(column).over(trailing))
+    trailing = _over_days(keys, f"ROWS {days - 1} PRECEDING")
+    return F.expr(f"if(count({column}) {trailing} = {days}, avg({column}) {trailing}, NULL)")
 
 
 def run_start(condition: Column) -> Column:
@@ -39,22 +43,22 @@ def run_start(condition: Column) -> Column:
 
     A day that is absent ends a run just as one that fails the condition does.
     """
-    day = F.when(condition, F.col("date"))
-    continues = F.lag(day).over(by_day()).eqNullSafe(F.date_sub("date", 1))
-    so_far = by_day().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return F.when(condition, F.max(F.when(~continues, day)).over(so_far))
+    day, series = F.when(condition, F.col("date")), by_day()
+    continues = F.lag(day).over(series).eqNullSafe(F.date_sub("date", 1))
+    return F.when(condition, F.max(F.when(~continues, day)).over(series))
 
 
 def runs(days: DataFrame, condition: Column, *aggregates: Column) -> DataFrame:
     """One row per maximal run: `first_day`, `last_day`, `days`, and `aggregates` over it."""
     return (
         days.withColumn("first_day", run_start(condition))
-        .where(F.col("first_day").isNotNull())
+        .where("first_day IS NOT NULL")
         .groupBy(*STATION, "first_day")
         .agg(F.max("date").alias("last_day"), F.count("*").alias("days"), *aggregates)
     )
 
 
-def days_before_end() -> Column:
-    """How many days a row lies before its station's last row."""
-    return F.datediff(F.max("date").over(whole_station()), "date")
+def without_last_days(days: DataFrame, count: int) -> DataFrame:
+    """`days` without the `count` calendar days that end with each station's last."""
+    age = F.datediff(F.max("date").over(whole_station()), "date")
+    return days.withColumn("age", age).where(F.col("age") >= count).drop("age")

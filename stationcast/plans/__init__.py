@@ -6,3 +6,20 @@ space, which shows what the job would do to the real table.
 Beside each module, a `_sql` module states its exact queries a second time, in DuckDB's SQL, as an
 independent check on them.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from stationcast.plans import climate, exploration, features, forecasting, loading, quality, streams
+
+
+def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query, by its name."""
+    return {
+        name: function
+        for module in (loading, quality, exploration, climate, features, forecasting, streams)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -1,6 +1,6 @@
 """The queries of `features`, stated in DuckDB's SQL."""
 
-from stationcast.plans.common_sql import DAYS, HOT_DAYS, USABLE_DAYS, each
+from stationcast.plans.common_sql import DAYS, HOT_DAYS, NAN_AS_NULL, USABLE_DAYS, each
 
 _OPTIONAL = (
     "apparent_temp_mean",
@@ -58,7 +58,7 @@ CHRONOLOGICAL_SPLIT = f"""
 WITH {USABLE_DAYS} SELECT station_id, date, day_no, split, target FROM split_days
 """
 
-EVENT_SERIES_DAILY_FEATURES = """
+EVENT_SERIES_DAILY_FEATURES = f"""
 WITH calendar AS (
     SELECT event_type,
         unnest(generate_series(min(ts)::DATE, max(ts)::DATE, INTERVAL 1 DAY))::DATE AS date
@@ -67,7 +67,7 @@ WITH calendar AS (
 days AS (
     SELECT c.event_type, date, max(value) AS value_max, min(value) AS value_min,
         avg(value) AS value_mean, coalesce(sum(value), 0) AS value_sum
-    FROM calendar c LEFT JOIN (SELECT * FROM events WHERE NOT isnan(value)) e
+    FROM calendar c LEFT JOIN (SELECT * REPLACE ({NAN_AS_NULL.format("value")}) FROM events) e
         ON e.event_type = c.event_type AND e.ts::DATE = c.date
     GROUP BY ALL
 )

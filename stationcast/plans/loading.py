@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from stationcast.functions.missing import without_nan
 from stationcast.jobs import ingest, migration, seasonal
-from stationcast.operators.merging import align_to_schema, revision_audit
+from stationcast.operators.merging import align_to_schema
+from stationcast.operators.revisions import revision_audit
 from stationcast.plans.trial import Trial
 from stationcast.schema import HOURLY_SCHEMA
 from stationcast.sources import datasets, responses

@@ -23,9 +23,9 @@ class Trial:
 
     @classmethod
     def on_copy(cls, spark: SparkSession, data_dir: str, name: str) -> "Trial":
-        """A trial whose table starts as a copy of the table `name` in the data folder."""
+        """A trial whose table starts as a copy-on-write clone of `name` in the data folder."""
         trial = cls(spark)
-        import_table(spark, datasets.location(data_dir, name), trial.table)
+        import_table(spark, datasets.location(data_dir, name), trial.table, in_place=True)
         return trial
 
     def rows(self) -> DataFrame:

@@ -1,6 +1,7 @@
 """Stored Parquet tables whose appends, replacements and schema changes are all or nothing."""
 
 import dataclasses
+from collections import Counter
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass, field
 from typing import Self
@@ -15,6 +16,10 @@ from stationcast.sources.versions import Versions
 _PARTITION = "part"
 
 
+def _partition_of(folder: str) -> str:
+    return folder.rpartition("=")[2]
+
+
 @dataclass(frozen=True)
 class Layout:
     """How rows are arranged in files.
@@ -28,8 +33,7 @@ class Layout:
 
     def partition(self) -> Column:
         """The name of each row's partition."""
-        value = F.expr(self.partition_by).cast("long").cast("string")
-        return F.coalesce(value, F.lit("none")).alias(_PARTITION)
+        return F.expr(f"coalesce(string(bigint({self.partition_by})), 'none')")
 
 
 UNPARTITIONED = Layout()
@@ -37,17 +41,17 @@ BY_YEAR = Layout("year(date)", ("station_id", "date"))
 BY_MONTH = Layout("year(date) * 100 + month(date)", ("station_id", "date"))
 BY_TEXT_YEAR = Layout("try_cast(left(date, 4) AS INT)", ("station_id", "date"))
 
-
-def by_station(buckets: int = 8) -> Layout:
-    """A layout for tables with few rows per station, which keeps each station in one partition."""
-    return Layout(f"pmod(xxhash64(station_id), {buckets})", ("station_id",))
+# For tables with few rows per station. Neighbouring ids share a partition.
+BY_STATION = Layout("pmod(station_id div 100000, 256)", ("station_id",))
 
 
 @dataclass(frozen=True)
 class Table:
     """One version of a stored table. Writes return the next version and leave this one readable.
 
-    `notes` are published together with the rows, so a job can record how far it got.
+    `notes` are published together with the rows, so a job can record how far it got. A table may
+    start from existing Parquet files, its `base`, which it reads in place and never changes; they
+    supply the rows of every partition that has not been `rewritten` since.
     """
 
     versions: Versions
@@ -56,6 +60,8 @@ class Table:
     version: int = 0
     folders: tuple[str, ...] = ()
     notes: Mapping[str, int | str] = field(default_factory=dict)
+    base: str | None = None
+    rewritten: tuple[str, ...] = ()
 
     @classmethod
     def open(cls, spark: SparkSession, location: str, version: int | None = None) -> Self:
@@ -70,6 +76,8 @@ class Table:
             version,
             tuple(stored["folders"]),
             stored["notes"],
+            stored["base"],
+            tuple(stored["rewritten"]),
         )
 
     @classmethod
@@ -106,7 +114,14 @@ class Table:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of some partitions."""
-        return self._scan(self._folders_in(partitions))
+        rows = self._scan(self._folders_in(partitions))
+        if not self.base:
+            return rows
+        partition = self.layout.partition()
+        wanted = ~partition.isin(*self.rewritten)
+        if partitions is not None:
+            wanted &= partition.isin(*partitions)
+        return self.spark.read.schema(self.schema).parquet(self.base).where(wanted).union(rows)
 
     def written_since(self, earlier: Self) -> DataFrame:
         """The rows written after version `earlier`, read without touching any others."""
@@ -116,6 +131,10 @@ class Table:
         """The partitions that `rows` fall in. The layout bounds their number."""
         return {row[0] for row in rows.select(self.layout.partition()).distinct().collect()}
 
+    def folder_counts(self) -> Counter[str]:
+        """Over how many folders each partition is spread; every append to it adds one."""
+        return Counter(map(_partition_of, self.folders))
+
     def append(self, rows: DataFrame) -> Self:
         """Add `rows`, which must have the table's columns. No rows make no new version."""
         added = self._write(rows.to(self.schema))
@@ -126,7 +145,7 @@ class Table:
     def replace(self, rows: DataFrame, **notes: int | str) -> Self:
         """Replace all rows, the schema and the notes. `rows` may be derived from this table."""
         schema = rows.schema.toNullable()
-        return self._publish(schema=schema, folders=self._write(rows), notes=notes)
+        return self._publish(schema=schema, folders=self._write(rows), notes=notes, base=None)
 
     def replace_partitions(
         self, partitions: Collection[str], rows: DataFrame, **notes: int | str
@@ -134,8 +153,15 @@ class Table:
         """Put `rows` in place of the given partitions and leave the others' files alone."""
         replaced = set(self._folders_in(partitions))
         kept = tuple(folder for folder in self.folders if folder not in replaced)
-        written = self._write(rows.to(self.schema))
-        return self._publish(folders=kept + written, notes={**self.notes, **notes})
+        return self._publish(
+            folders=kept + self._write(rows.to(self.schema)),
+            notes={**self.notes, **notes},
+            rewritten=tuple(sorted({*self.rewritten, *partitions})),
+        )
+
+    def adopt(self, base: str) -> Self:
+        """Start this new table from the Parquet files at `base`, without copying them."""
+        return self._publish(base=files.absolute(self.spark, base))
 
     def add_columns(self, fields: Iterable[StructField]) -> Self:
         """Add those of `fields` that are missing. No row is rewritten: old files read null."""
@@ -145,16 +171,15 @@ class Table:
     def _folders_in(self, partitions: Collection[str] | None) -> list[str]:
         if partitions is None:
             return list(self.folders)
-        return [folder for folder in self.folders if folder.rpartition("=")[2] in partitions]
+        return [folder for folder in self.folders if _partition_of(folder) in partitions]
 
     def _scan(self, folders: Collection[str]) -> DataFrame:
         if not folders:
-            nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema]
-            return self.spark.range(1).select(nulls).limit(0)
+            return self.spark.range(1).limit(0).select().to(self.schema)
         return self.spark.read.schema(self.schema).parquet(*map(self.versions.path, folders))
 
     def _write(self, rows: DataFrame) -> tuple[str, ...]:
-        rows = rows.select("*", self.layout.partition())
+        rows = rows.withColumn(_PARTITION, self.layout.partition())
         if self.layout != UNPARTITIONED:
             # Rebalancing splits large partitions over many tasks and merges small ones.
             rows = rows.hint("rebalance", _PARTITION)
@@ -169,6 +194,8 @@ class Table:
         description = {
             "folders": table.folders,
             "notes": table.notes,
+            "base": table.base,
+            "rewritten": table.rewritten,
             "schema": table.schema.jsonValue(),
             **dataclasses.asdict(table.layout),
         }
