@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """The result of DuckDB's `sql` over the tables of a data folder."""
     with duckdb.connect() as connection:
+        # Tables, not views: Parquet statistics leave out NaN, and DuckDB would trust them.
         for path in Path(data_dir).glob("*.parquet"):
-            connection.read_parquet(str(path)).create_view(path.stem)
+            if path.stem in sql:
+                connection.read_parquet(str(path)).create(path.stem)
         return pa.table(connection.sql(sql))
 
 
@@ -38,3 +40,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             np.testing.assert_allclose(got, wanted, 1e-9, 1e-9, equal_nan=False, err_msg=name)
         else:
             assert got.to_pylist() == wanted.to_pylist(), name
+
+
+def values(frame: DataFrame, column: str, order: str = "date") -> list:
+    """One column as a list."""
+    return [row[0] for row in frame.orderBy(order).select(column).collect()]
