@@ -105,7 +105,8 @@ def load_batch(
     def append() -> DataFrame:
         batch = align_to_schema(readings, before.schema, keep=priority)
         stored = before.read(before.partitions_of(batch) if before.version else ())
-        return before.append(unseen(first_per_instant(batch, priority), stored)).written_since(before)
+        fresh = unseen(first_per_instant(batch, priority), stored)
+        return before.append(fresh).written_since(before)
 
     added, quarantined = run_together(
         spark, [append, lambda: set_aside(rejected, quarantine, identity)]
@@ -118,7 +119,8 @@ def load_batch(
 def load_responses(responses: DataFrame, table: str, quarantine: str) -> LoadReport:
     """Load a batch of decoded responses. Where they overlap, the first to arrive wins."""
     valid, rejected = split_loadable(check_responses(responses))
-    return load_batch(expand_responses(valid), ARRIVAL, table, rejected, ["response_id"], quarantine)
+    readings = expand_responses(valid)
+    return load_batch(readings, ARRIVAL, table, rejected, ["response_id"], quarantine)
 
 
 def ingest_responses(spark: SparkSession, source: str, table: str, quarantine: str) -> LoadReport:
@@ -131,8 +133,9 @@ def ingest_landed(spark: SparkSession, source: str, table: str, quarantine: str)
     with cached(check_lines(read_lines(spark, source))) as lines:
         valid, rejected = split_loadable(lines)
         readings = expand_responses(valid, keep=["fetched_s"])
-        unusable = rejected.select("file_name", "body", "reason")
-        return load_batch(readings, ["fetched_s"], table, unusable, ["file_name", "body"], quarantine)
+        identity = ["file_name", "body"]
+        unusable = rejected.select(*identity, "reason")
+        return load_batch(readings, ["fetched_s"], table, unusable, identity, quarantine)
 
 
 def backfill(spark: SparkSession, source: str, table: str, quarantine: str) -> BackfillReport:
@@ -161,5 +164,5 @@ def backfill(spark: SparkSession, source: str, table: str, quarantine: str) -> B
     report = BackfillReport(
         without_nan(changes), counts.get("filled", 0), counts.get("inserted", 0), quarantined
     )
-    log.info("Filled %d and inserted %d rows in %s", report.filled_rows, report.inserted_rows, table)
+    log.info("%s: filled %d, inserted %d rows", table, report.filled_rows, report.inserted_rows)
     return report

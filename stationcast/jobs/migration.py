@@ -89,4 +89,5 @@ def consolidate(spark: SparkSession, source: str, table: str, quarantine: str) -
     """Add the instants of an old store that the current table lacks. Current rows win."""
     rows = convert_types(read_table(spark, source))
     rejected = rows.where("status != 'ok'").withColumnRenamed("status", "reason").drop("date")
-    return load_batch(rows.where("status = 'ok'"), (), table, rejected, rejected.columns, quarantine)
+    dated = rows.where("status = 'ok'")
+    return load_batch(dated, (), table, rejected, rejected.columns, quarantine)

@@ -23,6 +23,8 @@ from pyspark.sql.types import StructType
 from stationcast.functions.calendar import DAYS_PER_YEAR
 from stationcast.session import shuffle_partitions
 
+INTERVAL = ("yhat", "yhat_lower", "yhat_upper")
+
 # Prior standard deviations, in degrees and degrees per year.
 _LEVEL_PRIOR = 10.0
 _SLOPE_PRIOR = 1.0
@@ -131,7 +133,8 @@ def _fit_station(days: np.ndarray, maxima: np.ndarray, settings: AdditiveSetting
     band = np.quantile(np.abs(y - mean - design @ coefficients), settings.interval)
     ahead = np.arange(observed[-1] + 1, days[-1] + settings.horizon_days + 1)
     future = _design(ahead, centre, changepoints, settings)
-    years_ahead, years_seen = (ahead - observed[-1]) / DAYS_PER_YEAR, np.ptp(observed) / DAYS_PER_YEAR
+    years_ahead = (ahead - observed[-1]) / DAYS_PER_YEAR
+    years_seen = np.ptp(observed) / DAYS_PER_YEAR
     doubt = ((future @ covariance) * future).sum(axis=1).clip(min=0)
     drift = changes @ changes / years_seen * years_ahead**3 / 3
     z = NormalDist().inv_cdf((1 + settings.interval) / 2)

@@ -11,7 +11,11 @@ from stationcast.operators.windows import whole_station
 from stationcast.schema import TEMPERATURE
 
 # The dashboard's name for each measure of the mean day.
-PROFILE_MEASURES = {"temp": TEMPERATURE, "humidite": "relative_humidity_2m", "vent": "wind_speed_10m"}
+PROFILE_MEASURES = {
+    "temp": TEMPERATURE,
+    "humidite": "relative_humidity_2m",
+    "vent": "wind_speed_10m",
+}
 
 _MEDIAN = {"median": 0.5}
 _ALL_HOURS = -1

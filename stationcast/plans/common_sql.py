@@ -1,4 +1,4 @@
-"""Pieces of DuckDB SQL that several queries' statements share. Most are common table expressions."""
+"""Pieces of DuckDB SQL that several statements share. Most are common table expressions."""
 
 from collections.abc import Iterable
 

@@ -36,7 +36,8 @@ def baseline_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recursive_forecast_rollout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ninety days of a rule that returns to normal, fed back just as the forest is."""
-    forecast = rollout.roll_forward(_temperature_features(spark, data_dir), rollout.ReturnToNormal())
+    days = _temperature_features(spark, data_dir)
+    forecast = rollout.roll_forward(days, rollout.ReturnToNormal())
     fields = [value.alias(name) for name, value in rollout.dashboard_fields().items()]
     return forecast.select("station_id", "step", "date", *fields)
 
@@ -97,8 +98,9 @@ def additive_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's maxima as trend, yearly and weekly cycle, to 100 days past its history."""
     maxima = _maxima(spark, data_dir)
     fitted = additive.predict_additive(additive.fit_additive(maxima))
-    parts = ("trend", "yearly", "weekly", "yhat", "yhat_lower", "yhat_upper")
-    return daily.with_observed(fitted, maxima, "y").selectExpr("station_id", "date AS ds", "y", *parts)
+    return daily.with_observed(fitted, maxima, "y").selectExpr(
+        "station_id", "date AS ds", "y", "trend", "yearly", "weekly", *additive.INTERVAL
+    )
 
 
 def additive_trend_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,7 +43,7 @@ _INSTANTS = f"""responses AS (
 ), {_CHECKED}"""
 
 _FIRST_TO_ARRIVE = """
-    QUALIFY row_number() OVER (PARTITION BY station_id, date ORDER BY fetched_at, response_id) = 1"""
+QUALIFY row_number() OVER (PARTITION BY station_id, date ORDER BY fetched_at, response_id) = 1"""
 
 _ADDED = f"""{_INSTANTS},
 added AS (
@@ -59,7 +59,8 @@ added AS (
 )"""
 
 _IS_INTEGER = "coalesce(json_type(doc, '{0}'), 'NULL') IN ('NULL', 'BIGINT', 'UBIGINT')"
-_IS_NUMBERS = """(coalesce(json_type(doc, '{0}'), 'NULL') = 'NULL' OR json_type(doc, '{0}') = 'ARRAY'
+_IS_NUMBERS = """(coalesce(json_type(doc, '{0}'), 'NULL') = 'NULL'
+    OR json_type(doc, '{0}') = 'ARRAY'
     AND list_has_all(['NULL', 'BIGINT', 'UBIGINT', 'DOUBLE'], json_type(doc, '$.{0}[*]')))"""
 
 _LANDED = f"""responses AS (

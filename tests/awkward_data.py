@@ -24,7 +24,10 @@ for measure in MEASURES:
         LEGACY_SCHEMA.add(measure, DoubleType())
 
 EVENT_SCHEMA = (
-    StructType().add("event_type", StringType()).add("ts", TimestampNTZType()).add("value", DoubleType())
+    StructType()
+    .add("event_type", StringType())
+    .add("ts", TimestampNTZType())
+    .add("value", DoubleType())
 )
 
 UNREADABLE_DATES = (
@@ -55,6 +58,8 @@ def hourly_rows() -> list[dict]:
     for row in dice.sample(long_history + across_clock_change, 300):
         name = dice.choice(MEASURES)
         row[name] = None if name == "weather_code" else dice.choice([None, NAN, -0.0])
+    stuck = {"temperature_2m": 12.3, "cloud_cover": 100.0}
+    never_measured = {"wind_speed_10m": None, "surface_pressure": NAN}
     crowded = across_clock_change[100]
     rows = [
         *long_history,
@@ -67,9 +72,9 @@ def hourly_rows() -> list[dict]:
         reading(2, "2024-04-25"),
         *[reading(3, None, value) for value in (4.0, 6.0, None)],
         *series(4, "2026-01-02", 1, step_hours=24),
-        *[row | {"temperature_2m": 12.3, "cloud_cover": 100.0} for row in series(5, "2025-12-10", 30)],
+        *[row | stuck for row in series(5, "2025-12-10", 30)],
         *[row | {"temperature_2m": None} for row in series(6, "2025-01-01", 12)],
-        *[row | {"wind_speed_10m": None, "surface_pressure": NAN} for row in series(7, "1969-12-15", 30)],
+        *[row | never_measured for row in series(7, "1969-12-15", 30)],
         *[
             row | {"temperature_2m": 20 + row["temperature_2m"] / 1000}
             for row in series(-8, "2016-06-16", 9, step_hours=1, decimals=9)
@@ -126,8 +131,9 @@ def response_rows() -> list[dict]:
 
 def landed_line(**fields) -> str:
     start = epoch("2024-03-31 01:00")
-    line = {"station_id": 9, "fetched_s": 5, "start_s": start, "end_s": start + 7200, "step_s": 3600}
-    return json.dumps(line | {"temperature_2m": [1, 2.5]} | fields, ensure_ascii=False)
+    axis = {"start_s": start, "end_s": start + 7200, "step_s": 3600}
+    line = {"station_id": 9, "fetched_s": 5, **axis, "temperature_2m": [1, 2.5]}
+    return json.dumps(line | fields, ensure_ascii=False)
 
 
 def landed_rows() -> list[dict]:

@@ -21,7 +21,8 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
 
 def _in_order(table: pa.Table) -> pa.Table:
     exact = [c for c in table.columns if not pa.types.is_floating(c.type)]
-    inexact = [pc.round(pc.multiply(c, 2**20)) for c in table.columns if pa.types.is_floating(c.type)]
+    floats = [c for c in table.columns if pa.types.is_floating(c.type)]
+    inexact = [pc.round(pc.multiply(c, 2**20)) for c in floats]
     keys = pa.table({str(number): column for number, column in enumerate(exact + inexact)})
     return table.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))
 

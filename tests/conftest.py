@@ -45,7 +45,7 @@ def trial(spark) -> Trial:
 
 @pytest.fixture
 def crash(monkeypatch):
-    """A block whose job dies when it has written its files for `location` and is about to publish."""
+    """A block whose job dies between writing its files for `location` and publishing them."""
 
     @contextmanager
     def crashing(location: str, survive: int = 0):

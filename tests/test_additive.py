@@ -96,7 +96,8 @@ def test_alerts_agree_with_the_export(spark, awkward_data):
         risky = own.date[own.tempMax_pire_cas > 35]
         assert (str(row.first_day), str(row.last_day)) == (own.date.min(), own.date.max())
         assert (row.forecast_peak, row.alert_days) == (own.tempMax.max(), (own.tempMax > 35).sum())
-        assert (row.worst_case_days, str(row.first_risk_day)) == (len(risky), min(risky, default="None"))
+        assert row.worst_case_days == len(risky)
+        assert str(row.first_risk_day) == min(risky, default="None")
 
 
 def test_the_export_starts_eleven_days_after_the_last_dated_row(spark, awkward_data):

@@ -57,7 +57,8 @@ def test_density_of_values_that_crowd_their_buckets(spark, merge_within, toleran
 def test_correlation_drops_missing_values_pair_by_pair(spark):
     rows = [(1.0, 2.0, 0.1), (2.0, 1.0, 0.1), (4.0, 5.0, 0.1), (None, 9.0, 7.3), (7.0, None, 0.1)]
     frame = spark.createDataFrame(rows, "a DOUBLE, b DOUBLE, c DOUBLE")
-    result = correlate(frame.withColumn("station_id", F.lit(1).cast("long")), ["ab", "ac"])
+    pairs = [("a", "b"), ("a", "c")]
+    result = correlate(frame.withColumn("station_id", F.lit(1).cast("long")), pairs)
     assert values(result, "pairs", "y") == [3, 4]
     assert values(result, "r", "y") == [pytest.approx(0.838628, abs=1e-6), None]
 
@@ -119,6 +120,7 @@ def test_estimated_coverage_is_within_five_percent(spark, awkward_data, dated):
     assert len(rows) == months.ngroups
     for month_start, readings, *estimates in rows:
         month = months.get_group(month_start)
-        distinct = [month.groupby(["station_id", month.date.dt.to_period(p)]).ngroups for p in "MDh"]
+        periods = [month.date.dt.to_period(unit) for unit in ("M", "D", "h")]
+        distinct = [month.groupby(["station_id", period]).ngroups for period in periods]
         assert readings == len(month)
         assert estimates == pytest.approx(distinct, rel=0.05, abs=2)

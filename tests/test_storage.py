@@ -21,7 +21,8 @@ ROWS = [reading(1, None, 0.0), reading(1, "2023-05-01", 1.0), reading(1, "2024-0
 
 @pytest.fixture(params=[False, True], ids=["copied", "in_place"])
 def table(request, spark, tmp_path, trial) -> Table:
-    import_table(spark, as_file(tmp_path / "rows.parquet", ROWS), trial.table, in_place=request.param)
+    source = as_file(tmp_path / "rows.parquet", ROWS)
+    import_table(spark, source, trial.table, in_place=request.param)
     return Table.open(spark, trial.table)
 
 

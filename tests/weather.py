@@ -30,10 +30,12 @@ def epoch(text: str) -> int:
 
 
 def reading(station: int, time: str | None, temperature: float | None = None, **others) -> dict:
-    return {"station_id": station, "date": time and at(time), "temperature_2m": temperature} | others
+    return dict(station_id=station, date=time and at(time), temperature_2m=temperature, **others)
 
 
-def series(station: int, start: str, days: int, step_hours: int = 6, decimals: int = 1) -> list[dict]:
+def series(
+    station: int, start: str, days: int, step_hours: int = 6, decimals: int = 1
+) -> list[dict]:
     """Complete readings with a yearly and a daily cycle, and warm and cold spells that linger."""
     random, rows, spell = np.random.default_rng(abs(station)), [], 0.0
     for hours in range(0, days * 24, step_hours):
