@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stationcast.jobs import dashboard, exports, ingest, migration, report, seasonal, upkeep
 from stationcast.plans import named_queries
 from stationcast.session import build_session
-from stationcast.sources.table import write_table
+from stationcast.sources.table import PERIODS, write_table
 from stationcast.streaming import tables
 
 
@@ -28,7 +28,9 @@ def run_query(spark: SparkSession, name: str, data: str, output: str | None = No
 
 # Each command takes those of `OPTIONS` that its function has as parameters.
 COMMANDS: dict[str, Callable] = {
+    "create": migration.create_table,
     "import": migration.import_table,
+    "import-csv": migration.import_dump,
     "migrate": migration.migrate,
     "convert": migration.convert_legacy,
     "consolidate": migration.consolidate,
@@ -67,7 +69,8 @@ OPTIONS: dict[str, dict] = {
     "name": {"help": "one of: %(choices)s", "choices": named_queries(), "metavar": "NAME"},
     "today": {"help": "the last day to request, as YYYY-MM-DD", "type": date.fromisoformat},
     "files_per_batch": {"help": "the most files in one micro-batch", "type": int},
-    "by_month": {"help": "partition by month instead of by year", "action": "store_true"},
+    "period": {"help": "the length of a new table's partitions", "choices": PERIODS},
+    "station": {"help": "the station of a dump that has no station_id", "type": int},
     "in_place": {"help": "read the source files where they are", "action": "store_true"},
 }
 

@@ -30,7 +30,7 @@ from stationcast.sources.responses import (
     split_loadable,
 )
 from stationcast.sources.scratch import materialize
-from stationcast.sources.table import BY_YEAR, Table, read_table, write_table
+from stationcast.sources.table import Table, by_time, read_table, write_table
 
 log = logging.getLogger(__name__)
 
@@ -97,7 +97,7 @@ def load_batch(
     by `priority` wins. Only the partitions that the batch falls in are read.
     """
     spark = readings.sparkSession
-    before = Table.open_or_new(spark, table, HOURLY_SCHEMA, BY_YEAR)
+    before = Table.open_or_new(spark, table, HOURLY_SCHEMA, by_time())
     dropped = [m for m in MEASURES if m in readings.columns and m not in before.columns]
     if dropped:
         log.warning("%s has no column for %s: a migration is due", table, ", ".join(dropped))

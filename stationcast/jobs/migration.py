@@ -4,19 +4,13 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from stationcast.jobs.ingest import LoadReport, load_batch
 from stationcast.schema import HOURLY_SCHEMA, OPTIONAL_MEASURES
 from stationcast.session import run_together
-from stationcast.sources.legacy import convert_types, has_text_dates
-from stationcast.sources.table import (
-    BY_MONTH,
-    BY_TEXT_YEAR,
-    BY_YEAR,
-    Table,
-    read_table,
-    write_table,
-)
+from stationcast.sources.legacy import convert_types, read_dump
+from stationcast.sources.table import DEFAULT_PERIOD, Table, by_time, read_table, write_table
 
 log = logging.getLogger(__name__)
 
@@ -38,25 +32,50 @@ class ConversionReport:
     quarantined: int
 
 
+def _new_table(spark: SparkSession, table: str, schema: StructType, period: str) -> Table:
+    target = Table.open_or_new(spark, table, schema, by_time(period))
+    if target.version:
+        raise FileExistsError(f"There is a table at {table} already")
+    return target
+
+
+def create_table(spark: SparkSession, table: str, period: str = DEFAULT_PERIOD) -> None:
+    """Create an empty hourly table, to choose its partitions before the first load."""
+    Table.create_if_absent(spark, table, HOURLY_SCHEMA, by_time(period))
+
+
 def import_table(
-    spark: SparkSession, source: str, table: str, by_month: bool = False, in_place: bool = False
+    spark: SparkSession,
+    source: str,
+    table: str,
+    period: str = DEFAULT_PERIOD,
+    in_place: bool = False,
 ) -> None:
-    """Make Parquet readings, unchanged, a new stored table partitioned by year or by month.
+    """Make Parquet readings, unchanged, a new stored table.
 
     In place, nothing is copied: the table reads the source files, which must then stay as they
     are, and keeps only its own changes. A copy costs one pass, but lets later loads skip files.
     """
     rows = spark.read.parquet(source)
-    layout = BY_TEXT_YEAR if has_text_dates(rows.schema) else BY_MONTH if by_month else BY_YEAR
-    target = Table.open_or_new(spark, table, rows.schema, layout)
-    if target.version:
-        raise FileExistsError(f"There is a table at {table} already")
+    target = _new_table(spark, table, rows.schema, period)
     if in_place:
         target.adopt(source)
     else:
         target.append(rows)
 
 
+def import_dump(
+    spark: SparkSession,
+    source: str,
+    table: str,
+    station: int | None = None,
+    period: str = DEFAULT_PERIOD,
+) -> None:
+    """Make the CSV dump of an old database a new stored table, with its dates still as text."""
+    rows = read_dump(spark, source, station)
+    _new_table(spark, table, rows.schema, period).append(rows)
+
+
 def migrate(spark: SparkSession, table: str) -> MigrationReport:
     """Add the optional measures that the table lacks. No row is read or rewritten."""
     before = Table.open(spark, table)
@@ -67,7 +86,7 @@ def migrate(spark: SparkSession, table: str) -> MigrationReport:
 
 
 def convert_legacy(
-    spark: SparkSession, source: str, table: str, quarantine: str
+    spark: SparkSession, source: str, table: str, quarantine: str, period: str = DEFAULT_PERIOD
 ) -> ConversionReport:
     """Write an old store as a typed table, and its rows with unreadable dates to the quarantine.
 
@@ -77,7 +96,7 @@ def convert_legacy(
     typed = rows.where("status != 'bad'").drop("date_text", "status")
     bad = rows.where("status = 'bad'").withColumnRenamed("status", "reason").drop("date")
     writes = [
-        lambda: write_table(typed, table, BY_YEAR).read().count(),
+        lambda: write_table(typed, table, by_time(period)).read().count(),
         lambda: write_table(bad, quarantine).read().count(),
     ]
     report = ConversionReport(*run_together(spark, writes))

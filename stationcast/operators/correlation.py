@@ -18,7 +18,7 @@ from stationcast.operators.moments import (
     powers,
     station_chunks,
 )
-from stationcast.schema import ENRICHED_COLUMNS
+from stationcast.operators.selection import numeric_columns
 
 # The axes of the heat map, in order.
 MAIN_MEASURES = (
@@ -79,9 +79,9 @@ def correlate(readings: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFram
     )
 
 
-def full_matrix(readings: DataFrame, columns: Sequence[str] = ENRICHED_COLUMNS) -> DataFrame:
-    """The correlation of every ordered pair of `columns`, the diagonal included."""
-    return correlate(readings, list(product(columns, repeat=2)))
+def full_matrix(readings: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+    """The correlation of every ordered pair of `columns`, by default of all numeric ones."""
+    return correlate(readings, list(product(columns or numeric_columns(readings), repeat=2)))
 
 
 def lower_triangle(readings: DataFrame, columns: Sequence[str] = MAIN_MEASURES) -> DataFrame:

@@ -59,6 +59,11 @@ def available(columns: Sequence[str]) -> list[DailyMeasure]:
     return [measure for measure in SUMMARY if measure.source in columns]
 
 
+def measures_in(days: DataFrame) -> list[DailyMeasure]:
+    """The summary measures that rolled-up `days` hold."""
+    return [measure for measure in SUMMARY if measure.name in days.columns]
+
+
 def roll_up(
     readings: DataFrame,
     measures: Iterable[DailyMeasure],

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stationcast.functions.calendar import day_calendar
 from stationcast.functions.heat import is_hot_day, thermal_amplitude
 from stationcast.functions.missing import all_present
-from stationcast.operators.daily import SUMMARY, fill_calendar
+from stationcast.operators.daily import SUMMARY, fill_calendar, measures_in
 from stationcast.operators.heatwaves import with_streak
 from stationcast.operators.imputation import impute_medians
 from stationcast.operators.normals import with_anomaly
@@ -86,9 +86,8 @@ def feature_days(days: DataFrame) -> DataFrame:
 
     All windows share one partitioning by station, so the whole table costs a single shuffle.
     """
-    measures = [measure for measure in SUMMARY if measure.name in days.columns]
     gappy = [name for name in IMPUTED if name in days.columns]
-    filled = impute_medians(fill_calendar(days, measures), gappy)
+    filled = impute_medians(fill_calendar(days, measures_in(days)), gappy)
     complete = (
         with_history(with_streak(with_anomaly(filled)))
         .withColumnRenamed("normale", "normale_climatologique")

@@ -27,8 +27,8 @@ from stationcast.operators.moments import (
     powers,
     station_chunks,
 )
-from stationcast.operators.selection import complete, reading_order
-from stationcast.schema import ENRICHED_COLUMNS, TEMPERATURE
+from stationcast.operators.selection import complete, numeric_columns, reading_order
+from stationcast.schema import TEMPERATURE
 from stationcast.session import shuffle_partitions
 
 # The most stretches that one task joins; longer chains take a further pass.
@@ -142,10 +142,13 @@ def lagged_moments(
 
 
 def correlate_ahead(
-    readings: DataFrame, columns: Sequence[str] = ENRICHED_COLUMNS, leads: Sequence[int] = (1, 24)
+    readings: DataFrame, columns: Sequence[str] = (), leads: Sequence[int] = (1, 24)
 ) -> DataFrame:
-    """The Pearson `r` of the temperature with each column `x`, `lead_rows` readings later."""
-    return lagged_moments(readings, columns, leads).select(
+    """The Pearson `r` of the temperature with each column `x`, `lead_rows` readings later.
+
+    By default all numeric columns take part.
+    """
+    return lagged_moments(readings, columns or numeric_columns(readings), leads).select(
         "station_id", "x", F.col("lag_rows").alias("lead_rows"), "pairs", pearson()
     )
 

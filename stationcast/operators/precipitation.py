@@ -1,4 +1,4 @@
-"""Rain, drought, snow and frost, for planning flood defence, irrigation and snow clearing."""
+"""Wet, dry and frozen days, for planning flood defence, irrigation, events and snow clearing."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -46,6 +46,29 @@ def dry_runs(readings: DataFrame) -> DataFrame:
     return runs(days, F.col("rain_max") <= 0, F.avg("temp_max").alias("mean_temp_max"))
 
 
+def fair_days_by_month(
+    readings: DataFrame, pleasant: tuple[float, float] = (15, 30), max_wind: float = 30
+) -> DataFrame:
+    """Per station and month of the year, the share of days that were dry, pleasant and calm.
+
+    `pleasant` bounds the day's maximum in °C and `max_wind` its wind in km/h. Only days with
+    values for all three count.
+    """
+    wind = DailyMeasure("wind_max", "wind_speed_10m", "max")
+    fair = (
+        (F.col("rain_max") <= 0)
+        & F.col("temp_max").between(*pleasant)
+        & (F.col("wind_max") <= max_wind)
+    )
+    return (
+        roll_up(readings, [TEMP_MAX, _RAIN_MAX, wind])
+        .dropna()
+        .groupBy("station_id", F.month("date").alias("month"))
+        .agg(F.count("*").alias("days"), F.count_if(fair).alias("fair_days"))
+        .withColumn("fair_share", F.col("fair_days") / F.col("days"))
+    )
+
+
 def winters(readings: DataFrame) -> DataFrame:
     """Per station and winter: frost days, and the precipitation that did not fall as rain."""
     excess = F.col("precipitation") - F.col("rain")

@@ -1,4 +1,4 @@
-"""Picking readings: by completeness, by time and by position."""
+"""Picking columns, and picking readings by completeness, by time and by position."""
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime
@@ -7,7 +7,9 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
+from stationcast.functions.calendar import hour_calendar
 from stationcast.functions.missing import all_present, nan_to_null, null_as_greatest
 from stationcast.schema import MEASURES, TEMPERATURE
 
@@ -25,6 +27,18 @@ def measures_of(readings: DataFrame) -> list[str]:
     return [name for name in MEASURES if name in readings.columns]
 
 
+def numeric_columns(readings: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
+    """The columns that can be correlated: all numbers but the station and those in `exclude`."""
+    numeric = [field.name for field in readings.schema if isinstance(field.dataType, NumericType)]
+    return [name for name in numeric if name not in ("station_id", *exclude)]
+
+
+def with_calendar(readings: DataFrame) -> DataFrame:
+    """Add those calendar fields and cyclical encodings that the readings do not have yet."""
+    fields = hour_calendar("date")
+    return readings.withColumns({k: v for k, v in fields.items() if k not in readings.columns})
+
+
 def reading_order(readings: DataFrame) -> list[Column]:
     """Time order, made total by the measures so that it does not depend on how rows are stored."""
     return [F.asc_nulls_last(name) for name in ("date", *measures_of(readings))]

@@ -38,22 +38,24 @@ def rolling_mean(column: str, days: int, keys: Sequence[str] = STATION) -> Colum
     return F.expr(f"if(count({column}) {trailing} = {days}, avg({column}) {trailing}, NULL)")
 
 
-def run_start(condition: Column) -> Column:
+def run_start(condition: Column, keys: Sequence[str] = STATION) -> Column:
     """The first day of the current run of consecutive days that meet `condition`, else null.
 
     A day that is absent ends a run just as one that fails the condition does.
     """
-    day, series = F.when(condition, F.col("date")), by_day()
+    day, series = F.when(condition, F.col("date")), by_day(keys)
     continues = F.lag(day).over(series).eqNullSafe(F.date_sub("date", 1))
     return F.when(condition, F.max(F.when(~continues, day)).over(series))
 
 
-def runs(days: DataFrame, condition: Column, *aggregates: Column) -> DataFrame:
+def runs(
+    days: DataFrame, condition: Column, *aggregates: Column, keys: Sequence[str] = STATION
+) -> DataFrame:
     """One row per maximal run: `first_day`, `last_day`, `days`, and `aggregates` over it."""
     return (
-        days.withColumn("first_day", run_start(condition))
+        days.withColumn("first_day", run_start(condition, keys))
         .where("first_day IS NOT NULL")
-        .groupBy(*STATION, "first_day")
+        .groupBy(*keys, "first_day")
         .agg(F.max("date").alias("last_day"), F.count("*").alias("days"), *aggregates)
     )
 

@@ -79,6 +79,11 @@ def dry_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return precipitation.dry_runs(datasets.hourly(spark, data_dir))
 
 
+def fair_weather_odds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each month's days are dry, pleasant and calm, for scheduling outdoor events."""
+    return precipitation.fair_days_by_month(datasets.hourly(spark, data_dir))
+
+
 def winter_snow_and_frost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each winter's frost days and solid precipitation, for planning snow clearing."""
     return precipitation.winters(datasets.hourly(spark, data_dir))

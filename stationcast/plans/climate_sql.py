@@ -95,6 +95,20 @@ SELECT station_id, min(date) AS first_day, max(date) AS last_day, count(*) AS da
 FROM dry GROUP BY station_id, island
 """
 
+FAIR_WEATHER_ODDS = f"""
+WITH {READINGS},
+known_days AS (
+    SELECT station_id, date::DATE AS day,
+        bool_and(rain <= 0) AND bool_and(wind_speed_10m <= 30)
+            AND max(temperature_2m) BETWEEN 15 AND 30 AS fair
+    FROM readings WHERE date IS NOT NULL GROUP BY 1, 2
+    HAVING least(count(rain), count(wind_speed_10m), count(temperature_2m)) > 0
+)
+SELECT station_id, month(day)::INT AS month, count(*) AS days, count(*) FILTER (fair) AS fair_days,
+    avg(fair::INT) AS fair_share
+FROM known_days GROUP BY ALL
+"""
+
 WINTER_SNOW_AND_FROST = f"""
 WITH {READINGS}
 SELECT station_id, {SEASON_YEAR} AS season_year, count(DISTINCT date::DATE) AS days,

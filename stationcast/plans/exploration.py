@@ -2,13 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationcast.functions.calendar import hour_calendar
 from stationcast.jobs.exports import export_hourly_profile
 from stationcast.jobs.report import write_report
 from stationcast.operators import correlation, daily, lagged, profiles, selection, sketches, violins
 from stationcast.operators.seasons import seasonal_means, with_seasonal_mean
 from stationcast.plans.trial import Trial
-from stationcast.schema import MEASURES, READING_KEY, TEMPERATURE
+from stationcast.schema import READING_KEY, TEMPERATURE
 from stationcast.sources import datasets
 from stationcast.sources.exports import HOURLY_PROFILE
 from stationcast.sources.table import read_table
@@ -39,7 +38,7 @@ def temperature_rolling_30d(spark: SparkSession, data_dir: str) -> DataFrame:
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading's calendar fields, with hour and month encoded as points on a circle."""
     readings = datasets.hourly(spark, data_dir).select(*READING_KEY, TEMPERATURE)
-    return readings.withColumns(hour_calendar("date"))
+    return selection.with_calendar(readings)
 
 
 def seasonal_mean_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,6 +120,6 @@ def pressure_cross_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_correlation_screen(spark: SparkSession, data_dir: str, max_lag: int = 48) -> DataFrame:
     """Whether each other measure leads or trails temperature, by cross-correlation both ways."""
-    others = [name for name in MEASURES if name != TEMPERATURE]
-    lags = range(-max_lag, max_lag + 1)
-    return lagged.cross_correlate(datasets.hourly(spark, data_dir), others, lags).drop("readings")
+    readings = datasets.hourly(spark, data_dir)
+    others = selection.numeric_columns(readings, exclude=[TEMPERATURE])
+    return lagged.cross_correlate(readings, others, range(-max_lag, max_lag + 1)).drop("readings")

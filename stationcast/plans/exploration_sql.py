@@ -11,7 +11,9 @@ from stationcast.plans.common_sql import (
     SEASON_YEAR,
     each,
 )
-from stationcast.schema import ENRICHED_COLUMNS, MEASURES
+from stationcast.schema import MEASURES, SEASONAL_MEAN
+
+_NUMERIC = (*MEASURES, SEASONAL_MEAN)
 
 
 def _long(columns: tuple[str, ...], name: str, value: str) -> str:
@@ -185,8 +187,8 @@ FROM grid JOIN by_season USING (station_id, season) GROUP BY ALL
 
 CORRELATION_MATRIX = f"""
 WITH {ENRICHED},
-by_x AS (SELECT *, {_long(ENRICHED_COLUMNS, "x", "a")} FROM enriched),
-by_pair AS (SELECT station_id, x, a, {_long(ENRICHED_COLUMNS, "y", "b")} FROM by_x)
+by_x AS (SELECT *, {_long(_NUMERIC, "x", "a")} FROM enriched),
+by_pair AS (SELECT station_id, x, a, {_long(_NUMERIC, "y", "b")} FROM by_x)
 SELECT station_id, x, y, {_PEARSON} FROM by_pair GROUP BY 1, 2, 3
 """
 
@@ -198,7 +200,7 @@ WHERE list_position({list(MAIN_MEASURES)}, x) > list_position({list(MAIN_MEASURE
 LEAD_CORRELATIONS = f"""
 WITH {ENRICHED},
 series AS (
-    SELECT station_id, place, temperature_2m, {_long(ENRICHED_COLUMNS, "x", "value")}
+    SELECT station_id, place, temperature_2m, {_long(_NUMERIC, "x", "value")}
     FROM (SELECT *, {_PLACE} AS place FROM enriched)
 ),
 paired AS (

@@ -126,6 +126,12 @@ def forecast_heat_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_commune(alerts, datasets.stations(spark, data_dir))
 
 
+def forecast_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which 90-day forecast to trust how far ahead: both models against the plain normal."""
+    days = daily.roll_up(datasets.hourly(spark, data_dir), daily.SUMMARY)
+    return evaluation.compare_forecasts(days)
+
+
 def seasonal_trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's warming per decade and yearly swing."""
     return fit_trend_and_cycle(_maxima(spark, data_dir))

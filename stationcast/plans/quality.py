@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationcast.operators import quality, selection, sketches
+from stationcast.operators import quality, selection, sensors, sketches
 from stationcast.sources import datasets
 
 
@@ -26,6 +26,16 @@ def repeated_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.repeated_keys(datasets.hourly(spark, data_dir))
 
 
+def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of days on which a measure never changed, which points to a stuck sensor."""
+    return sensors.stuck_runs(datasets.hourly(spark, data_dir))
+
+
+def implausible_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station, how many readings break each physical limit or contradict themselves."""
+    return sensors.implausible_counts(datasets.hourly(spark, data_dir))
+
+
 def first_readings(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """A preview of every station's series: its earliest readings."""
     readings = datasets.hourly(spark, data_dir)

@@ -1,5 +1,6 @@
 """The exact queries of `quality`, stated in DuckDB's SQL."""
 
+from stationcast.operators.sensors import PLAUSIBLE, RESTLESS_MEASURES
 from stationcast.plans.common_sql import (
     ALL_MEASURES,
     BY_MEASURES,
@@ -49,6 +50,33 @@ SELECT station_id, date, count(*) AS copies, count(DISTINCT row({ALL_MEASURES}))
 FROM readings WHERE date IS NOT NULL GROUP BY ALL HAVING copies > 1
 """
 
+STUCK_SENSOR_RUNS = f"""
+WITH {READINGS},
+flat_days AS (
+    SELECT station_id, measure, date::DATE AS day, min(level) AS value, count(*) AS n
+    FROM readings UNPIVOT (level FOR measure IN ({each("{0}", RESTLESS_MEASURES)}))
+    WHERE date IS NOT NULL GROUP BY ALL HAVING count(DISTINCT level) = 1 AND n >= 4
+),
+islands AS (
+    SELECT *, day - (row_number() OVER same_value)::INT AS island
+    FROM flat_days WINDOW same_value AS (PARTITION BY station_id, measure, value ORDER BY day)
+)
+SELECT station_id, measure, value, min(day) AS first_day, max(day) AS last_day, count(*) AS days,
+    sum(n)::BIGINT AS readings
+FROM islands GROUP BY station_id, measure, value, island HAVING days >= 3
+"""
+
+IMPLAUSIBLE_VALUE_COUNTS = f"""
+WITH {READINGS},
+outcomes AS (
+    SELECT station_id, unnest({list(PLAUSIBLE)}) AS rule,
+        unnest([{each("{0}", PLAUSIBLE.values())}]) AS holds
+    FROM readings
+)
+SELECT station_id, rule, count(holds) AS checked, count(*) FILTER (NOT holds) AS broken
+FROM outcomes GROUP BY ALL
+"""
+
 FIRST_READINGS = f"""
 WITH {READINGS}
 SELECT station_id,

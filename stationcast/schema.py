@@ -41,7 +41,6 @@ OPTIONAL_MEASURES = (
 
 TEMPERATURE = "temperature_2m"
 SEASONAL_MEAN = "moyenne_temperature_saison"
-ENRICHED_COLUMNS = (*MEASURES, SEASONAL_MEAN)
 
 
 def _struct(**types: DataType) -> StructType:

@@ -25,6 +25,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(path))
 
 
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The name of the last file, in sorted order, that matches a glob `pattern`."""
+    filesystem, path = _resolve(spark, pattern)
+    matches = filesystem.globStatus(path)
+    return matches[-1].getPath().getName() if matches else None
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a small UTF-8 file."""
     filesystem, path = _resolve(spark, location)

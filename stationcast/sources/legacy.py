@@ -1,6 +1,6 @@
 """Old stores, which keep times as text and weather codes as floats."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -14,6 +14,16 @@ def has_text_dates(schema: StructType) -> bool:
     return isinstance(schema["date"].dataType, StringType)
 
 
+def read_dump(spark: SparkSession, location: str, station: int | None = None) -> DataFrame:
+    """An old store from CSV files with a header. The dump of a single place needs its `station`."""
+    text = spark.read.csv(location, header=True, enforceSchema=False, mode="FAILFAST")
+    if ("station_id" in text.columns) == (station is not None):
+        raise ValueError("Name a station if, and only if, the dump has no station_id column")
+    station_id = F.col("station_id") if station is None else F.lit(station)
+    numbers = [F.col(name).cast("double") for name in text.columns if name not in READING_KEY]
+    return text.select(station_id.cast("long").alias("station_id"), "date", *numbers)
+
+
 def convert_types(legacy: DataFrame) -> DataFrame:
     """Every row with a typed `date`, its `date_text`, and a `status`: ok, undated or bad."""
     others = [

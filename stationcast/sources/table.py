@@ -37,13 +37,23 @@ class Layout:
 
 
 UNPARTITIONED = Layout()
-BY_YEAR = Layout("year(date)", ("station_id", "date"))
-BY_MONTH = Layout("year(date) * 100 + month(date)", ("station_id", "date"))
-BY_TEXT_YEAR = Layout("try_cast(left(date, 4) AS INT)", ("station_id", "date"))
 
 # For tables with few rows per station. Neighbouring ids share a partition.
 BY_STATION = Layout("pmod(station_id div 100000, 256)", ("station_id",))
 
+# The partition of a day, for each length of period.
+PERIODS = {
+    "year": "year({0})",
+    "month": "year({0}) * 100 + month({0})",
+    "day": "year({0}) * 10000 + month({0}) * 100 + day({0})",
+}
+DEFAULT_PERIOD = "year"
+
+
+def by_time(period: str = DEFAULT_PERIOD) -> Layout:
+    """A layout with one partition per `period` of the `date` column, typed or text."""
+    return Layout(PERIODS[period].format("try_cast(date AS DATE)"), ("station_id", "date"))
+
 
 @dataclass(frozen=True)
 class Table:

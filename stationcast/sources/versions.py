@@ -27,8 +27,8 @@ class Versions:
 
     def latest(self) -> int:
         """The number of the current version; 0 if nothing is published."""
-        names = files.list_names(self.spark, self.path("_versions"))
-        return max((int(n.removesuffix(".json")) for n in names if n.endswith(".json")), default=0)
+        name = files.last_match(self.spark, self.path("_versions/*.json"))
+        return int(name.removesuffix(".json")) if name else 0
 
     def describe(self, version: int) -> dict:
         """What was published as `version`."""

@@ -9,7 +9,7 @@ from stationcast.sources.landed import check_lines
 from stationcast.sources.table import Table, read_table
 from tests.awkward_data import UNREADABLE_DATES, landed_line
 from tests.compare import assert_same_rows, values
-from tests.weather import as_file, reading, response
+from tests.weather import as_file, at, reading, response
 
 STORED = [
     reading(1, "2022-07-01 00:00", 30.0),
@@ -131,3 +131,21 @@ def test_a_refresh_catches_up_on_a_backfill(spark, source, stored):
     ingest.backfill(spark, source, stored.table, stored.quarantine)
     seasonal.update_seasonal_means(spark, stored.table)
     assert_same_rows(stored.rows(), with_seasonal_mean(stored.rows()))
+
+
+def test_the_dump_of_a_single_place_becomes_a_typed_table(spark, tmp_path, trial):
+    dump = tmp_path / "dump.csv"
+    dump.write_text("date,temperature_2m,weather_code\n2024-03-31 02:00:00,1.5,3.0\n,,\n")
+    with pytest.raises(ValueError, match="Name a station"):
+        migration.import_dump(spark, str(dump), trial.landing)
+    migration.import_dump(spark, str(dump), trial.landing, station=7)
+    migration.convert_legacy(spark, trial.landing, trial.table, trial.quarantine)
+    expected = [(7, None, None, None), (7, at("2024-03-31 02:00"), 1.5, 3)]
+    assert trial.rows().orderBy("date").collect() == expected
+
+
+@pytest.mark.parametrize(("period", "partition"), [("month", "202401"), ("day", "20240101")])
+def test_a_load_keeps_to_the_partitions_that_were_chosen(spark, source, trial, period, partition):
+    migration.create_table(spark, trial.table, period)
+    ingest.ingest_responses(spark, source, trial.table, trial.quarantine)
+    assert Table.open(spark, trial.table).folder_counts() == {partition: 1}
