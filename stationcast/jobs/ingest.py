@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +18,7 @@ from stationcast.operators.merging import (
     unseen,
     upsert_changes,
 )
-from stationcast.operators.quality import archive_requests, split_by_coordinates
+from stationcast.operators.quality import REQUEST_DAYS, archive_requests, split_by_coordinates
 from stationcast.schema import HOURLY_SCHEMA, MEASURES
 from stationcast.session import cached, run_together
 from stationcast.sources.landed import check_lines, read_lines
@@ -28,6 +28,7 @@ from stationcast.sources.responses import (
     expand_responses,
     read_responses,
     split_loadable,
+    without_redeliveries,
 )
 from stationcast.sources.scratch import materialize
 from stationcast.sources.table import Table, by_time, read_table, write_table
@@ -69,7 +70,7 @@ def plan_requests(spark: SparkSession, stations: str, table: str, today: date) -
     usable, unusable = split_by_coordinates(read_table(spark, stations))
     if count := unusable.count():
         log.warning("%d stations have unusable coordinates and get no request", count)
-    readings = open_readings(spark, table).rows
+    readings = open_readings(spark, table, (today - timedelta(REQUEST_DAYS), today)).rows
     return RequestPlan(archive_requests(usable, readings, today), unusable, count)
 
 
@@ -119,7 +120,7 @@ def load_batch(
 def load_responses(responses: DataFrame, table: str, quarantine: str) -> LoadReport:
     """Load a batch of decoded responses. Where they overlap, the first to arrive wins."""
     valid, rejected = split_loadable(check_responses(responses))
-    readings = expand_responses(valid)
+    readings = expand_responses(without_redeliveries(valid))
     return load_batch(readings, ARRIVAL, table, rejected, ["response_id"], quarantine)
 
 
@@ -130,7 +131,7 @@ def ingest_responses(spark: SparkSession, source: str, table: str, quarantine: s
 
 def ingest_landed(spark: SparkSession, source: str, table: str, quarantine: str) -> LoadReport:
     """Add the unseen instants of a folder of JSON Lines responses, creating the table if absent."""
-    with cached(check_lines(read_lines(spark, source))) as lines:
+    with cached(check_lines(read_lines(spark, source), accept_flagged=True)) as lines:
         valid, rejected = split_loadable(lines)
         readings = expand_responses(valid, keep=["fetched_s"])
         identity = ["file_name", "body"]
@@ -145,7 +146,8 @@ def backfill(spark: SparkSession, source: str, table: str, quarantine: str) -> B
     """
     valid, rejected = split_loadable(check_responses(read_responses(spark, source)))
     before = Table.open(spark, table)
-    batch = align_to_schema(expand_responses(valid), before.schema, keep=ARRIVAL)
+    readings = expand_responses(without_redeliveries(valid))
+    batch = align_to_schema(readings, before.schema, keep=ARRIVAL)
     offers, quarantined = run_together(
         spark,
         [

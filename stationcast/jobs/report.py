@@ -1,25 +1,26 @@
 """The exploratory analysis of every station: the data behind each chart, and headline figures."""
 
 import logging
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationcast.jobs.readings import open_readings
-from stationcast.operators import correlation, lagged, profiles, quality, selection, violins
+from stationcast.operators import correlation, lagged, profiles, quality, violins
 from stationcast.operators.daily import smoothed_temperature
 from stationcast.operators.merging import align_to_schema
-from stationcast.operators.seasons import seasonal_means, with_seasonal_mean
+from stationcast.operators.seasons import attach_seasonal_means, seasonal_means
+from stationcast.operators.selection import CHART_SLICES, time_slices
 from stationcast.schema import HOURLY_SCHEMA, MEASURES
 from stationcast.session import run_together
-from stationcast.sources.table import write_table
+from stationcast.sources.scratch import materialize
+from stationcast.sources.table import DayRange, write_table
 
 log = logging.getLogger(__name__)
 
 
-def headline_figures(readings: DataFrame) -> DataFrame:
+def headline_figures(readings: DataFrame, hour_counts: DataFrame) -> DataFrame:
     """Per station: how many readings, gaps and days it has, and its mean and median temperature."""
     holes = sum(F.isnull(name).cast("int") for name in ("date", *MEASURES))
     span = F.datediff(F.max("date"), F.min("date")) + 1
@@ -29,42 +30,49 @@ def headline_figures(readings: DataFrame) -> DataFrame:
         F.count_if(holes == 0).alias("complete_readings"),
         F.coalesce(span, F.lit(0)).cast("long").alias("days"),
     )
-    return sizes.join(profiles.overall_mean_median(readings), "station_id", "left")
+    return sizes.join(profiles.overall_mean_median(hour_counts), "station_id", "left")
 
 
-# The datasets of a report, by the name of their folder.
-DATASETS: dict[str, Callable[[DataFrame], DataFrame]] = {
-    "headline_figures": headline_figures,
-    "missing_value_counts": quality.missing_counts,
-    "temperature_rolling_30d": smoothed_temperature,
-    "seasonal_mean_series": seasonal_means,
-    "chart_time_slices": selection.time_slices,
-    "correlation_triangle": correlation.lower_triangle,
-    "pressure_cross_correlation": lagged.pressure_against_temperature,
-    "season_quartiles": violins.season_boxes,
-    "season_density": violins.season_outlines,
-    "hourly_profile_scaled": profiles.scaled_mean_day,
-    "hourly_mean_median": profiles.mean_median_by_hour,
-    "alternate_year_profiles": profiles.every_nth_year,
-}
+def report_datasets(spark: SparkSession, table: str) -> dict[str, DataFrame]:
+    """Every dataset of the report, by name. What several of them need is computed once."""
 
-# These take the readings with their seasonal mean.
-ENRICHED_DATASETS: dict[str, Callable[[DataFrame], DataFrame]] = {
-    "correlation_matrix": correlation.full_matrix,
-    "lead_correlations": lagged.correlate_ahead,
-}
+    def read(days: DayRange | None = None) -> DataFrame:
+        return align_to_schema(open_readings(spark, table, days).rows, HOURLY_SCHEMA)
+
+    readings = read()
+    seasons, by_season, by_hour = run_together(
+        spark,
+        [
+            lambda: materialize(seasonal_means(readings), "seasonal-means"),
+            lambda: violins.season_counts(readings),
+            lambda: profiles.hour_counts(readings),
+        ],
+    )
+    enriched = attach_seasonal_means(readings, seasons)
+    matrix = materialize(correlation.full_matrix(enriched), "correlations")
+    charted = [end.date() for ends in CHART_SLICES.values() for end in ends]
+    return {
+        "lead_correlations": lagged.correlate_ahead(enriched),
+        "pressure_cross_correlation": lagged.pressure_against_temperature(readings),
+        "correlation_matrix": matrix,
+        "correlation_triangle": correlation.triangle_of(matrix),
+        "headline_figures": headline_figures(readings, by_hour),
+        "missing_value_counts": quality.missing_counts(readings),
+        "temperature_rolling_30d": smoothed_temperature(readings),
+        "seasonal_mean_series": seasons,
+        "chart_time_slices": time_slices(read((min(charted), max(charted)))),
+        "season_quartiles": violins.boxes(by_season),
+        "season_density": violins.outlines(by_season),
+        "hourly_profile_scaled": profiles.scaled_mean_day(readings),
+        "hourly_mean_median": profiles.mean_median_by_hour(by_hour),
+        "alternate_year_profiles": profiles.every_nth_year(readings),
+    }
 
 
 def write_report(spark: SparkSession, table: str, output: str) -> list[str]:
     """Write every dataset of the exploratory report as a table under `output`."""
-    readings = align_to_schema(open_readings(spark, table).rows, HOURLY_SCHEMA)
-    enriched = with_seasonal_mean(readings)
-
-    def write(name: str, build: Callable[[DataFrame], DataFrame], rows: DataFrame) -> str:
-        return write_table(build(rows), f"{output}/{name}").location
-
-    writes = [partial(write, *dataset, enriched) for dataset in ENRICHED_DATASETS.items()]
-    writes += [partial(write, *dataset, readings) for dataset in DATASETS.items()]
-    written = run_together(spark, writes)
+    datasets = report_datasets(spark, table)
+    writes = [partial(write_table, rows, f"{output}/{name}") for name, rows in datasets.items()]
+    written = [dataset.location for dataset in run_together(spark, writes)]
     log.info("Wrote %d datasets to %s", len(written), output)
     return written

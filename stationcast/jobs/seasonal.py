@@ -28,7 +28,7 @@ def store_seasonal_means(spark: SparkSession, table: str) -> None:
     before = Table.open(spark, table)
     if has_text_dates(before.schema):
         raise ValueError(f"{table} stores its dates as text; convert it first")
-    enriched = with_seasonal_mean(without_nan(before.read()))
+    enriched = with_seasonal_mean(without_nan(before.read().drop(SEASONAL_MEAN)))
     before.replace(enriched, **{_MEANS_VERSION: before.version + 1})
     log.info("Stored the seasonal means of all rows in %s", table)
 
@@ -38,7 +38,8 @@ def refresh_seasonal_means(spark: SparkSession, table: str) -> DataFrame:
 
     Only partitions that hold such a season are read and rewritten. The table itself records what
     is outstanding, so the refresh catches up on any number of loads. Returns one row per touched
-    season with its `added_rows`, `old_mean` and `new_mean`.
+    season with its `old_mean`, `new_mean` and `added_rows`; rows that a backfill or compaction
+    rewrote count as added.
     """
     before = after = Table.open(spark, table)
     if _MEANS_VERSION not in before.notes:

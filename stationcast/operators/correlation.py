@@ -84,6 +84,15 @@ def full_matrix(readings: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     return correlate(readings, list(product(columns or numeric_columns(readings), repeat=2)))
 
 
+def _later_first(columns: Sequence[str]) -> list[tuple[str, str]]:
+    return [(x, y) for y, x in combinations(columns, 2)]
+
+
 def lower_triangle(readings: DataFrame, columns: Sequence[str] = MAIN_MEASURES) -> DataFrame:
     """The correlation of each pair of `columns` once, with `x` the later of the two."""
-    return correlate(readings, [(x, y) for y, x in combinations(columns, 2)])
+    return correlate(readings, _later_first(columns))
+
+
+def triangle_of(matrix: DataFrame, columns: Sequence[str] = MAIN_MEASURES) -> DataFrame:
+    """The `lower_triangle`, taken from a matrix that is already computed."""
+    return matrix.where(F.concat_ws(" ", "x", "y").isin(*map(" ".join, _later_first(columns))))

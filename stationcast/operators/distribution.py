@@ -18,12 +18,15 @@ from stationcast.sources.scratch import materialize
 _BUCKETS_PER_UNIT = 1024
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
+# Whether a bucket holds a rank next to a fractional position.
+_HOLDS_NEIGHBOUR = "{0} > first_rank - 1 AND {0} < first_rank + size"
+
 
 def count_values(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    """How often (`n`) each `value` of `column` occurs in each group; the input of all below.
+    """How often (`n`) each `value` of `column` occurs in each group.
 
-    They read the counts more than once, so these are computed into shared storage. They skip null
-    values and null keys.
+    The functions below take these counts, and skip null values and null keys. They read them more
+    than once, so the counts are computed into shared storage.
     """
     counts = rows.groupBy(*keys, F.col(column).alias("value")).agg(F.count("*").alias("n"))
     return materialize(counts, "value-counts")
@@ -34,6 +37,11 @@ def _bucketed(counts: DataFrame) -> DataFrame:
     return counts.where("value IS NOT NULL").selectExpr("*", bucket)
 
 
+def _values_in(buckets: DataFrame, counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The counts that fall in `buckets`, with the columns of their bucket. Both sides are large."""
+    return _bucketed(counts).join(buckets.hint("merge"), [*keys, "bucket"])
+
+
 def _buckets(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per bucket, with its own figures and its group's `readings` and `mean`."""
     group = Window.partitionBy(*keys)
@@ -61,32 +69,27 @@ def exact_quantiles(
 
     Only the few buckets that hold a wanted rank have their values ranked.
     """
-    positions = {name: (F.col("readings") - 1) * p for name, p in probabilities.items()}
-    ranks = F.array(*[side(at) for at in positions.values() for side in (F.floor, F.ceil)])
-
-    def holds(rank: Column, size: str) -> Column:
-        return (rank >= F.col("first_rank")) & (rank < F.col("first_rank") + F.col(size))
+    positions = {name: f"((readings - 1) * {p}D)" for name, p in probabilities.items()}
 
-    def value_at(rank: Column) -> Column:
-        return F.max(F.when(holds(rank, "n"), F.col("value")))
-
-    def interpolated(at: Column) -> Column:
-        below, above = value_at(F.floor(at)), value_at(F.ceil(at))
-        return F.when(below == above, below).otherwise(below + (above - below) * F.max(at % 1))
+    def interpolated(at: str) -> Column:
+        below, above = (
+            f"max(if({side}{at} BETWEEN first_rank AND first_rank + n - 1, value, NULL))"
+            for side in ("floor", "ceil")
+        )
+        return F.expr(f"{below} + ({above} - {below}) * max({at} % 1)")
 
     by_bucket = Window.partitionBy(*keys).orderBy("bucket")
     wanted = (
         _buckets(counts, keys)
         .withColumn("first_rank", F.sum("size").over(by_bucket) - F.col("size"))
-        .where(F.exists(ranks, lambda rank: holds(rank, "size")))
+        .where(" OR ".join(_HOLDS_NEIGHBOUR.format(at) for at in positions.values()))
         .select(*keys, "bucket", "first_rank", "readings", "mean")
     )
     by_value = Window.partitionBy(*keys, "bucket").orderBy("value")
-    by_value = by_value.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = F.sum("n").over(by_value.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return (
-        _bucketed(counts)
-        .join(wanted, [*keys, "bucket"])
-        .withColumn("first_rank", F.col("first_rank") + F.sum("n").over(by_value) - F.col("n"))
+        _values_in(wanted, counts, keys)
+        .withColumn("first_rank", F.col("first_rank") + so_far - F.col("n"))
         .groupBy(*keys)
         .agg(
             F.max("readings").alias("readings"),
@@ -104,8 +107,7 @@ def box_plots(counts: DataFrame, keys: Sequence[str], reach: float = 1.5) -> Dat
     value = F.col("value")
     inside = value.between(F.col("q1") - margin, F.col("q3") + margin)
     return (
-        _bucketed(counts)
-        .join(per_bucket, [*keys, "bucket"])
+        _values_in(per_bucket, counts, keys)
         .groupBy(*keys, "readings", *QUARTILES)
         .agg(
             F.min(F.when(inside, value)).alias("whisker_low"),
@@ -146,7 +148,7 @@ def kernel_density(
     )
     narrow = F.col("high") - F.col("low") <= bandwidth * merge_within
     merged = buckets.where(narrow).selectExpr(*keys, *shape, "centre AS value", "size AS n")
-    single = _bucketed(counts).join(buckets.where(~narrow), [*keys, "bucket"])
+    single = _values_in(buckets.where(~narrow), counts, keys)
 
     span = F.col("highest") - F.col("lowest") + bandwidth * (2 * cut)
     point = F.col("lowest") - bandwidth * cut + span * F.col("grid_no") / (grid_size - 1)

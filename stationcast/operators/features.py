@@ -1,6 +1,7 @@
 """Daily features for predicting the next day's maximum, and their split by time."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -81,15 +82,16 @@ def with_history(gapless: DataFrame) -> DataFrame:
     return gapless.withColumns(added).withColumns(amplitudes)
 
 
-def feature_days(days: DataFrame) -> DataFrame:
+def feature_days(days: DataFrame, cutoff: date | None = None) -> DataFrame:
     """The target and features of every calendar day, from rolled-up summary measures.
 
     All windows share one partitioning by station, so the whole table costs a single shuffle.
+    Normals and medians draw on all days, unless a `cutoff` keeps a test period out of them.
     """
     gappy = [name for name in IMPUTED if name in days.columns]
-    filled = impute_medians(fill_calendar(days, measures_in(days)), gappy)
+    filled = impute_medians(fill_calendar(days, measures_in(days)), gappy, cutoff)
     complete = (
-        with_history(with_streak(with_anomaly(filled)))
+        with_history(with_streak(with_anomaly(filled, cutoff)))
         .withColumnRenamed("normale", "normale_climatologique")
         .withColumns({**day_calendar("date"), "flag_canicule": is_hot_day().cast("int")})
     )

@@ -1,23 +1,30 @@
 """Filling gaps in daily measures with a station's own medians."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 
 
-def _fill(days: DataFrame, columns: Sequence[str], peers: str, counter: str) -> DataFrame:
-    medians = [f"median({c}) OVER (PARTITION BY {peers}) AS median_{c}" for c in columns]
-    filled = [f"coalesce({c}, median_{c}) AS {c}" if c in columns else c for c in days.columns]
-    changes = "".join(f" + int({c} IS NULL AND median_{c} IS NOT NULL)" for c in columns)
-    return days.selectExpr("*", *medians).selectExpr(*filled, f"0{changes} AS {counter}")
-
-
-def impute_medians(days: DataFrame, columns: Sequence[str]) -> DataFrame:
+def impute_medians(
+    days: DataFrame, columns: Sequence[str], cutoff: date | None = None
+) -> DataFrame:
     """Fill nulls with the median of that month of the year, then of the column as filled so far.
 
-    Medians are exact and per station; a column without any value stays null. `filled_monthly` and
-    `filled_overall` count the cells of each row that were filled either way.
+    Medians are exact and per station, over all days or those before `cutoff`; a column without any
+    value stays null. `filled_monthly` and `filled_overall` count each row's cells filled that way.
     """
+    counted = f"date < DATE '{cutoff}'" if cutoff else "true"
+
+    def fill(rows: DataFrame, peers: str, counter: str) -> DataFrame:
+        medians = [
+            f"median(if({counted}, {c}, NULL)) OVER (PARTITION BY {peers}) AS median_{c}"
+            for c in columns
+        ]
+        filled = [f"coalesce({c}, median_{c}) AS {c}" if c in columns else c for c in rows.columns]
+        changes = "".join(f" + int({c} IS NULL AND median_{c} IS NOT NULL)" for c in columns)
+        return rows.selectExpr("*", *medians).selectExpr(*filled, f"0{changes} AS {counter}")
+
     by_month = days.selectExpr("*", "month(date) AS month_of_year")
-    monthly = _fill(by_month, columns, "station_id, month_of_year", "filled_monthly")
-    return _fill(monthly.drop("month_of_year"), columns, "station_id", "filled_overall")
+    monthly = fill(by_month, "station_id, month_of_year", "filled_monthly")
+    return fill(monthly.drop("month_of_year"), "station_id", "filled_overall")

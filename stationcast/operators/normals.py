@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stationcast.functions.calendar import month_day
@@ -30,19 +30,18 @@ def attach_normal(rows: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
-def with_anomaly(days: DataFrame) -> DataFrame:
-    """Add each day's `normale`, over all years, and its departure `ecart_normale`."""
-    with_normal = days.withColumn("normale", F.avg("temp_max").over(_same_day_of_year()))
-    return with_normal.withColumn("ecart_normale", F.col("temp_max") - F.col("normale"))
+def _maximum_before(cutoff: date | None) -> Column:
+    return F.when(F.col("date") < cutoff, F.col("temp_max")) if cutoff else F.col("temp_max")
+
+
+def with_anomaly(days: DataFrame, cutoff: date | None = None) -> DataFrame:
+    """Add each day's `normale`, over all days or those before `cutoff`, and `ecart_normale`."""
+    normal = F.avg(_maximum_before(cutoff)).over(_same_day_of_year())
+    return days.withColumn("normale", normal).selectExpr("*", "temp_max - normale AS ecart_normale")
 
 
 def anomalies_since(days: DataFrame, cutoff: date) -> DataFrame:
     """Observed days from `cutoff` on, scored against normals of the days before it alone."""
-    earlier = F.when(F.col("date") < cutoff, F.col("temp_max"))
-    return (
-        days.where(F.col("temp_max").isNotNull())
-        .withColumn("years", F.count(earlier).over(_same_day_of_year()))
-        .withColumn("normale", F.avg(earlier).over(_same_day_of_year()))
-        .withColumn("ecart_normale", F.col("temp_max") - F.col("normale"))
-        .where(F.col("date") >= cutoff)
-    )
+    years = F.count(_maximum_before(cutoff)).over(_same_day_of_year())
+    observed = days.where(F.col("temp_max").isNotNull()).withColumn("years", years)
+    return with_anomaly(observed, cutoff).where(F.col("date") >= cutoff)

@@ -17,6 +17,7 @@ PROFILE_MEASURES = {
     "vent": "wind_speed_10m",
 }
 
+_STATION_HOUR = ["station_id", "heure"]
 _MEDIAN = {"median": 0.5}
 _ALL_HOURS = -1
 
@@ -69,33 +70,35 @@ def every_nth_year(readings: DataFrame, step: int = 2) -> DataFrame:
     )
 
 
-def overall_mean_median(readings: DataFrame) -> DataFrame:
-    """Mean and exact median temperature of each station that has one, undated rows included."""
-    counts = count_values(readings, ["station_id"], TEMPERATURE)
-    return exact_quantiles(counts, ["station_id"], _MEDIAN).selectExpr(
+def hour_counts(readings: DataFrame) -> DataFrame:
+    """How often each temperature occurs per station and hour; undated rows have a null hour."""
+    return count_values(readings.withColumn("heure", F.hour("date")), _STATION_HOUR, TEMPERATURE)
+
+
+def overall_mean_median(by_hour: DataFrame) -> DataFrame:
+    """From `hour_counts`, the mean and exact median temperature of each station that has one."""
+    return exact_quantiles(by_hour, ["station_id"], _MEDIAN).selectExpr(
         "station_id", "mean AS moyenne_globale", "median AS mediane_globale"
     )
 
 
-def mean_median_by_hour(readings: DataFrame) -> DataFrame:
-    """Mean and exact median temperature per hour, beside those of the whole station.
+def mean_median_by_hour(by_hour: DataFrame) -> DataFrame:
+    """From `hour_counts`, the mean and exact median of each hour beside those of its station.
 
-    One count of values serves both: each count enters its own hour and an extra, all-hours group.
+    One pass gives both: each count enters its own hour and an extra group for all hours.
     """
-    keys = ["station_id", "heure"]
-    by_hour = count_values(readings.withColumn("heure", F.hour("date")), keys, TEMPERATURE)
     counts = by_hour.union(by_hour.withColumn("heure", F.lit(_ALL_HOURS)))
-    middles = exact_quantiles(counts, keys, _MEDIAN)
+    middles = exact_quantiles(counts, _STATION_HOUR, _MEDIAN)
 
     def overall(name: str) -> Column:
         return F.max(F.when(F.col("heure") == _ALL_HOURS, F.col(name))).over(whole_station())
 
     return (
-        counts.select(keys)
+        counts.select(_STATION_HOUR)
         .distinct()
-        .join(middles, keys, "left")
+        .join(middles, _STATION_HOUR, "left")
         .select(
-            *keys,
+            *_STATION_HOUR,
             F.col("mean").alias("temp_mean"),
             F.col("median").alias("temp_median"),
             (F.col("mean") - F.col("median")).alias("mean_minus_median"),

@@ -34,28 +34,29 @@ def seasonal_means(readings: DataFrame) -> DataFrame:
     )
 
 
-def with_seasonal_mean(readings: DataFrame, only: DataFrame | None = None) -> DataFrame:
-    """Put its season's mean on every reading, in place of any earlier value.
+def attach_seasonal_means(readings: DataFrame, means: DataFrame) -> DataFrame:
+    """Put each of `means` on the readings of its season. Others keep the value they may have."""
+    earlier = SEASONAL_MEAN if SEASONAL_MEAN in readings.columns else "NULL"
+    others = [f"`{name}`" for name in readings.columns if name != SEASONAL_MEAN]
+    fresh = means.selectExpr(*SEASON_KEY, f"{SEASONAL_MEAN} AS fresh_mean", "true AS is_fresh")
+    return (
+        with_season(readings)
+        .join(fresh, SEASON_KEY, "left")
+        .selectExpr(*others, f"if(is_fresh, fresh_mean, {earlier}) AS {SEASONAL_MEAN}")
+    )
+
 
-    With `only`, a frame of season keys, readings of other seasons keep the value they have.
+def with_seasonal_mean(readings: DataFrame, only: DataFrame | None = None) -> DataFrame:
+    """Compute the mean of every season, or of `only` some, and put it on their readings.
 
     The means are computed into shared storage first. Spark then knows their size and broadcasts
     them if it is small; otherwise it shuffles both sides and can split an oversized season. A
     window would hand each season to one task, however large.
     """
-    means = seasonal_means(readings).select(
-        *SEASON_KEY, F.col(SEASONAL_MEAN).alias("new_mean"), F.lit(True).alias("recomputed")
-    )
-    value = F.col("new_mean")
+    means = seasonal_means(readings)
     if only is not None:
         means = means.join(only, SEASON_KEY, "left_semi")
-        value = F.when(F.col("recomputed"), value).otherwise(F.col(SEASONAL_MEAN))
-    others = [name for name in readings.columns if name != SEASONAL_MEAN]
-    return (
-        with_season(readings)
-        .join(materialize(means, "seasonal-means"), SEASON_KEY, "left")
-        .select(*others, value.alias(SEASONAL_MEAN))
-    )
+    return attach_seasonal_means(readings, materialize(means, "seasonal-means"))
 
 
 def days_of_seasons(seasons: DataFrame) -> DataFrame:

@@ -10,35 +10,34 @@ from stationcast.operators.distribution import box_plots, count_values, kernel_d
 from stationcast.operators.selection import complete
 from stationcast.schema import TEMPERATURE
 
-_STATION_SEASON = ["station_id", "season"]
+_STATION_SEASON = ("station_id", "season")
 
 # Merging values this close, in bandwidths, moves a kernel by less than 0.02% of its peak.
 _MERGE_WITHIN = 1 / 32
 
 
-def _temperature_counts(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
+def season_counts(readings: DataFrame, keys: Sequence[str] = _STATION_SEASON) -> DataFrame:
+    """How often each temperature occurs among the complete readings of each season."""
     rows = complete(readings).withColumn("season", meteorological_season("date"))
     return count_values(rows, keys, TEMPERATURE)
 
 
-def season_boxes(readings: DataFrame) -> DataFrame:
-    """Exact quartiles and whiskers per station and season, over complete readings."""
-    boxes = box_plots(_temperature_counts(readings, _STATION_SEASON), _STATION_SEASON)
-    figures = boxes.columns[len(_STATION_SEASON) :]
+def boxes(counts: DataFrame) -> DataFrame:
+    """Exact quartiles and whiskers per station and season, from `season_counts`."""
+    plots = box_plots(counts, _STATION_SEASON)
     label = season_name(F.col("season")).alias("season_name")
-    return boxes.select(*_STATION_SEASON, label, *figures)
+    return plots.select(*_STATION_SEASON, label, *plots.drop(*_STATION_SEASON).columns)
 
 
-def season_outlines(readings: DataFrame) -> DataFrame:
-    """The exact kernel density per station and season, over complete readings."""
-    density = kernel_density(_temperature_counts(readings, _STATION_SEASON), _STATION_SEASON)
-    return density.selectExpr(
+def outlines(counts: DataFrame) -> DataFrame:
+    """The exact kernel density per station and season, from `season_counts`."""
+    return kernel_density(counts, _STATION_SEASON).selectExpr(
         *_STATION_SEASON, "grid_no", "bandwidth", "point AS temperature", "density"
     )
 
 
-def network_season_outlines(readings: DataFrame) -> DataFrame:
+def network_outlines(readings: DataFrame) -> DataFrame:
     """The kernel density per season over all stations, with near-equal values weighed as one."""
-    counts = _temperature_counts(readings, ["season"])
+    counts = season_counts(readings, ["season"])
     density = kernel_density(counts, ["season"], merge_within=_MERGE_WITHIN)
     return density.selectExpr("season", "grid_no", "readings", "point AS temperature", "density")

@@ -60,7 +60,7 @@ def hourly_profile_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_mean_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and exact median temperature by hour of day, beside the station's overall ones."""
-    return profiles.mean_median_by_hour(datasets.hourly(spark, data_dir))
+    return profiles.mean_median_by_hour(profiles.hour_counts(datasets.hourly(spark, data_dir)))
 
 
 def approx_hourly_medians(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,17 +80,17 @@ def alternate_year_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def season_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles and whiskers of each station's temperature in each meteorological season."""
-    return violins.season_boxes(datasets.hourly(spark, data_dir))
+    return violins.boxes(violins.season_counts(datasets.hourly(spark, data_dir)))
 
 
 def season_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smoothed distribution of each station's temperature in each meteorological season."""
-    return violins.season_outlines(datasets.hourly(spark, data_dir))
+    return violins.outlines(violins.season_counts(datasets.hourly(spark, data_dir)))
 
 
 def approx_season_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smoothed temperature distribution of each season over all stations, to within 1%."""
-    return violins.network_season_outlines(datasets.hourly(spark, data_dir))
+    return violins.network_outlines(datasets.hourly(spark, data_dir))
 
 
 def approx_network_season_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

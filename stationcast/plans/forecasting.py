@@ -59,9 +59,8 @@ def forest_top_features(
     spark: SparkSession, data_dir: str, count: int = exports.TOP_FEATURES
 ) -> DataFrame:
     """The features whose splits remove the most of the forest's squared error."""
-    top = fit_to_earlier_days(_prepared(spark, data_dir)).importances()[:count]
-    ranked = [(rank, name, share) for rank, (name, share) in enumerate(top, 1)]
-    return spark.createDataFrame(ranked, "importance_rank INT, Facteur STRING, Importance DOUBLE")
+    forest = fit_to_earlier_days(_prepared(spark, data_dir))
+    return evaluation.ranked_features(spark, forest).where(F.col("importance_rank") <= count)
 
 
 def station_forests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,7 +51,7 @@ def response_range_read(
 def response_revision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the insert-only loader ignores: stored values that responses would fill or revise."""
     valid = responses.loadable_responses(datasets.responses(spark, data_dir))
-    offered = responses.expand_responses(valid.dropDuplicates(["response_id"]))
+    offered = responses.expand_responses(responses.without_redeliveries(valid))
     return revision_audit(align_to_schema(offered, HOURLY_SCHEMA), datasets.hourly(spark, data_dir))
 
 

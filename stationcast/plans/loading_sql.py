@@ -137,7 +137,8 @@ ARCHIVE_INGEST = f"WITH {_ADDED} SELECT * FROM added"
 
 LANDED_JSON_FIRST_LOAD = f"""
 WITH {_LANDED}
-SELECT station_id, date, {ALL_MEASURES} FROM instants WHERE fault IS NULL
+SELECT station_id, date, {ALL_MEASURES} FROM instants
+WHERE coalesce(fault = 'service_error', true) AND station_id IS NOT NULL AND fetched_s IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY station_id, date ORDER BY fetched_s, {BY_MEASURES}) = 1
 """
 

@@ -10,13 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
-# Joins against hourly rows rely on adaptive execution to split the partitions of busy stations.
 SESSION_SETTINGS = {
+    # Joins against hourly rows rely on these to split the partitions of busy stations.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # One response can hold ten years of values, too much to read thousands of them at a time.
+    "spark.sql.parquet.enableNestedColumnVectorizedReader": "false",
+    # Jobs run many plans, and streams run them again for every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

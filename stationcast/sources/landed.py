@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, VariantType
 
 from stationcast.schema import LANDED_RESPONSE_SCHEMA
-from stationcast.sources.responses import check_responses
+from stationcast.sources.responses import OK, check_responses
 
 _ENVELOPE = (
     StructType()
@@ -38,11 +38,11 @@ def _parse_sealed(body: Column) -> Column:
     return F.from_json(sealed, _ENVELOPE, _STRICT_JSON)
 
 
-def check_lines(lines: DataFrame) -> DataFrame:
+def check_lines(lines: DataFrame, accept_flagged: bool = False) -> DataFrame:
     """Add the response fields of each `body`, with the columns of `check_responses`.
 
     Four verdicts precede those of a decoded response: blank, malformed, service_error and
-    unidentified.
+    unidentified. With `accept_flagged`, a sound response is ok even if its `error` field is true.
     """
     body = F.col("body")
     # As a generator's output, the parsed line is not parsed again by each filter that uses it.
@@ -52,11 +52,13 @@ def check_lines(lines: DataFrame) -> DataFrame:
         & F.col("line").isNotNull()
         & F.col("seal").eqNullSafe(F.xxhash64(body))
     )
+    identified = F.col("station_id").isNotNull() & F.col("fetched_s").isNotNull()
+    excused = identified & (F.col("verdict") == OK) & accept_flagged
     verdict = (
         F.when(~body.rlike(r"(?U)\S"), "blank")
         .when(~well_formed, "malformed")
-        .when(F.to_json("error") == "true", "service_error")
-        .when(F.col("station_id").isNull() | F.col("fetched_s").isNull(), "unidentified")
+        .when((F.to_json("error") == "true") & ~excused, "service_error")
+        .when(~identified, "unidentified")
         .otherwise(F.col("verdict"))
     )
     return check_responses(parsed).withColumn("verdict", verdict).drop(*_ENVELOPE.names, "error")

@@ -4,6 +4,7 @@ import dataclasses
 from collections import Counter
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass, field
+from datetime import date
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +14,9 @@ from pyspark.sql.types import StructField, StructType
 from stationcast.sources import files
 from stationcast.sources.versions import Versions
 
+# A first and a last day, both included.
+DayRange = tuple[date, date]
+
 _PARTITION = "part"
 
 
@@ -219,8 +223,17 @@ def write_table(rows: DataFrame, location: str, layout: Layout = UNPARTITIONED)
     return dataclasses.replace(table, layout=layout).replace(rows)
 
 
-def read_table(spark: SparkSession, location: str) -> DataFrame:
-    """The rows of a stored table, or of a plain Parquet file or folder."""
-    if version := Versions(spark, location).latest():
-        return Table.open(spark, location, version).read()
-    return spark.read.parquet(location)
+def read_table(spark: SparkSession, location: str, days: DayRange | None = None) -> DataFrame:
+    """The rows of a stored table, or of a plain Parquet file or folder.
+
+    `days` lets a table partitioned by time skip the partitions outside that range, which Spark
+    cannot do from a filter on times without a zone. The rows themselves are not filtered.
+    """
+    version = Versions(spark, location).latest()
+    if not version:
+        return spark.read.parquet(location)
+    table = Table.open(spark, location, version)
+    if not days:
+        return table.read()
+    calendar = spark.range(1).select(F.explode(F.sequence(*map(F.lit, days))).alias("date"))
+    return table.read(table.partitions_of(calendar))

@@ -156,6 +156,7 @@ def landed_rows() -> list[dict]:
         landed_line(rain=["0.1", 0]),
         landed_line(rain=0.1),
         '{"error": true, "reason": "quota"}',
+        landed_line(station_id=11, error=True),
         landed_line(station_id=None, Station_id=9),
         "{}",
         landed_line(step_s=0),

@@ -1,7 +1,12 @@
-"""Daily operators against answers worked out by hand."""
+"""Daily operators against answers worked out by hand and with pandas."""
 
+import random
 from datetime import date
 
+import numpy as np
+import pandas as pd
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from stationcast.operators import daily, features, quality
@@ -83,3 +88,33 @@ def test_requests_find_the_first_missing_hour(spark):
     assert values(plan, "missing_hours", "station_id") == [0, 1, 1, 1, 72]
     firsts = [hole and at(hole) for hole in (*holes.values(), "2024-01-01")]
     assert values(plan, "first_missing", "station_id") == firsts
+
+
+def test_a_cutoff_keeps_later_days_out_of_normals_and_medians(spark):
+    earlier = as_days(spark, "2023-01-01", temp_max=[4], temp_min=[0], pressure_mean=[990])
+    later = as_days(spark, temp_max=[10, 20], temp_min=[0, 0], pressure_mean=[None, 1020])
+    days = features.feature_days(earlier.union(later), cutoff=date(2024, 1, 1))
+    row = days.where("date = '2024-01-01'").first()
+    assert (row.normale_climatologique, row.ecart_normale, row.pressure_mean) == (4, 6, 990)
+
+
+@settings(max_examples=3, deadline=None, database=None, derandomize=True)
+@given(st.integers(0, 2**16), st.floats(0.05, 0.6))
+def test_daily_history_agrees_with_pandas_on_a_series_with_holes(spark, seed, loss):
+    dice = random.Random(seed)
+    rows = [
+        row | {"temperature_2m": None} if dice.random() < loss / 2 else row
+        for row in series(1, "2024-02-01", 70)
+        if dice.random() > loss
+    ]
+    days = features.with_history(daily.summarize_days(as_frame(spark, rows))).orderBy("date")
+    by_day = pd.DataFrame(rows).resample("D", on="date")
+    high = by_day.temperature_2m.max()
+    expected = {
+        "target": high.shift(-1),
+        "temp_max_lag5": high.shift(5),
+        "temp_max_rolling7": high.rolling(7).mean(),
+        "amplitude_lag1": (high - by_day.temperature_2m.min()).shift(),
+        "rain_sum": by_day.rain.sum(),
+    }
+    np.testing.assert_allclose(days.select(*expected).toPandas(), pd.DataFrame(expected), atol=1e-9)

@@ -1,6 +1,7 @@
 """Stored tables, exports and scratch space."""
 
 import json
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -11,7 +12,7 @@ from stationcast.jobs.migration import import_table
 from stationcast.schema import HOURLY_SCHEMA
 from stationcast.sources.exports import FOREST_FORECAST, HOURLY_PROFILE
 from stationcast.sources.scratch import scratch_folder, scratch_root
-from stationcast.sources.table import Table
+from stationcast.sources.table import Table, read_table
 from stationcast.sources.versions import StaleVersionError
 from tests.compare import values
 from tests.weather import as_file, as_frame, reading
@@ -39,6 +40,11 @@ def test_replacing_a_partition_leaves_the_others_and_the_old_version(spark, tabl
     assert temperatures(table.read()) == [0, 1, 2]
 
 
+def test_a_range_of_days_reads_only_its_partitions(spark, table):
+    days = date(2022, 1, 1), date(2023, 1, 1)
+    assert temperatures(read_table(spark, table.location, days)) == [1]
+
+
 def test_a_write_that_stops_midway_changes_nothing(table, trial, crash):
     with crash(trial.table):
         table.replace(table.read().drop("rain").limit(1))
