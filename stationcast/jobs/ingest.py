@@ -119,9 +119,10 @@ def load_batch(
 
 def load_responses(responses: DataFrame, table: str, quarantine: str) -> LoadReport:
     """Load a batch of decoded responses. Where they overlap, the first to arrive wins."""
-    valid, rejected = split_loadable(check_responses(responses))
-    readings = expand_responses(without_redeliveries(valid))
-    return load_batch(readings, ARRIVAL, table, rejected, ["response_id"], quarantine)
+    with cached(check_responses(without_redeliveries(responses))) as checked:
+        valid, rejected = split_loadable(checked)
+        readings = expand_responses(valid)
+        return load_batch(readings, ARRIVAL, table, rejected, ["response_id"], quarantine)
 
 
 def ingest_responses(spark: SparkSession, source: str, table: str, quarantine: str) -> LoadReport:
