@@ -1,6 +1,7 @@
 """Transformations from DataFrame to DataFrame.
 
 They expect missing values to be null, not NaN; the readers in `stationcast.sources` see to that.
+Column names passed to them must be plain SQL identifiers.
 
 One station may hold a large share of all readings, so no operator gathers a station's readings in
 one task. Windows over a whole station are used only on daily or coarser rows, whose number the

@@ -135,7 +135,8 @@ class Table:
         wanted = ~partition.isin(*self.rewritten)
         if partitions is not None:
             wanted &= partition.isin(*partitions)
-        return self.spark.read.schema(self.schema).parquet(self.base).where(wanted).union(rows)
+        inherited = self.spark.read.schema(self.schema).parquet(self.base)
+        return rows.unionByName(inherited.where(wanted))
 
     def written_since(self, earlier: Self) -> DataFrame:
         """The rows written after version `earlier`, read without touching any others."""
