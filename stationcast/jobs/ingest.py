@@ -95,7 +95,7 @@ def load_batch(
     """Append the instants of `readings` that `table` lacks, and set the `rejected` input aside.
 
     Stored rows always win, so loading a batch twice is harmless. Within the batch, the first row
-    by `priority` wins. Only the partitions that the batch falls in are read.
+    by `priority` wins. Only the stored keys of the days that the batch falls on are compared.
     """
     spark = readings.sparkSession
     before = Table.open_or_new(spark, table, HOURLY_SCHEMA, by_time())
@@ -105,8 +105,7 @@ def load_batch(
 
     def append() -> DataFrame:
         batch = align_to_schema(readings, before.schema, keep=priority)
-        stored = before.read(before.partitions_of(batch) if before.version else ())
-        fresh = unseen(first_per_instant(batch, priority), stored)
+        fresh = unseen(first_per_instant(batch, priority), before.read_days_of(batch))
         return before.append(fresh).written_since(before)
 
     added, quarantined = run_together(
@@ -156,7 +155,7 @@ def backfill(spark: SparkSession, source: str, table: str, quarantine: str) -> B
             lambda: set_aside(rejected, quarantine, ["response_id"]),
         ],
     )
-    candidates = fill_from(before.read(before.partitions_of(offers)), offers)
+    candidates = fill_from(before.read_days_of(offers), offers)
     matched = materialize(candidates.where("values_taken IS NOT NULL"), "matched")
     changes = materialize(upsert_changes(matched, offers), "changes")
     if changed := before.partitions_of(changes):

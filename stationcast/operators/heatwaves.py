@@ -55,6 +55,7 @@ def network_extent(days: DataFrame) -> DataFrame:
 
 def yearly_summary(days: DataFrame) -> DataFrame:
     """One row per station and year with a temperature. Needs `temp_mean` and `rain_sum` too."""
+    # One partitioning by station serves both the normals and the years.
     return (
         with_anomaly(days.repartition("station_id"))
         .groupBy("station_id", F.year("date").alias("annee"))

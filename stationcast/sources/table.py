@@ -18,6 +18,7 @@ from stationcast.sources.versions import Versions
 DayRange = tuple[date, date]
 
 _PARTITION = "part"
+_DAY = "try_cast(date AS DATE)"
 
 
 def _partition_of(folder: str) -> str:
@@ -56,7 +57,7 @@ DEFAULT_PERIOD = "year"
 
 def by_time(period: str = DEFAULT_PERIOD) -> Layout:
     """A layout with one partition per `period` of the `date` column, typed or text."""
-    return Layout(PERIODS[period].format("try_cast(date AS DATE)"), ("station_id", "date"))
+    return Layout(PERIODS[period].format(_DAY), ("station_id", "date"))
 
 
 @dataclass(frozen=True)
@@ -138,6 +139,15 @@ class Table:
         inherited = self.spark.read.schema(self.schema).parquet(self.base)
         return rows.unionByName(inherited.where(wanted))
 
+    def read_days_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the days that `rows` fall on. The calendar bounds their number."""
+        if not self.version:
+            return self.read()
+        day = F.expr(_DAY)
+        found = rows.select(self.layout.partition(), day.alias("wanted_day")).distinct().toArrow()
+        days = self.spark.createDataFrame(found.select(["wanted_day"]))
+        return self.read(set(found[0].to_pylist())).join(days, day == days.wanted_day, "left_semi")
+
     def written_since(self, earlier: Self) -> DataFrame:
         """The rows written after version `earlier`, read without touching any others."""
         return self._scan(sorted(set(self.folders) - set(earlier.folders)))

@@ -45,6 +45,12 @@ def test_a_range_of_days_reads_only_its_partitions(spark, table):
     assert temperatures(read_table(spark, table.location, days)) == [1]
 
 
+def test_a_batch_meets_only_the_stored_rows_of_its_days(spark, table):
+    batch = as_frame(spark, [reading(2, "2023-05-02"), reading(2, "2024-05-01 23:00")])
+    assert temperatures(table.read_days_of(batch)) == [2]
+    assert temperatures(table.read_days_of(batch.limit(0))) == []
+
+
 def test_a_write_that_stops_midway_changes_nothing(table, trial, crash):
     with crash(trial.table):
         table.replace(table.read().drop("rain").limit(1))
