@@ -1,5 +1,7 @@
 """Locations for trying out a job without touching its real inputs."""
 
+from typing import Self
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stationcast.jobs.migration import import_table
@@ -22,7 +24,7 @@ class Trial:
         self.model = f"{root}/model"
 
     @classmethod
-    def on_copy(cls, spark: SparkSession, data_dir: str, name: str) -> "Trial":
+    def on_copy(cls, spark: SparkSession, data_dir: str, name: str) -> Self:
         """A trial whose table starts as a copy-on-write clone of `name` in the data folder."""
         trial = cls(spark)
         import_table(spark, datasets.location(data_dir, name), trial.table, in_place=True)

@@ -75,6 +75,14 @@ def test_copies_of_one_reading_are_spread_when_rows_are_put_in_order(crowded):
     assert sizes.agg(F.max("count")).first()[0] < 60_000 / 5
 
 
+def test_lagged_results_are_rebuilt_after_all_shuffle_output_is_lost(spark, crowded):
+    result = lagged.correlate_ahead(with_seasonal_mean(crowded))
+    before = result.collect()
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert sorted(result.collect()) == sorted(before)
+
+
 def test_the_audit_counts_pairs_without_forming_them(spark):
     versions = spark.range(200_000).selectExpr(
         "1L AS station_id", "TIMESTAMP_NTZ '2024-01-01' AS date", "double(id) AS temperature_2m"
