@@ -117,6 +117,27 @@ def box_plots(counts: DataFrame, keys: Sequence[str], reach: float = 1.5) -> Dat
     )
 
 
+def _kernels(counts: DataFrame, keys: Sequence[str], merge_within: float) -> DataFrame:
+    """The `value` and weight `n` of each kernel, with its group's size, bandwidth and extremes."""
+    group = Window.partitionBy(*keys)
+    scatter = F.col("scatter") + F.col("size") * (F.col("centre") - F.col("mean")) ** 2
+    variance = F.try_divide(F.sum(scatter).over(group), F.col("readings") - 1)
+    shape = {
+        "readings": F.col("readings"),
+        "bandwidth": F.sqrt(variance) * F.col("readings") ** -0.2,
+        "lowest": F.min("low").over(group),
+        "highest": F.max("high").over(group),
+    }
+    varied = _buckets(counts, keys).withColumns(shape).where("highest > lowest")
+    buckets = materialize(varied, "buckets")
+    narrow = F.col("high") - F.col("low") <= F.col("bandwidth") * merge_within
+    merged = buckets.where(narrow).selectExpr(*keys, *shape, "centre AS value", "size AS n")
+    wide = buckets.where(~narrow)
+    if wide.isEmpty():
+        return merged
+    return merged.union(_values_in(wide, counts, keys).select(merged.columns))
+
+
 def kernel_density(
     counts: DataFrame,
     keys: Sequence[str],
@@ -128,33 +149,15 @@ def kernel_density(
 
     The `bandwidth` follows Scott's rule, and the grid (`grid_no`, `point`) reaches `cut`
     bandwidths past the extremes. A bucket whose values lie within `merge_within` bandwidths of
-    each other is weighed as one value at their mean; with 0 the density is exact.
+    each other is weighed as one value at their mean; with 0 the density is exact. The counts are
+    read a second time only if some bucket is wider.
     """
-    group = Window.partitionBy(*keys)
     readings, bandwidth = F.col("readings"), F.col("bandwidth")
-    scatter = F.col("scatter") + F.col("size") * (F.col("centre") - F.col("mean")) ** 2
-    shape = ["readings", "bandwidth", "lowest", "highest"]
-    buckets = (
-        _buckets(counts, keys)
-        .withColumns(
-            {
-                "lowest": F.min("low").over(group),
-                "highest": F.max("high").over(group),
-                "variance": F.try_divide(F.sum(scatter).over(group), readings - 1),
-            }
-        )
-        .where("highest > lowest")
-        .withColumn("bandwidth", F.sqrt("variance") * readings**-0.2)
-    )
-    narrow = F.col("high") - F.col("low") <= bandwidth * merge_within
-    merged = buckets.where(narrow).selectExpr(*keys, *shape, "centre AS value", "size AS n")
-    single = _values_in(buckets.where(~narrow), counts, keys)
-
     span = F.col("highest") - F.col("lowest") + bandwidth * (2 * cut)
     point = F.col("lowest") - bandwidth * cut + span * F.col("grid_no") / (grid_size - 1)
     distance = (point - F.col("value")) / bandwidth
     return (
-        merged.unionByName(single.select(merged.columns))
+        _kernels(counts, keys, merge_within)
         .withColumn("grid_no", F.explode(F.sequence(F.lit(0), F.lit(grid_size - 1))))
         .groupBy(*keys, "grid_no")
         .agg(

@@ -1,7 +1,5 @@
 """The distribution of temperature in each meteorological season, as a violin chart shows it."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,10 +14,13 @@ _STATION_SEASON = ("station_id", "season")
 _MERGE_WITHIN = 1 / 32
 
 
-def season_counts(readings: DataFrame, keys: Sequence[str] = _STATION_SEASON) -> DataFrame:
-    """How often each temperature occurs among the complete readings of each season."""
-    rows = complete(readings).withColumn("season", meteorological_season("date"))
-    return count_values(rows, keys, TEMPERATURE)
+def _by_season(readings: DataFrame) -> DataFrame:
+    return complete(readings).withColumn("season", meteorological_season("date"))
+
+
+def season_counts(readings: DataFrame) -> DataFrame:
+    """How often each temperature occurs among the complete readings of each station and season."""
+    return count_values(_by_season(readings), _STATION_SEASON, TEMPERATURE)
 
 
 def boxes(counts: DataFrame) -> DataFrame:
@@ -37,7 +38,10 @@ def outlines(counts: DataFrame) -> DataFrame:
 
 
 def network_outlines(readings: DataFrame) -> DataFrame:
-    """The kernel density per season over all stations, with near-equal values weighed as one."""
-    counts = season_counts(readings, ["season"])
-    density = kernel_density(counts, ["season"], merge_within=_MERGE_WITHIN)
+    """The kernel density per season over all stations, with near-equal values weighed as one.
+
+    Readings go straight into buckets, so the shuffle is small however many values are distinct.
+    """
+    values = _by_season(readings).selectExpr("season", f"{TEMPERATURE} AS value", "1L AS n")
+    density = kernel_density(values, ["season"], merge_within=_MERGE_WITHIN)
     return density.selectExpr("season", "grid_no", "readings", "point AS temperature", "density")
