@@ -25,6 +25,7 @@ from stationcast.sources.landed import check_lines, read_lines
 from stationcast.sources.responses import (
     ARRIVAL,
     check_responses,
+    days_covered,
     expand_responses,
     read_responses,
     split_loadable,
@@ -35,6 +36,9 @@ from stationcast.sources.table import Table, by_time, read_table, write_table
 
 log = logging.getLogger(__name__)
 
+# Names a quarantined response, or a stretch of one.
+_RESPONSE_PART = ("response_id", "start_s")
+
 
 @dataclass(frozen=True)
 class RequestPlan:
@@ -86,6 +90,7 @@ def write_request_plan(
 
 def load_batch(
     readings: DataFrame,
+    days: DataFrame,
     priority: Sequence[str],
     table: str,
     rejected: DataFrame,
@@ -95,7 +100,8 @@ def load_batch(
     """Append the instants of `readings` that `table` lacks, and set the `rejected` input aside.
 
     Stored rows always win, so loading a batch twice is harmless. Within the batch, the first row
-    by `priority` wins. Only the stored keys of the days that the batch falls on are compared.
+    by `priority` wins. `days` has a row on each station and day of the batch, and only the stored
+    keys of those are compared, so a load costs what its batch costs.
     """
     spark = readings.sparkSession
     before = Table.open_or_new(spark, table, HOURLY_SCHEMA, by_time())
@@ -105,7 +111,7 @@ def load_batch(
 
     def append() -> DataFrame:
         batch = align_to_schema(readings, before.schema, keep=priority)
-        fresh = unseen(first_per_instant(batch, priority), before.read_days_of(batch))
+        fresh = unseen(first_per_instant(batch, priority), before.read_days_of(days))
         return before.append(fresh).written_since(before)
 
     added, quarantined = run_together(
@@ -118,10 +124,10 @@ def load_batch(
 
 def load_responses(responses: DataFrame, table: str, quarantine: str) -> LoadReport:
     """Load a batch of decoded responses. Where they overlap, the first to arrive wins."""
-    with cached(check_responses(without_redeliveries(responses))) as checked:
+    with cached(check_responses(responses)) as checked:
         valid, rejected = split_loadable(checked)
-        readings = expand_responses(valid)
-        return load_batch(readings, ARRIVAL, table, rejected, ["response_id"], quarantine)
+        readings, days = expand_responses(without_redeliveries(valid)), days_covered(valid)
+        return load_batch(readings, days, ARRIVAL, table, rejected, _RESPONSE_PART, quarantine)
 
 
 def ingest_responses(spark: SparkSession, source: str, table: str, quarantine: str) -> LoadReport:
@@ -133,10 +139,10 @@ def ingest_landed(spark: SparkSession, source: str, table: str, quarantine: str)
     """Add the unseen instants of a folder of JSON Lines responses, creating the table if absent."""
     with cached(check_lines(read_lines(spark, source), accept_flagged=True)) as lines:
         valid, rejected = split_loadable(lines)
-        readings = expand_responses(valid, keep=["fetched_s"])
-        identity = ["file_name", "body"]
+        readings, days = expand_responses(valid, keep=["fetched_s"]), days_covered(valid)
+        identity = ["file_name", "body", "start_s", "end_s"]
         unusable = rejected.select(*identity, "reason")
-        return load_batch(readings, ["fetched_s"], table, unusable, identity, quarantine)
+        return load_batch(readings, days, ["fetched_s"], table, unusable, identity, quarantine)
 
 
 def backfill(spark: SparkSession, source: str, table: str, quarantine: str) -> BackfillReport:
@@ -152,7 +158,7 @@ def backfill(spark: SparkSession, source: str, table: str, quarantine: str) -> B
         spark,
         [
             lambda: materialize(newest_values(batch, ARRIVAL), "offers"),
-            lambda: set_aside(rejected, quarantine, ["response_id"]),
+            lambda: set_aside(rejected, quarantine, _RESPONSE_PART),
         ],
     )
     candidates = fill_from(before.read_days_of(offers), offers)

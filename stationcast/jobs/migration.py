@@ -9,11 +9,23 @@ from pyspark.sql.types import StructType
 from stationcast.jobs.ingest import LoadReport, load_batch
 from stationcast.schema import HOURLY_SCHEMA, OPTIONAL_MEASURES
 from stationcast.session import run_together
+from stationcast.sources.files import total_bytes
 from stationcast.sources.legacy import convert_types, read_dump
-from stationcast.sources.table import DEFAULT_PERIOD, Table, by_time, read_table, write_table
+from stationcast.sources.table import (
+    DEFAULT_BUCKETS,
+    DEFAULT_PERIOD,
+    Layout,
+    Table,
+    by_time,
+    read_table,
+    write_table,
+)
 
 log = logging.getLogger(__name__)
 
+# Unless told otherwise, a table made from a large source gets a bucket for every so many bytes.
+BUCKET_BYTES = 8 << 30
+
 
 @dataclass(frozen=True)
 class MigrationReport:
@@ -32,16 +44,23 @@ class ConversionReport:
     quarantined: int
 
 
-def _new_table(spark: SparkSession, table: str, schema: StructType, period: str) -> Table:
-    target = Table.open_or_new(spark, table, schema, by_time(period))
+def _layout_for(spark: SparkSession, source: str, period: str, buckets: int | None) -> Layout:
+    buckets = buckets or max(DEFAULT_BUCKETS, total_bytes(spark, source) // BUCKET_BYTES)
+    return by_time(period, buckets)
+
+
+def _new_table(spark: SparkSession, table: str, schema: StructType, layout: Layout) -> Table:
+    target = Table.open_or_new(spark, table, schema, layout)
     if target.version:
         raise FileExistsError(f"There is a table at {table} already")
     return target
 
 
-def create_table(spark: SparkSession, table: str, period: str = DEFAULT_PERIOD) -> None:
+def create_table(
+    spark: SparkSession, table: str, period: str = DEFAULT_PERIOD, buckets: int = DEFAULT_BUCKETS
+) -> None:
     """Create an empty hourly table, to choose its partitions before the first load."""
-    Table.create_if_absent(spark, table, HOURLY_SCHEMA, by_time(period))
+    Table.create_if_absent(spark, table, HOURLY_SCHEMA, by_time(period, buckets))
 
 
 def import_table(
@@ -49,6 +68,7 @@ def import_table(
     source: str,
     table: str,
     period: str = DEFAULT_PERIOD,
+    buckets: int | None = None,
     in_place: bool = False,
 ) -> None:
     """Make Parquet readings, unchanged, a new stored table.
@@ -57,7 +77,7 @@ def import_table(
     are, and keeps only its own changes. A copy costs one pass, but lets later loads skip files.
     """
     rows = spark.read.parquet(source)
-    target = _new_table(spark, table, rows.schema, period)
+    target = _new_table(spark, table, rows.schema, _layout_for(spark, source, period, buckets))
     if in_place:
         target.adopt(source)
     else:
@@ -70,10 +90,11 @@ def import_dump(
     table: str,
     station: int | None = None,
     period: str = DEFAULT_PERIOD,
+    buckets: int | None = None,
 ) -> None:
     """Make the CSV dump of an old database a new stored table, with its dates still as text."""
     rows = read_dump(spark, source, station)
-    _new_table(spark, table, rows.schema, period).append(rows)
+    _new_table(spark, table, rows.schema, _layout_for(spark, source, period, buckets)).append(rows)
 
 
 def migrate(spark: SparkSession, table: str) -> MigrationReport:
@@ -86,7 +107,12 @@ def migrate(spark: SparkSession, table: str) -> MigrationReport:
 
 
 def convert_legacy(
-    spark: SparkSession, source: str, table: str, quarantine: str, period: str = DEFAULT_PERIOD
+    spark: SparkSession,
+    source: str,
+    table: str,
+    quarantine: str,
+    period: str = DEFAULT_PERIOD,
+    buckets: int | None = None,
 ) -> ConversionReport:
     """Write an old store as a typed table, and its rows with unreadable dates to the quarantine.
 
@@ -95,8 +121,9 @@ def convert_legacy(
     rows = convert_types(read_table(spark, source))
     typed = rows.where("status != 'bad'").drop("date_text", "status")
     bad = rows.where("status = 'bad'").withColumnRenamed("status", "reason").drop("date")
+    layout = _layout_for(spark, source, period, buckets)
     writes = [
-        lambda: write_table(typed, table, by_time(period)).read().count(),
+        lambda: write_table(typed, table, layout).read().count(),
         lambda: write_table(bad, quarantine).read().count(),
     ]
     report = ConversionReport(*run_together(spark, writes))
@@ -109,4 +136,4 @@ def consolidate(spark: SparkSession, source: str, table: str, quarantine: str) -
     rows = convert_types(read_table(spark, source))
     rejected = rows.where("status != 'ok'").withColumnRenamed("status", "reason").drop("date")
     dated = rows.where("status = 'ok'")
-    return load_batch(dated, (), table, rejected, rejected.columns, quarantine)
+    return load_batch(dated, dated, (), table, rejected, rejected.columns, quarantine)

@@ -4,6 +4,7 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stationcast.sources.table import Table
 
@@ -13,10 +14,15 @@ log = logging.getLogger(__name__)
 def set_aside(rejected: DataFrame, location: str, identity: Sequence[str]) -> int:
     """Add those `rejected` rows that the quarantine table lacks, and return how many.
 
-    Rows are the same if their `identity` columns are, so a rerun sets nothing aside twice.
+    Rows are the same if their `identity` columns are, so a rerun sets nothing aside twice. Each is
+    kept once, with the number of its `copies` in the load that first brought it.
     """
-    table = Table.open_or_new(rejected.sparkSession, location, rejected.schema)
-    rows, known = rejected.dropDuplicates(list(identity)), table.read().select(*identity)
+    others = [F.any_value(name).alias(name) for name in rejected.columns if name not in identity]
+    rows = rejected.groupBy(*identity).agg(F.count("*").alias("copies"), *others)
+    rows = rows.select(*rejected.columns, "copies")
+    schema = rows.schema.toNullable()
+    table = Table.open_or_new(rejected.sparkSession, location, schema).add_columns(schema)
+    known = table.read().select(*identity)
     same = [rows[name].eqNullSafe(known[name]) for name in identity]
     added = table.append(rows.join(known, same, "left_anti")).written_since(table).count()
     if added:

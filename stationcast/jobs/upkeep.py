@@ -16,7 +16,7 @@ def compact(spark: SparkSession, table: str, max_folders: int = 8) -> list[str]:
 
 
 def superseded_folders(spark: SparkSession, table: str) -> list[str]:
-    """List the folders of a table or export that only its earlier versions use.
+    """List the folders of a table that only its earlier versions use.
 
     No job deletes them. They can go once no running job still reads an earlier version.
     """

@@ -1,7 +1,9 @@
 """Small file operations through Hadoop, so that any location Spark can write to will do."""
 
+from urllib.parse import quote
 from uuid import uuid4
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -25,11 +27,29 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(path))
 
 
-def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The name of the last file, in sorted order, that matches a glob `pattern`."""
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at `location`."""
+    filesystem, path = _resolve(spark, location)
+    return filesystem.exists(path)
+
+
+def make_folder(spark: SparkSession, folder: str) -> str:
+    """Create `folder` if it is absent, and return it as an `absolute` location."""
+    filesystem, path = _resolve(spark, folder)
+    filesystem.mkdirs(path)
+    return absolute(spark, folder)
+
+
+def total_bytes(spark: SparkSession, pattern: str) -> int:
+    """The size of all files at or under the locations that match a glob `pattern`."""
     filesystem, path = _resolve(spark, pattern)
-    matches = filesystem.globStatus(path)
-    return matches[-1].getPath().getName() if matches else None
+    matches = filesystem.globStatus(path) or []
+    return sum(filesystem.getContentSummary(match.getPath()).getLength() for match in matches)
+
+
+def open_store(location: str) -> tuple[FileSystem, str]:
+    """The Arrow file system and path of an `absolute` location, for Python tasks."""
+    return FileSystem.from_uri(location if location.startswith("/") else quote(location, "/:@"))
 
 
 def read_text(spark: SparkSession, location: str) -> str:
@@ -43,7 +63,11 @@ def read_text(spark: SparkSession, location: str) -> str:
 
 
 def create_text(spark: SparkSession, location: str, text: str) -> None:
-    """Create a small file that appears whole or not at all. An existing file is an error."""
+    """Create a small file that appears whole or not at all. An existing file is an error.
+
+    Two writers in the very same moment are only told apart where renaming refuses to overwrite,
+    as it does on HDFS.
+    """
     filesystem, path = _resolve(spark, location)
     draft = path.suffix(f".{uuid4().hex}.draft")
     stream = filesystem.create(draft, False)

@@ -22,9 +22,24 @@ _STRICT_JSON = {
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line under `folder` as `file_name` and `body`, blank ones included."""
+    """Every line under `folder` as `file_name` and `body`, blank ones included.
+
+    `file_name` is the file's path, or the name under which `land_lines` put the line there.
+    """
     lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
-    return lines.selectExpr("_metadata.file_path AS file_name", "value AS body")
+    path = _unescaped(F.col("_metadata.file_path"))
+    given = _unescaped(F.regexp_extract(path, "/file_name=([^/]*)/[^/]*$", 1))
+    name = F.when(given != "", given).otherwise(path)
+    return lines.select(name.alias("file_name"), F.col("value").alias("body"))
+
+
+def land_lines(lines: DataFrame, folder: str) -> None:
+    """Write each `body` under its `file_name`, as a folder of parts that many tasks can share."""
+    lines.select("file_name", "body").write.partitionBy("file_name").text(folder)
+
+
+def _unescaped(text: Column) -> Column:
+    return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
 def _parse_sealed(body: Column) -> Column:

@@ -1,23 +1,32 @@
 """Working space that all executors share and that outlives any one of them."""
 
 import re
-import tempfile
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stationcast.sources import files
 
+_local_default: str | None = None
+
+
+def set_local_default(folder: str | None) -> None:
+    """Name the scratch space of one-machine sessions that were started without any."""
+    global _local_default
+    _local_default = folder
+
 
 def scratch_root(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a one-machine session may do without."""
+    """The folder named by `spark.checkpoint.dir`.
+
+    Only a one-machine session may do without. It uses the local default, or else its warehouse.
+    """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-    return Path(tempfile.gettempdir()).as_uri()
+    return _local_default or spark.conf.get("spark.sql.warehouse.dir")
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

@@ -12,52 +12,65 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from stationcast.sources import files
+from stationcast.sources.station_days import DAY, StationDays
 from stationcast.sources.versions import Versions
 
 # A first and a last day, both included.
 DayRange = tuple[date, date]
 
 _PARTITION = "part"
-_DAY = "try_cast(date AS DATE)"
 
 
 def _partition_of(folder: str) -> str:
     return folder.rpartition("=")[2]
 
 
+def _bucket_of(partition: str) -> str:
+    return partition.partition("_")[2]
+
+
 @dataclass(frozen=True)
 class Layout:
     """How rows are arranged in files.
 
-    `partition_by` is a SQL expression with few integer values, such as a year or a month. A
-    partition is the unit that loads skip and updates rewrite.
+    `partition_by` is a SQL expression with few integer values, such as a year or a month. Each of
+    them is divided further by hashing the stations into `buckets`, which gives partitions such as
+    `2024_5`. A partition is the unit that loads skip and updates rewrite.
     """
 
     partition_by: str = "0"
     sort_by: tuple[str, ...] = ()
+    buckets: int = 1
 
     def partition(self) -> Column:
         """The name of each row's partition."""
-        return F.expr(f"coalesce(string(bigint({self.partition_by})), 'none')")
+        name = f"coalesce(string(bigint({self.partition_by})), 'none')"
+        if self.buckets > 1:
+            name = f"concat({name}, '_', pmod(xxhash64(bigint(station_id)), {self.buckets}))"
+        return F.expr(name)
 
 
 UNPARTITIONED = Layout()
 
-# For tables with few rows per station. Neighbouring ids share a partition.
-BY_STATION = Layout("pmod(station_id div 100000, 256)", ("station_id",))
-
 # The partition of a day, for each length of period.
 PERIODS = {
+    "decade": "year({0}) div 10 * 10",
     "year": "year({0})",
     "month": "year({0}) * 100 + month({0})",
     "day": "year({0}) * 10000 + month({0}) * 100 + day({0})",
 }
 DEFAULT_PERIOD = "year"
+DEFAULT_BUCKETS = 8
+
+
+def by_time(period: str = DEFAULT_PERIOD, buckets: int = DEFAULT_BUCKETS) -> Layout:
+    """A layout by `period` of the `date` column, typed or text, and by station."""
+    return Layout(PERIODS[period].format(DAY), ("station_id", "date"), buckets)
 
 
-def by_time(period: str = DEFAULT_PERIOD) -> Layout:
-    """A layout with one partition per `period` of the `date` column, typed or text."""
-    return Layout(PERIODS[period].format(_DAY), ("station_id", "date"))
+def by_station(buckets: int = DEFAULT_BUCKETS) -> Layout:
+    """A layout for tables with few rows per station."""
+    return Layout(sort_by=("station_id",), buckets=buckets)
 
 
 @dataclass(frozen=True)
@@ -87,7 +100,7 @@ class Table:
         return cls(
             versions,
             StructType.fromJson(stored["schema"]),
-            Layout(stored["partition_by"], tuple(stored["sort_by"])),
+            Layout(stored["partition_by"], tuple(stored["sort_by"]), stored.get("buckets", 1)),
             version,
             tuple(stored["folders"]),
             stored["notes"],
@@ -140,13 +153,26 @@ class Table:
         return rows.unionByName(inherited.where(wanted))
 
     def read_days_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the days that `rows` fall on. The calendar bounds their number."""
-        if not self.version:
+        """The stored rows of the stations and days that `rows` fall on, and of no others."""
+        if not self.folders and not self.base:
             return self.read()
-        day = F.expr(_DAY)
-        found = rows.select(self.layout.partition(), day.alias("wanted_day")).distinct().toArrow()
-        days = self.spark.createDataFrame(found.select(["wanted_day"]))
-        return self.read(set(found[0].to_pylist())).join(days, day == days.wanted_day, "left_semi")
+        wanted = StationDays.of(rows)
+        return wanted.select_from(self.read(self.partitions_of(wanted.pairs)))
+
+    def read_stations_of(self, rows: DataFrame) -> DataFrame:
+        """All stored rows of the stations in `rows`, from the files of their buckets."""
+        stations = rows.select("station_id").distinct()
+        buckets = set(map(_bucket_of, self.partitions_of(rows)))
+        partitions = [name for name in self.folder_counts() if _bucket_of(name) in buckets]
+        stored = self.read(None if self.base else partitions)
+        return stored.join(stations, "station_id", "left_semi")
+
+    def read_periods_of(self, days: DataFrame) -> DataFrame:
+        """The stored rows of all stations in the periods that the `date`s of `days` fall in."""
+        period = dataclasses.replace(self.layout, buckets=1).partition()
+        periods = {row[0] for row in days.select(period).distinct().collect()}
+        partitions = [name for name in self.folder_counts() if name.partition("_")[0] in periods]
+        return self.read().where(period.isin(*periods)) if self.base else self.read(partitions)
 
     def written_since(self, earlier: Self) -> DataFrame:
         """The rows written after version `earlier`, read without touching any others."""
@@ -247,4 +273,4 @@ def read_table(spark: SparkSession, location: str, days: DayRange | None = None)
     if not days:
         return table.read()
     calendar = spark.range(1).select(F.explode(F.sequence(*map(F.lit, days))).alias("date"))
-    return table.read(table.partitions_of(calendar))
+    return table.read_periods_of(calendar)

@@ -6,6 +6,7 @@ therefore leaves the previous version whole, and nothing is ever overwritten or
 """
 
 import json
+from bisect import bisect_left
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -15,7 +16,7 @@ from stationcast.sources import files
 
 
 class StaleVersionError(RuntimeError):
-    """Another writer has published since this one read the location."""
+    """Another writer has published since this one read. This is a guard, not a lock."""
 
 
 @dataclass(frozen=True)
@@ -26,9 +27,18 @@ class Versions:
     location: str
 
     def latest(self) -> int:
-        """The number of the current version; 0 if nothing is published."""
-        name = files.last_match(self.spark, self.path("_versions/*.json"))
-        return int(name.removesuffix(".json")) if name else 0
+        """The number of the current version; 0 if nothing is published.
+
+        Versions are numbered without gaps, so a few probes find the last of any number of them.
+        """
+
+        def is_absent(version: int) -> bool:
+            return not files.exists(self.spark, self._file(version))
+
+        beyond = 1
+        while not is_absent(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_absent) - 1
 
     def describe(self, version: int) -> dict:
         """What was published as `version`."""

@@ -46,3 +46,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 def values(frame: DataFrame, column: str, order: str = "date") -> list:
     """One column as a list."""
     return [row[0] for row in frame.orderBy(order).select(column).collect()]
+
+
+def planned(frame: DataFrame) -> str:
+    """The physical plan of `frame` as text."""
+    return frame._jdf.queryExecution().executedPlan().toString()

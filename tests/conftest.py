@@ -3,11 +3,13 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from stationcast.plans.trial import Trial
 from stationcast.session import build_session
 from stationcast.sources.versions import Versions
 from tests.awkward_data import write_awkward_tables
+from tests.compare import planned
 
 
 @pytest.fixture(scope="session")
@@ -15,6 +17,7 @@ def spark(tmp_path_factory):
     """A local session whose zone has daylight saving time, which must not change any result."""
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.maxMetadataStringLength": "1000",
         "spark.sql.session.timeZone": "Europe/Paris",
         "spark.sql.shuffle.partitions": "8",
     }
@@ -25,6 +28,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -43,6 +48,19 @@ def trial(spark) -> Trial:
     return Trial(spark)
 
 
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """Collects the physical plan of every DataFrame that is written."""
+    plans, write = [], DataFrame.write.fget
+
+    def noting(frame: DataFrame):
+        plans.append(planned(frame))
+        return write(frame)
+
+    monkeypatch.setattr(DataFrame, "write", property(noting))
+    return plans
+
+
 @pytest.fixture
 def crash(monkeypatch):
     """A block whose job dies between writing its files for `location` and publishing them."""

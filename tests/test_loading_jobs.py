@@ -1,15 +1,18 @@
 """Loads and migrations: their reports, their quarantines, and what reruns and crashes do."""
 
+from datetime import date
+
 import pytest
 
 from stationcast.jobs import ingest, migration, seasonal
 from stationcast.operators.seasons import with_seasonal_mean
 from stationcast.schema import OPTIONAL_MEASURES, RESPONSE_SCHEMA, SEASONAL_MEAN
-from stationcast.sources.landed import check_lines
+from stationcast.sources.landed import check_lines, land_lines
+from stationcast.sources.responses import days_covered, expand_responses, read_range
 from stationcast.sources.table import Table, read_table
 from tests.awkward_data import UNREADABLE_DATES, landed_line
 from tests.compare import assert_same_rows, values
-from tests.weather import as_file, at, reading, response
+from tests.weather import as_file, as_frame, at, epoch, reading, response
 
 STORED = [
     reading(1, "2022-07-01 00:00", 30.0),
@@ -146,6 +149,61 @@ def test_the_dump_of_a_single_place_becomes_a_typed_table(spark, tmp_path, trial
 
 @pytest.mark.parametrize(("period", "partition"), [("month", "202401"), ("day", "20240101")])
 def test_a_load_keeps_to_the_partitions_that_were_chosen(spark, source, trial, period, partition):
-    migration.create_table(spark, trial.table, period)
+    migration.create_table(spark, trial.table, period, buckets=1)
     ingest.ingest_responses(spark, source, trial.table, trial.quarantine)
     assert Table.open(spark, trial.table).folder_counts() == {partition: 1}
+
+
+def test_only_instants_that_no_table_can_hold_are_set_aside(spark, tmp_path, trial):
+    far, last_hour = 1767312000000, "9999-12-31 23:00"
+    responses = [
+        response(1, 1, "2026-01-02", 0, end_s=far, step_s=far, rain=[1.0]),
+        response(2, 1, "0001-01-01", 1, start_s=epoch("0001-01-01") - 3600, rain=[2.0, 3.0]),
+        response(3, 1, last_hour, 3, rain=[4.0, 5.0, 6.0]),
+        response(4, 2, "2026-01-03", 0, end_s=2 * 10**18, step_s=10**18, rain=[7.0, 8.0]),
+    ]
+    source = as_file(tmp_path / "responses.parquet", responses, RESPONSE_SCHEMA)
+    runs = [ingest.ingest_responses(spark, source, trial.table, trial.quarantine) for _ in "12"]
+    assert [(run.added_rows, run.quarantined) for run in runs] == [(4, 3), (0, 0)]
+    assert values(trial.rows(), "rain") == [3, 1, 7, 4]
+    quarantined = read_table(spark, trial.quarantine).where("reason = 'out_of_range'")
+    assert values(quarantined, "rain", "response_id") == [[2], [5, 6], [8]]
+    assert values(quarantined, "start_s", "response_id")[1] == epoch(last_hour) + 3600
+    in_range = read_range(spark.read.parquet(source), ["rain"], date(2026, 1, 1), date(2026, 6, 7))
+    assert values(in_range, "rain") == [1, 7]
+
+
+def test_the_time_axis_alone_gives_the_days_of_a_response(spark):
+    responses = [
+        response(1, 1, "2024-01-01 23:00", 26, rain=[0.0] * 26),
+        response(2, 2, "2024-01-01 23:00", 100, step_s=40 * 3600, rain=[0.0] * 3),
+    ]
+    valid = as_frame(spark, responses, RESPONSE_SCHEMA)
+    from_axis, from_rows = (
+        rows.selectExpr("station_id", "to_date(date)").distinct()
+        for rows in (days_covered(valid), expand_responses(valid))
+    )
+    assert from_axis.count() == 6
+    assert_same_rows(from_axis, from_rows)
+
+
+def test_the_quarantine_names_the_real_file_and_counts_copies(spark, trial):
+    # The broken lines are made up for the test.
+    lines = [("_a b+c%.jsonl", "{broken")] * 3 + [("../d.jsonl", "{broken")]
+    land_lines(spark.createDataFrame(lines, "file_name STRING, body STRING"), trial.landing)
+    ingest.ingest_landed(spark, trial.landing, trial.table, trial.quarantine)
+    quarantined = read_table(spark, trial.quarantine).select("file_name", "copies").collect()
+    assert dict(quarantined) == {"_a b+c%.jsonl": 3, "../d.jsonl": 1}
+
+
+def test_a_change_to_one_station_leaves_the_files_of_other_buckets(spark, tmp_path, source, trial):
+    rows = [reading(station, "2024-01-01 02:00") for station in range(1, 41)]
+    migration.import_table(spark, as_file(tmp_path / "many.parquet", rows), trial.table)
+    seasonal.store_seasonal_means(spark, trial.table)
+    before = Table.open(spark, trial.table)
+    ingest.backfill(spark, source, trial.table, trial.quarantine)
+    seasonal.refresh_seasonal_means(spark, trial.table)
+    after = Table.open(spark, trial.table)
+    assert (len(before.folders), len(set(before.folders) - set(after.folders))) == (8, 1)
+    assert values(after.read().dropna(subset=SEASONAL_MEAN), SEASONAL_MEAN) == [6, 6, 6]
+    assert after.read().count() == 42

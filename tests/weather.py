@@ -9,8 +9,12 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from stationcast.models.trees import ForestSettings
 from stationcast.schema import HOURLY_SCHEMA, MEASURES
 
+# For tests of what is done with a forest, not of how good it is.
+SMALL_FOREST = ForestSettings(trees=12, max_depth=5)
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
