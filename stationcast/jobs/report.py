@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stationcast.jobs.readings import open_readings
 from stationcast.operators import correlation, lagged, profiles, quality, violins
-from stationcast.operators.daily import smoothed_temperature
+from stationcast.operators.daily import smoothed_temperature, tally_days
 from stationcast.operators.merging import align_to_schema
 from stationcast.operators.seasons import attach_seasonal_means, seasonal_means
 from stationcast.operators.selection import CHART_SLICES, time_slices
@@ -20,14 +20,14 @@ from stationcast.sources.table import DayRange, write_table
 log = logging.getLogger(__name__)
 
 
-def headline_figures(readings: DataFrame, hour_counts: DataFrame) -> DataFrame:
+def headline_figures(tallies: DataFrame, hour_counts: DataFrame) -> DataFrame:
     """Per station: how many readings, gaps and days it has, and its mean and median temperature."""
-    holes = sum(F.isnull(name).cast("int") for name in ("date", *MEASURES))
+    holes = sum(F.col("readings") - F.col(f"{name}_values") for name in ("date", *MEASURES))
     span = F.datediff(F.max("date"), F.min("date")) + 1
-    sizes = readings.groupBy("station_id").agg(
-        F.count("*").alias("readings"),
+    sizes = tallies.groupBy("station_id").agg(
+        F.sum("readings").alias("readings"),
         F.sum(holes).alias("missing_values"),
-        F.count_if(holes == 0).alias("complete_readings"),
+        F.sum("complete_readings").alias("complete_readings"),
         F.coalesce(span, F.lit(0)).cast("long").alias("days"),
     )
     return sizes.join(profiles.overall_mean_median(hour_counts), "station_id", "left")
@@ -40,14 +40,16 @@ def report_datasets(spark: SparkSession, table: str) -> dict[str, DataFrame]:
         return align_to_schema(open_readings(spark, table, days).rows, HOURLY_SCHEMA)
 
     readings = read()
-    seasons, by_season, by_hour = run_together(
+    days, year_hours, by_season, by_hour = run_together(
         spark,
         [
-            lambda: materialize(seasonal_means(readings), "seasonal-means"),
+            lambda: materialize(tally_days(readings), "day-tallies"),
+            lambda: materialize(profiles.year_hour_totals(readings), "year-hour-totals"),
             lambda: violins.season_counts(readings),
             lambda: profiles.hour_counts(readings),
         ],
     )
+    seasons = materialize(seasonal_means(days), "seasonal-means")
     enriched = attach_seasonal_means(readings, seasons)
     matrix = materialize(correlation.full_matrix(enriched), "correlations")
     charted = [end.date() for ends in CHART_SLICES.values() for end in ends]
@@ -56,16 +58,16 @@ def report_datasets(spark: SparkSession, table: str) -> dict[str, DataFrame]:
         "pressure_cross_correlation": lagged.pressure_against_temperature(readings),
         "correlation_matrix": matrix,
         "correlation_triangle": correlation.triangle_of(matrix),
-        "headline_figures": headline_figures(readings, by_hour),
-        "missing_value_counts": quality.missing_counts(readings),
-        "temperature_rolling_30d": smoothed_temperature(readings),
+        "headline_figures": headline_figures(days, by_hour),
+        "missing_value_counts": quality.missing_counts(days),
+        "temperature_rolling_30d": smoothed_temperature(days),
         "seasonal_mean_series": seasons,
         "chart_time_slices": time_slices(read((min(charted), max(charted)))),
         "season_quartiles": violins.boxes(by_season),
         "season_density": violins.outlines(by_season),
-        "hourly_profile_scaled": profiles.scaled_mean_day(readings),
+        "hourly_profile_scaled": profiles.scaled_mean_day(year_hours),
         "hourly_mean_median": profiles.mean_median_by_hour(by_hour),
-        "alternate_year_profiles": profiles.every_nth_year(readings),
+        "alternate_year_profiles": profiles.every_nth_year(year_hours),
     }
 
 

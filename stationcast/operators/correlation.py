@@ -1,4 +1,4 @@
-"""Correlations between measures taken at the same time, station by station."""
+"""Correlations between measures taken at the same time, series by series."""
 
 from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
@@ -16,9 +16,10 @@ from stationcast.operators.moments import (
     explode_moments,
     pool,
     powers,
-    station_chunks,
+    series_chunks,
 )
 from stationcast.operators.selection import numeric_columns
+from stationcast.operators.windows import STATION
 
 # The axes of the heat map, in order.
 MAIN_MEASURES = (
@@ -38,26 +39,28 @@ def _all_pairs(rows: np.ndarray) -> np.ndarray:
     return centre(sums, origin[:, None], origin)
 
 
-def correlate(readings: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """Per station and pair of columns (`x`, `y`): the `pairs` of values and their Pearson `r`.
+def correlate(
+    readings: DataFrame, pairs: Sequence[tuple[str, str]], keys: Sequence[str] = STATION
+) -> DataFrame:
+    """Per series and pair of columns (`x`, `y`): the `pairs` of values and their Pearson `r`.
 
-    Readings are not shuffled. Each task reduces its share of a station to moments, and Spark
+    Readings are not shuffled. Each task reduces its share of a series to moments, and Spark
     pools those.
     """
     columns = list(dict.fromkeys(name for pair in pairs for name in pair))
     xs, ys = ([columns.index(name) for name in side] for side in zip(*pairs))
 
     def summarize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for station, chunks in station_chunks(batches):
+        for series, chunks in series_chunks(batches, keys):
             moments = reduce(pool, map(_all_pairs, chunks))[:, xs, ys]
-            yield pa.record_batch({"station_id": [station], "moments": [moments.ravel()]})
+            yield pa.record_batch(series | {"moments": [moments.ravel()]})
 
     shares = (
-        readings.selectExpr("station_id", *as_doubles(columns))
-        .sortWithinPartitions("station_id")
-        .mapInArrow(summarize, "station_id BIGINT, moments ARRAY<DOUBLE>")
+        readings.selectExpr(*keys, *as_doubles(columns))
+        .sortWithinPartitions(*keys)
+        .mapInArrow(summarize, f"{readings.select(*keys).schema.toDDL()}, moments ARRAY<DOUBLE>")
     )
-    n, same_pair = F.col("pairs"), Window.partitionBy("station_id", "x", "y")
+    n, same_pair = F.col("pairs"), Window.partitionBy(*keys, "x", "y")
 
     def shift(mean: Column) -> Column:
         return mean - F.try_divide(F.sum(n * mean).over(same_pair), F.sum(n).over(same_pair))
@@ -71,26 +74,31 @@ def correlate(readings: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFram
     }
     weighted = "try_divide(sum(pairs * ({1})), sum(pairs)) AS {0}"
     return (
-        explode_moments(shares, [f"('{x}' AS x, '{y}' AS y)" for x, y in pairs])
+        explode_moments(shares, [f"('{x}' AS x, '{y}' AS y)" for x, y in pairs], keys)
         .withColumns({"shift_x": shift(F.col("mean_x")), "shift_y": shift(F.col("mean_y"))})
-        .groupBy("station_id", "x", "y")
+        .groupBy(*keys, "x", "y")
         .agg(F.sum(n).alias("pairs"), *[F.expr(weighted.format(*item)) for item in pooled.items()])
-        .select("station_id", "x", "y", "pairs", pearson())
+        .select(*keys, "x", "y", "pairs", pearson())
     )
 
 
-def full_matrix(readings: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+def full_matrix(
+    readings: DataFrame, columns: Sequence[str] = (), keys: Sequence[str] = STATION
+) -> DataFrame:
     """The correlation of every ordered pair of `columns`, by default of all numeric ones."""
-    return correlate(readings, list(product(columns or numeric_columns(readings), repeat=2)))
+    columns = columns or numeric_columns(readings, exclude=keys)
+    return correlate(readings, list(product(columns, repeat=2)), keys)
 
 
 def _later_first(columns: Sequence[str]) -> list[tuple[str, str]]:
     return [(x, y) for y, x in combinations(columns, 2)]
 
 
-def lower_triangle(readings: DataFrame, columns: Sequence[str] = MAIN_MEASURES) -> DataFrame:
+def lower_triangle(
+    readings: DataFrame, columns: Sequence[str] = MAIN_MEASURES, keys: Sequence[str] = STATION
+) -> DataFrame:
     """The correlation of each pair of `columns` once, with `x` the later of the two."""
-    return correlate(readings, _later_first(columns))
+    return correlate(readings, _later_first(columns), keys)
 
 
 def triangle_of(matrix: DataFrame, columns: Sequence[str] = MAIN_MEASURES) -> DataFrame:

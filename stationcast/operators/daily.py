@@ -7,6 +7,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stationcast.functions.missing import all_present
 from stationcast.operators.windows import STATION, next_day, rolling_mean
 from stationcast.schema import MEASURES, TEMPERATURE
 
@@ -122,7 +123,22 @@ def with_observed(predictions: DataFrame, days: DataFrame, name: str) -> DataFra
     return predictions.join(observed, ["station_id", "date"], "left")
 
 
-def smoothed_temperature(readings: DataFrame, days: int = 30) -> DataFrame:
-    """Each day's mean temperature beside its trailing mean over `days` days."""
-    means = gapless_days(readings, [TEMP_MEAN])
-    return means.withColumn(f"rolling_{days}d", rolling_mean("temp_mean", days))
+def smoothed_temperature(days: DataFrame, span: int = 30) -> DataFrame:
+    """The `temp_mean` of rolled-up `days`, beside its trailing mean over `span` days."""
+    means = fill_calendar(days.where("date IS NOT NULL"), [TEMP_MEAN])
+    return means.withColumn(f"rolling_{span}d", rolling_mean("temp_mean", span))
+
+
+def tally_days(readings: DataFrame) -> DataFrame:
+    """Per station and day, with a null day for undated rows: what all its counts derive from.
+
+    That is its `readings`, the `complete_readings`, each column's number of values as
+    `<column>_values`, and the extremes and mean of the temperature.
+    """
+    columns = [name for name in ("date", *MEASURES) if name in readings.columns]
+    return readings.groupBy("station_id", F.to_date("date").alias("date")).agg(
+        F.count("*").alias("readings"),
+        F.count_if(all_present(columns)).alias("complete_readings"),
+        *[F.count(name).alias(f"{name}_values") for name in columns],
+        *[measure.aggregate() for measure in (*EXTREMES, TEMP_MEAN)],
+    )

@@ -18,7 +18,7 @@ from stationcast.operators.windows import (
     days_earlier,
     next_day,
     rolling_mean,
-    whole_station,
+    whole_series,
 )
 from stationcast.schema import OPTIONAL_MEASURES
 
@@ -118,7 +118,7 @@ def split_by_time(days: DataFrame, train_share: float = TRAIN_SHARE) -> DataFram
     return (
         days.withColumn("usable", is_usable())
         .withColumn("day_no", F.when(F.col("usable"), F.count_if("usable").over(by_day())))
-        .withColumn("usable_days", F.count_if("usable").over(whole_station()))
+        .withColumn("usable_days", F.count_if("usable").over(whole_series()))
         .withColumns(
             {
                 "day_no": day_no.cast("int"),

@@ -5,13 +5,18 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from stationcast.operators.windows import STATION
+
 
 def impute_medians(
-    days: DataFrame, columns: Sequence[str], cutoff: date | None = None
+    days: DataFrame,
+    columns: Sequence[str],
+    cutoff: date | None = None,
+    keys: Sequence[str] = STATION,
 ) -> DataFrame:
     """Fill nulls with the median of that month of the year, then of the column as filled so far.
 
-    Medians are exact and per station, over all days or those before `cutoff`; a column without any
+    Medians are exact and per series, over all days or those before `cutoff`; a column without any
     value stays null. `filled_monthly` and `filled_overall` count each row's cells filled that way.
     """
     counted = f"date < DATE '{cutoff}'" if cutoff else "true"
@@ -25,6 +30,7 @@ def impute_medians(
         changes = "".join(f" + int({c} IS NULL AND median_{c} IS NOT NULL)" for c in columns)
         return rows.selectExpr("*", *medians).selectExpr(*filled, f"0{changes} AS {counter}")
 
+    series = ", ".join(keys)
     by_month = days.selectExpr("*", "month(date) AS month_of_year")
-    monthly = fill(by_month, "station_id, month_of_year", "filled_monthly")
-    return fill(monthly.drop("month_of_year"), "station_id", "filled_overall")
+    monthly = fill(by_month, f"{series}, month_of_year", "filled_monthly")
+    return fill(monthly.drop("month_of_year"), series, "filled_overall")

@@ -25,16 +25,17 @@ from stationcast.operators.moments import (
     explode_moments,
     pool,
     powers,
-    station_chunks,
+    series_chunks,
 )
 from stationcast.operators.selection import complete, numeric_columns, reading_order
+from stationcast.operators.windows import STATION
 from stationcast.schema import TEMPERATURE
 from stationcast.session import shuffle_partitions
 
 # The most stretches that one task joins; longer chains take a further pass.
 JOIN_AT_ONCE = 256
 
-_STRETCH_SCHEMA = "station_id BIGINT, moments ARRAY<DOUBLE>, head ARRAY<DOUBLE>, tail ARRAY<DOUBLE>"
+_STRETCH_FIELDS = "moments ARRAY<DOUBLE>, head ARRAY<DOUBLE>, tail ARRAY<DOUBLE>"
 
 
 class _Stretch(NamedTuple):
@@ -42,8 +43,8 @@ class _Stretch(NamedTuple):
     head: np.ndarray
     tail: np.ndarray
 
-    def as_row(self, station: int) -> dict[str, list]:
-        return {"station_id": [station]} | {k: [v.ravel()] for k, v in self._asdict().items()}
+    def as_row(self) -> dict[str, list]:
+        return {name: [values.ravel()] for name, values in self._asdict().items()}
 
 
 @dataclass(frozen=True)
@@ -91,13 +92,13 @@ class _Pairing:
         )
 
 
-def in_sequence(readings: DataFrame, partitions: int) -> DataFrame:
-    """`readings` in order of station and time, cut into `partitions` of similar size.
+def in_sequence(readings: DataFrame, partitions: int, keys: Sequence[str] = STATION) -> DataFrame:
+    """`readings` in order of series and time, cut into `partitions` of similar size.
 
     Identical rows are interchangeable, so a cut may even fall between copies: those that come
     from different input partitions sort apart.
     """
-    order = [F.col("station_id"), *reading_order(readings)]
+    order = [*keys, *reading_order(readings)]
     return (
         readings.withColumn("input", F.spark_partition_id())
         .repartitionByRange(partitions, *order, "input")
@@ -112,55 +113,64 @@ def lagged_moments(
     lags: Sequence[int],
     target: str = TEMPERATURE,
     join_at_once: int = JOIN_AT_ONCE,
+    keys: Sequence[str] = STATION,
 ) -> DataFrame:
-    """Per station, column `x` and `lag_rows`: the moments of the pairs (x[t + lag], target[t])."""
+    """Per series, column `x` and `lag_rows`: the moments of the pairs (x[t + lag], target[t])."""
     pairing = _Pairing(tuple(lags), len(columns))
+    schema = f"{readings.select(*keys).schema.toDDL()}, {_STRETCH_FIELDS}"
 
     def summarize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for station, chunks in station_chunks(batches):
+        for series, chunks in series_chunks(batches, keys):
             stretch = reduce(pairing.join, map(pairing.summarize, chunks))
-            yield pa.record_batch(stretch.as_row(station))
+            yield pa.record_batch(series | stretch.as_row())
 
     def join(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
         parts = group.sort_by("position").select(_Stretch._fields).columns
         stretch = reduce(pairing.join, map(pairing.restore, *parts))
-        return pa.table(stretch.as_row(key[0]) | {"position": [key[1]]})
+        series = {name: group[name][:1] for name in keys}
+        return pa.table(series | stretch.as_row() | {"position": [key[-1]]})
 
     partitions = shuffle_partitions(readings.sparkSession)
     stretches = (
-        in_sequence(readings, partitions)
-        .selectExpr("station_id", *as_doubles([target, *columns]))
-        .mapInArrow(summarize, _STRETCH_SCHEMA)
+        in_sequence(readings, partitions, keys)
+        .selectExpr(*keys, *as_doubles([target, *columns]))
+        .mapInArrow(summarize, schema)
         .withColumn("position", F.spark_partition_id())
     )
     while partitions > 1:
-        neighbours = stretches.groupBy("station_id", F.floor(F.col("position") / join_at_once))
-        stretches = neighbours.applyInArrow(join, f"{_STRETCH_SCHEMA}, position BIGINT")
+        neighbours = stretches.groupBy(*keys, F.floor(F.col("position") / join_at_once))
+        stretches = neighbours.applyInArrow(join, f"{schema}, position BIGINT")
         partitions = math.ceil(partitions / join_at_once)
     labels = [f"('{name}' AS x, {lag} AS lag_rows)" for lag in lags for name in columns]
-    return explode_moments(stretches, labels)
+    return explode_moments(stretches, labels, keys)
 
 
 def correlate_ahead(
-    readings: DataFrame, columns: Sequence[str] = (), leads: Sequence[int] = (1, 24)
+    readings: DataFrame,
+    columns: Sequence[str] = (),
+    leads: Sequence[int] = (1, 24),
+    keys: Sequence[str] = STATION,
 ) -> DataFrame:
     """The Pearson `r` of the temperature with each column `x`, `lead_rows` readings later.
 
     By default all numeric columns take part.
     """
-    return lagged_moments(readings, columns or numeric_columns(readings), leads).select(
-        "station_id", "x", F.col("lag_rows").alias("lead_rows"), "pairs", pearson()
+    columns = columns or numeric_columns(readings, exclude=keys)
+    return lagged_moments(readings, columns, leads, keys=keys).select(
+        *keys, "x", F.col("lag_rows").alias("lead_rows"), "pairs", pearson()
     )
 
 
-def cross_correlate(readings: DataFrame, columns: Sequence[str], lags: Sequence[int]) -> DataFrame:
+def cross_correlate(
+    readings: DataFrame, columns: Sequence[str], lags: Sequence[int], keys: Sequence[str] = STATION
+) -> DataFrame:
     """The cross-correlation function of each `measure` with temperature, over complete readings.
 
     Unlike `correlate_ahead`, every lag is centred and scaled by the whole series, which is the
     pairing at lag 0, and divided by its full length. A positive lag pairs temperature with a later
     value of the measure.
     """
-    from_lag_zero = Window.partitionBy("station_id", "x").orderBy(F.abs("lag_rows"))
+    from_lag_zero = Window.partitionBy(*keys, "x").orderBy(F.abs("lag_rows"))
     whole = {
         name: F.first(name).over(from_lag_zero)
         for name in ("pairs", "mean_x", "mean_y", "var_x", "var_y")
@@ -168,12 +178,12 @@ def cross_correlate(readings: DataFrame, columns: Sequence[str], lags: Sequence[
     offsets = (F.col("mean_x") - whole["mean_x"]) * (F.col("mean_y") - whole["mean_y"])
     covariance = (F.col("cov") + offsets) * F.col("pairs") / whole["pairs"]
     return (
-        lagged_moments(complete(readings), columns, sorted({0, *lags}))
+        lagged_moments(complete(readings), columns, sorted({0, *lags}), keys=keys)
         .where("pairs > 0")
         .withColumns({**whole, "cov": covariance})
         .where(f"lag_rows IN ({', '.join(map(str, lags))})")
         .withColumnsRenamed({"x": "measure", "pairs": "readings"})
-        .select("station_id", "measure", "lag_rows", "readings", pearson())
+        .select(*keys, "measure", "lag_rows", "readings", pearson())
     )
 
 

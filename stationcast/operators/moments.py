@@ -5,11 +5,12 @@ every row. Each pair uses the rows in which both of its columns are present.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 # The first axis of an array of moments: pairs, their means, and centred squares and products.
@@ -17,21 +18,28 @@ MOMENTS = ("pairs", "mean_x", "mean_y", "xx", "yy", "xy")
 
 
 def as_doubles(columns: Sequence[str]) -> list[str]:
-    """SQL for the values that `station_chunks` expects after `station_id`."""
+    """SQL for the values that `series_chunks` expects after the keys."""
     return [f"double({name}) AS value_{index}" for index, name in enumerate(columns)]
 
 
-def station_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[np.ndarray]]]:
-    """Each station in sorted `batches`, with its rows one batch at a time. Nulls become NaN."""
+def series_chunks(
+    batches: Iterable[pa.RecordBatch], keys: Sequence[str]
+) -> Iterator[tuple[dict[str, pa.Array], Iterator[np.ndarray]]]:
+    """Each series in sorted `batches` as one-row key columns, and its values a batch at a time.
 
-    def chunks() -> Iterator[tuple[int, np.ndarray]]:
+    Null values become NaN.
+    """
+
+    def chunks() -> Iterator[tuple[dict[str, pa.Array], np.ndarray]]:
         for batch in batches:
-            station, *values = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
-            cuts = np.flatnonzero(station[1:] != station[:-1]) + 1
-            yield from zip(station[[0, *cuts]], np.split(np.column_stack(values), cuts))
+            columns = batch.drop_columns(list(keys)).columns
+            values = np.column_stack([column.to_numpy(zero_copy_only=False) for column in columns])
+            ends = np.unique(np.concatenate([pc.run_end_encode(batch[k]).run_ends for k in keys]))
+            for start, end in pairwise([0, *ends]):
+                yield {key: batch[key].slice(start, 1) for key in keys}, values[start:end]
 
-    for station, group in groupby(chunks(), itemgetter(0)):
-        yield station, map(itemgetter(1), group)
+    for series, group in groupby(chunks(), itemgetter(0)):
+        yield series, map(itemgetter(1), group)
 
 
 def powers(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -62,14 +70,14 @@ def pool(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.concatenate([a[:1] + b[:1], a[1:3] + shift * share, a[3:] + b[3:] + between])
 
 
-def explode_moments(rows: DataFrame, labels: Sequence[str]) -> DataFrame:
+def explode_moments(rows: DataFrame, labels: Sequence[str], keys: Sequence[str]) -> DataFrame:
     """One row per pair in each flattened `moments`, named by the SQL structs in `labels`."""
     fields = [f"moments[cell + {i * len(labels)}] AS {name}" for i, name in enumerate(MOMENTS)]
     return (
         rows.selectExpr("*", f"posexplode(array({', '.join(labels)})) AS (cell, label)")
-        .selectExpr("station_id", "label", *fields)
+        .selectExpr(*keys, "label", *fields)
         .selectExpr(
-            "station_id",
+            *keys,
             "label.*",
             "bigint(pairs) AS pairs",
             "mean_x",

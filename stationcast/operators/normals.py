@@ -1,31 +1,39 @@
 """Climate normals: a station's mean daily maximum on each day of the year, unsmoothed."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from stationcast.functions.calendar import month_day
+from stationcast.functions.calendar import month_day, month_day_label
+from stationcast.operators.windows import STATION
 
 
-def _same_day_of_year() -> WindowSpec:
-    return Window.partitionBy("station_id", month_day("date"))
+def _same_day_of_year(keys: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*keys, month_day("date"))
 
 
-def normals(days: DataFrame) -> DataFrame:
-    """`normale` and the `years` behind it, per station and `month_day` that has a maximum."""
+def normals(days: DataFrame, keys: Sequence[str] = STATION) -> DataFrame:
+    """`normale` and the `years` behind it, per series and `month_day` that has a maximum."""
     return (
         days.where(F.col("temp_max").isNotNull())
-        .groupBy("station_id", month_day("date").alias("month_day"))
+        .groupBy(*keys, month_day("date").alias("month_day"))
         .agg(F.count("*").alias("years"), F.avg("temp_max").alias("normale"))
     )
 
 
-def attach_normal(rows: DataFrame, history: DataFrame) -> DataFrame:
+def labelled_normals(days: DataFrame, keys: Sequence[str] = STATION) -> DataFrame:
+    """The `normals`, with the day of the year as `day_month` in the form MM-DD."""
+    day_month = month_day_label(F.col("month_day")).alias("day_month")
+    return normals(days, keys).select(*keys, day_month, "years", "normale")
+
+
+def attach_normal(rows: DataFrame, history: DataFrame, keys: Sequence[str] = STATION) -> DataFrame:
     """Give rows on any `date`, such as forecasts, the `normale` from `history`; null if none."""
     return (
         rows.withColumn("month_day", month_day("date"))
-        .join(normals(history), ["station_id", "month_day"], "left")
+        .join(normals(history, keys), [*keys, "month_day"], "left")
         .drop("month_day", "years")
     )
 
@@ -34,14 +42,16 @@ def _maximum_before(cutoff: date | None) -> Column:
     return F.when(F.col("date") < cutoff, F.col("temp_max")) if cutoff else F.col("temp_max")
 
 
-def with_anomaly(days: DataFrame, cutoff: date | None = None) -> DataFrame:
+def with_anomaly(
+    days: DataFrame, cutoff: date | None = None, keys: Sequence[str] = STATION
+) -> DataFrame:
     """Add each day's `normale`, over all days or those before `cutoff`, and `ecart_normale`."""
-    normal = F.avg(_maximum_before(cutoff)).over(_same_day_of_year())
+    normal = F.avg(_maximum_before(cutoff)).over(_same_day_of_year(keys))
     return days.withColumn("normale", normal).selectExpr("*", "temp_max - normale AS ecart_normale")
 
 
-def anomalies_since(days: DataFrame, cutoff: date) -> DataFrame:
+def anomalies_since(days: DataFrame, cutoff: date, keys: Sequence[str] = STATION) -> DataFrame:
     """Observed days from `cutoff` on, scored against normals of the days before it alone."""
-    years = F.count(_maximum_before(cutoff)).over(_same_day_of_year())
+    years = F.count(_maximum_before(cutoff)).over(_same_day_of_year(keys))
     observed = days.where(F.col("temp_max").isNotNull()).withColumn("years", years)
-    return with_anomaly(observed, cutoff).where(F.col("date") >= cutoff)
+    return with_anomaly(observed, cutoff, keys).where(F.col("date") >= cutoff)

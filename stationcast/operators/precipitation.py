@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stationcast.functions.calendar import WINTER, astronomical_season, season_year
 from stationcast.operators.daily import RAIN_SUM, TEMP_MAX, TEMP_MIN, DailyMeasure, roll_up
-from stationcast.operators.windows import runs, whole_station
+from stationcast.operators.windows import runs, whole_series
 
 # Null on a day without rain values, which tells that day from a dry one.
 _RAIN_MAX = DailyMeasure("rain_max", "rain", "max")
@@ -18,7 +18,7 @@ def wettest_spans(readings: DataFrame, days: int = 3) -> DataFrame:
     order of additions cannot pick the winner, and the earliest span wins a tie.
     """
     total = f"rain_{days}d"
-    span = whole_station().orderBy("day_no").rangeBetween(1 - days, Window.currentRow)
+    span = whole_series().orderBy("day_no").rangeBetween(1 - days, Window.currentRow)
     wettest_first = Window.partitionBy("station_id", "annee").orderBy(
         F.round(total, 3).desc(), "last_day"
     )

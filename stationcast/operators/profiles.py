@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stationcast.functions.statistics import NOISE
 from stationcast.operators.distribution import count_values, exact_quantiles
-from stationcast.operators.windows import whole_station
+from stationcast.operators.windows import STATION, whole_series
 from stationcast.schema import TEMPERATURE
 
 # The dashboard's name for each measure of the mean day.
@@ -17,19 +17,18 @@ PROFILE_MEASURES = {
     "vent": "wind_speed_10m",
 }
 
-_STATION_HOUR = ["station_id", "heure"]
 _MEDIAN = {"median": 0.5}
 _ALL_HOURS = -1
 
 
-def mean_day(readings: DataFrame) -> DataFrame:
-    """Per station and `heure`: its `readings` and the means of `PROFILE_MEASURES`.
+def mean_day(readings: DataFrame, keys: Sequence[str] = STATION) -> DataFrame:
+    """Per series and `heure`: its `readings` and the means of `PROFILE_MEASURES`.
 
     This is a plain aggregate, so it applies to a stream as well.
     """
     return (
         readings.where(F.col("date").isNotNull())
-        .groupBy("station_id", F.hour("date").alias("heure"))
+        .groupBy(*keys, F.hour("date").alias("heure"))
         .agg(
             F.count("*").alias("readings"),
             *[F.avg(source).alias(name) for name, source in PROFILE_MEASURES.items()],
@@ -37,68 +36,83 @@ def mean_day(readings: DataFrame) -> DataFrame:
     )
 
 
-def scale_to_unit(profile: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Stretch each column to run from 0 to 1 within each station; null where it is flat."""
+def year_hour_totals(readings: DataFrame, keys: Sequence[str] = STATION) -> DataFrame:
+    """Per series, calendar year and hour: the sum and count of each of `PROFILE_MEASURES`."""
+    totals = [
+        F.expr(f"{total}({source}) AS {name}_{total}")
+        for name, source in PROFILE_MEASURES.items()
+        for total in ("sum", "count")
+    ]
+    return (
+        readings.where(F.col("date").isNotNull())
+        .groupBy(*keys, F.year("date").alias("annee"), F.hour("date").alias("heure"))
+        .agg(*totals)
+    )
+
+
+def scale_to_unit(
+    profile: DataFrame, columns: Sequence[str], keys: Sequence[str] = STATION
+) -> DataFrame:
+    """Stretch each column to run from 0 to 1 within each series; null where it is flat."""
     scaled = {}
     for name in columns:
-        low, high = F.min(name).over(whole_station()), F.max(name).over(whole_station())
+        low, high = F.min(name).over(whole_series(keys)), F.max(name).over(whole_series(keys))
         scaled[name] = F.when(high - low >= NOISE, (F.col(name) - low) / (high - low))
     return profile.withColumns(scaled)
 
 
-def scaled_mean_day(readings: DataFrame) -> DataFrame:
-    """The mean day on a common scale, so that the shapes of its measures can be compared."""
-    return scale_to_unit(mean_day(readings).drop("readings"), list(PROFILE_MEASURES))
+def scaled_mean_day(totals: DataFrame, keys: Sequence[str] = STATION) -> DataFrame:
+    """From `year_hour_totals`, the mean day on a common scale, to compare its measures' shapes."""
+    means = [F.expr(f"try_divide(sum({m}_sum), sum({m}_count)) AS {m}") for m in PROFILE_MEASURES]
+    return scale_to_unit(totals.groupBy(*keys, "heure").agg(*means), list(PROFILE_MEASURES), keys)
 
 
-def mean_day_by_year(readings: DataFrame) -> DataFrame:
-    """Mean temperature per station, calendar year and hour, and the values behind it."""
-    return (
-        readings.where(F.col("date").isNotNull())
-        .groupBy("station_id", F.year("date").alias("annee"), F.hour("date").alias("heure"))
-        .agg(F.count(TEMPERATURE).alias("readings"), F.avg(TEMPERATURE).alias("temp_mean"))
-    )
+def mean_day_by_year(totals: DataFrame, keys: Sequence[str] = STATION) -> DataFrame:
+    """From `year_hour_totals`, each mean temperature and the number of values behind it."""
+    mean = "try_divide(temp_sum, temp_count) AS temp_mean"
+    return totals.selectExpr(*keys, "annee", "heure", "temp_count AS readings", mean)
 
 
-def every_nth_year(readings: DataFrame, step: int = 2) -> DataFrame:
-    """The mean day of each station's first year and every `step`-th after it, by position."""
+def every_nth_year(totals: DataFrame, step: int = 2, keys: Sequence[str] = STATION) -> DataFrame:
+    """From `year_hour_totals`, the mean day of a series' first year and every `step`-th after."""
     return (
-        mean_day_by_year(readings)
-        .withColumn("year_no", F.dense_rank().over(whole_station().orderBy("annee")))
+        mean_day_by_year(totals, keys)
+        .withColumn("year_no", F.dense_rank().over(whole_series(keys).orderBy("annee")))
         .where((F.col("year_no") - 1) % step == 0)
-        .select("station_id", "annee", "heure", "year_no", "temp_mean")
+        .select(*keys, "annee", "heure", "year_no", "temp_mean")
     )
 
 
-def hour_counts(readings: DataFrame) -> DataFrame:
-    """How often each temperature occurs per station and hour; undated rows have a null hour."""
-    return count_values(readings.withColumn("heure", F.hour("date")), _STATION_HOUR, TEMPERATURE)
+def hour_counts(readings: DataFrame, keys: Sequence[str] = STATION) -> DataFrame:
+    """How often each temperature occurs per series and hour; undated rows have a null hour."""
+    return count_values(readings.withColumn("heure", F.hour("date")), [*keys, "heure"], TEMPERATURE)
 
 
-def overall_mean_median(by_hour: DataFrame) -> DataFrame:
-    """From `hour_counts`, the mean and exact median temperature of each station that has one."""
-    return exact_quantiles(by_hour, ["station_id"], _MEDIAN).selectExpr(
-        "station_id", "mean AS moyenne_globale", "median AS mediane_globale"
+def overall_mean_median(by_hour: DataFrame, keys: Sequence[str] = STATION) -> DataFrame:
+    """From `hour_counts`, the mean and exact median temperature of each series that has one."""
+    return exact_quantiles(by_hour, list(keys), _MEDIAN).selectExpr(
+        *keys, "mean AS moyenne_globale", "median AS mediane_globale"
     )
 
 
-def mean_median_by_hour(by_hour: DataFrame) -> DataFrame:
-    """From `hour_counts`, the mean and exact median of each hour beside those of its station.
+def mean_median_by_hour(by_hour: DataFrame, keys: Sequence[str] = STATION) -> DataFrame:
+    """From `hour_counts`, the mean and exact median of each hour beside those of its series.
 
     One pass gives both: each count enters its own hour and an extra group for all hours.
     """
+    group = [*keys, "heure"]
     counts = by_hour.union(by_hour.withColumn("heure", F.lit(_ALL_HOURS)))
-    middles = exact_quantiles(counts, _STATION_HOUR, _MEDIAN)
+    middles = exact_quantiles(counts, group, _MEDIAN)
 
     def overall(name: str) -> Column:
-        return F.max(F.when(F.col("heure") == _ALL_HOURS, F.col(name))).over(whole_station())
+        return F.max(F.when(F.col("heure") == _ALL_HOURS, F.col(name))).over(whole_series(keys))
 
     return (
-        counts.select(_STATION_HOUR)
+        counts.select(group)
         .distinct()
-        .join(middles, _STATION_HOUR, "left")
+        .join(middles, group, "left")
         .select(
-            *_STATION_HOUR,
+            *group,
             F.col("mean").alias("temp_mean"),
             F.col("median").alias("temp_median"),
             (F.col("mean") - F.col("median")).alias("mean_minus_median"),

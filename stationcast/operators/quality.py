@@ -14,12 +14,13 @@ from stationcast.schema import READING_KEY, TEMPERATURE
 REQUEST_DAYS = 3650
 
 
-def missing_counts(readings: DataFrame) -> DataFrame:
-    """Per station and `column_name`: all its `readings` and how many are `missing` that column."""
-    columns = ["date", *measures_of(readings)]
+def missing_counts(tallies: DataFrame) -> DataFrame:
+    """From `tally_days`, per station and `column_name`: its `readings` and those `missing` it."""
+    columns = [name.removesuffix("_values") for name in tallies.columns if name.endswith("_values")]
+    present = [F.sum(f"{name}_values").alias(name) for name in columns]
     return (
-        readings.groupBy("station_id")
-        .agg(F.count("*").alias("readings"), *[F.count(name).alias(name) for name in columns])
+        tallies.groupBy("station_id")
+        .agg(F.sum("readings").alias("readings"), *present)
         .unpivot(["station_id", "readings"], columns, "column_name", "present")
         .selectExpr("station_id", "column_name", "readings", "readings - present AS missing")
     )

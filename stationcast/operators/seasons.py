@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stationcast.functions.calendar import astronomical_season, season_year
 from stationcast.functions.statistics import clamp
+from stationcast.operators.daily import tally_days
 from stationcast.schema import SEASONAL_MEAN, TEMPERATURE
 from stationcast.sources.scratch import materialize
 
@@ -18,17 +19,19 @@ def with_season(readings: DataFrame) -> DataFrame:
     )
 
 
-def seasonal_means(readings: DataFrame) -> DataFrame:
-    """One row per station and season of its history, with the mean temperature."""
+def seasonal_means(tallies: DataFrame) -> DataFrame:
+    """From `tally_days`, one row per station and season, with its mean temperature."""
+    values = F.col(f"{TEMPERATURE}_values")
+    weighted = F.try_divide(F.sum(F.col("temp_mean") * values), F.sum(values))
     # Held between the extremes, the mean of a stuck sensor is exactly its value in every season.
-    mean = clamp(F.avg(TEMPERATURE), F.min(TEMPERATURE), F.max(TEMPERATURE))
+    mean = clamp(weighted, F.min("temp_min"), F.max("temp_max"))
     return (
-        with_season(readings.where(F.col("date").isNotNull()))
+        with_season(tallies.where(F.col("date").isNotNull()))
         .groupBy(SEASON_KEY)
         .agg(
-            F.to_date(F.min("date")).alias("first_day"),
-            F.to_date(F.max("date")).alias("last_day"),
-            F.count(TEMPERATURE).alias("readings"),
+            F.min("date").alias("first_day"),
+            F.max("date").alias("last_day"),
+            F.sum(values).alias("readings"),
             mean.alias(SEASONAL_MEAN),
         )
     )
@@ -53,20 +56,19 @@ def with_seasonal_mean(readings: DataFrame, only: DataFrame | None = None) -> Da
     them if it is small; otherwise it shuffles both sides and can split an oversized season. A
     window would hand each season to one task, however large.
     """
-    means = seasonal_means(readings)
+    means = seasonal_means(tally_days(readings))
     if only is not None:
         means = means.join(only, SEASON_KEY, "left_semi")
     return attach_seasonal_means(readings, materialize(means, "seasonal-means"))
 
 
 def days_of_seasons(seasons: DataFrame) -> DataFrame:
-    """Every `date` of the seasons named by `season_year` and `season`, once."""
-    named = seasons.select("season_year", "season").distinct()
+    """`station_id` and every `date` of the seasons named by `SEASON_KEY`."""
     new_year = F.make_date("season_year", F.lit(1), F.lit(1))
     around = F.sequence(F.date_sub(new_year, 31), F.date_add(new_year, 365))
     return (
-        named.withColumn("date", F.explode(around))
+        seasons.withColumn("date", F.explode(around))
         .where(season_year("date") == F.col("season_year"))
         .where(astronomical_season("date") == F.col("season"))
-        .select("date")
+        .select("station_id", "date")
     )

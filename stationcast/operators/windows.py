@@ -13,9 +13,9 @@ def by_day(keys: Sequence[str] = STATION) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy("date")
 
 
-def whole_station() -> WindowSpec:
-    """All rows of a station."""
-    return Window.partitionBy(*STATION)
+def whole_series(keys: Sequence[str] = STATION) -> WindowSpec:
+    """All rows of a series."""
+    return Window.partitionBy(*keys)
 
 
 def _over_days(keys: Sequence[str], frame: str = "") -> str:
@@ -62,5 +62,5 @@ def runs(
 
 def without_last_days(days: DataFrame, count: int) -> DataFrame:
     """`days` without the `count` calendar days that end with each station's last."""
-    age = F.datediff(F.max("date").over(whole_station()), "date")
+    age = F.datediff(F.max("date").over(whole_series()), "date")
     return days.withColumn("age", age).where(F.col("age") >= count).drop("age")

@@ -32,7 +32,8 @@ def daily_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def temperature_rolling_30d(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's mean temperature, smoothed by a 30-day trailing mean."""
-    return daily.smoothed_temperature(datasets.hourly(spark, data_dir))
+    days = daily.roll_up(datasets.hourly(spark, data_dir), [daily.TEMP_MEAN])
+    return daily.smoothed_temperature(days)
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +44,7 @@ def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seasonal_mean_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's mean temperature in every astronomical season of its history."""
-    return seasonal_means(datasets.hourly(spark, data_dir))
+    return seasonal_means(daily.tally_days(datasets.hourly(spark, data_dir)))
 
 
 def hourly_profile_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +56,7 @@ def hourly_profile_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_profile_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean daily cycles of temperature, humidity and wind, each scaled from 0 to 1."""
-    return profiles.scaled_mean_day(datasets.hourly(spark, data_dir))
+    return profiles.scaled_mean_day(profiles.year_hour_totals(datasets.hourly(spark, data_dir)))
 
 
 def hourly_mean_median(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,12 +71,12 @@ def approx_hourly_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def year_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's mean daily temperature cycle, year by year."""
-    return profiles.mean_day_by_year(datasets.hourly(spark, data_dir))
+    return profiles.mean_day_by_year(profiles.year_hour_totals(datasets.hourly(spark, data_dir)))
 
 
 def alternate_year_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean daily temperature cycle of every second year of each station's history."""
-    return profiles.every_nth_year(datasets.hourly(spark, data_dir))
+    return profiles.every_nth_year(profiles.year_hour_totals(datasets.hourly(spark, data_dir)))
 
 
 def season_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:

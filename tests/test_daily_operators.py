@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stationcast.operators import daily, features, quality
 from stationcast.operators.heatwaves import with_streak
 from stationcast.operators.imputation import impute_medians
-from stationcast.operators.profiles import every_nth_year
+from stationcast.operators.profiles import every_nth_year, year_hour_totals
 from stationcast.operators.selection import time_slices
 from stationcast.operators.windows import rolling_mean
 from stationcast.schema import STATION_SCHEMA
@@ -66,7 +66,8 @@ def test_one_empty_day_costs_nine_usable_days(spark):
 
 def test_alternate_years_go_by_position(spark):
     rows = [reading(1, f"{year}-05-01") for year in (2010, 2011, 2013, 2014, 2016)]
-    assert values(every_nth_year(as_frame(spark, rows)), "annee", "annee") == [2010, 2013, 2016]
+    totals = year_hour_totals(as_frame(spark, rows))
+    assert values(every_nth_year(totals), "annee", "annee") == [2010, 2013, 2016]
 
 
 def test_time_slices_include_both_ends(spark):
