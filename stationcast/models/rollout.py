@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stationcast.functions.calendar import day_calendar, month_day
 from stationcast.functions.heat import ALERT_THRESHOLD
-from stationcast.models.forest import feature_array, to_matrix
+from stationcast.models.forest import Forest, feature_array, to_matrix
 from stationcast.operators.features import LAG_DAYS, is_usable
 
 HORIZON_DAYS = 90
@@ -124,6 +124,11 @@ def roll_forward(days: DataFrame, model: NextDayModel, horizon: int = HORIZON_DA
     )
 
 
+def roll_forest_forward(days: DataFrame, forest: Forest, horizon: int = HORIZON_DAYS) -> DataFrame:
+    """`roll_forward` with a forest. One without trees gives no rows."""
+    return forest.predictable(roll_forward(days, forest, horizon))
+
+
 def dashboard_fields() -> dict[str, Column]:
     """The dashboard's view of a rolled-forward day. `tempMin` is the maximum less the amplitude."""
     prediction = F.col("prediction")

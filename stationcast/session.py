@@ -50,8 +50,10 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-def run_together(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
+def run_together(
+    spark: SparkSession, actions: Sequence[Callable[[], T]], at_most: int | None = None
+) -> list[T]:
     """Submit independent actions at once, so that one's last tasks overlap another's first."""
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(at_most or max(len(actions), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
