@@ -1,6 +1,7 @@
 """The daily cycle: load, enrich and publish."""
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from stationcast.models.forest import DEFAULT_FOREST
 from stationcast.models.trees import ForestSettings
 from stationcast.schema import SEASONAL_MEAN
 from stationcast.session import run_together
-from stationcast.sources.exports import ADDITIVE_FORECAST, FOREST_FORECAST, HOURLY_PROFILE
+from stationcast.sources.exports import ADDITIVE_FORECAST, FOREST_FORECAST, HOURLY_PROFILE, Export
 from stationcast.sources.table import read_table
 
 
@@ -39,10 +40,17 @@ def refresh_dashboard(
 ) -> RefreshReport:
     """Load new responses, update the seasonal means and publish all three exports.
 
-    Every step publishes all or nothing and can be repeated, so after a stop just run it again.
+    No step leaves a table or file half written, and each can be repeated: after a stop, run again.
     """
     load = ingest_responses(spark, source, table, quarantine)
     update_seasonal_means(spark, table)
+    return RefreshReport(load, publish_dashboard(spark, table, output, settings))
+
+
+def publish_dashboard(
+    spark: SparkSession, table: str, output: str, settings: ForestSettings = DEFAULT_FOREST
+) -> ForestReport:
+    """Publish each station's profile and two forecasts as `<output>/<station_id>/<name>.json`."""
     forest, *_ = run_together(
         spark,
         [
@@ -51,7 +59,25 @@ def refresh_dashboard(
             lambda: export_hourly_profile(spark, table, output),
         ],
     )
-    return RefreshReport(load, forest)
+    return forest
+
+
+def published_files(spark: SparkSession, output: str) -> DataFrame:
+    """One row per dashboard file: its `path`, its `records`, and the first and last of them."""
+
+    def files_of(export: Export) -> DataFrame:
+        records = export.read(spark, output)
+        order = records.columns[1]
+        return records.groupBy("station_id").agg(
+            F.lit(export.file_name).alias("file_name"),
+            F.concat_ws("/", "station_id", F.lit(export.file_name)).alias("path"),
+            F.count("*").alias("records"),
+            F.min(order).cast("string").alias("first_record"),
+            F.max(order).cast("string").alias("last_record"),
+        )
+
+    exports = (HOURLY_PROFILE, ADDITIVE_FORECAST, FOREST_FORECAST)
+    return reduce(DataFrame.union, map(files_of, exports))
 
 
 def published_state(spark: SparkSession, table: str, output: str, earlier: DataFrame) -> DataFrame:

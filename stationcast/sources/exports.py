@@ -1,17 +1,20 @@
-"""Dashboard exports: one ordered JSON array of records per station.
+"""Dashboard exports: one ordered JSON array of records per station, at a fixed path.
 
-An export named `forecast` lives in `<folder>/forecast`. Its current version is a folder that holds
-one file under `station_id=<id>/` for each station, so a rerun replaces all stations at once.
+Station 42's export named `forecast` is always the plain file `<folder>/42/forecast.json`. Tasks
+write each file under a hidden name and move it into place, so a reader finds it whole at any time.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stationcast.session import shuffle_partitions
-from stationcast.sources.versions import Versions
+from stationcast.sources import files
 
 
 @dataclass(frozen=True)
@@ -22,36 +25,55 @@ class Export:
     fields: str
     indented: bool = False
 
-    def write(self, records: DataFrame, folder: str) -> str:
-        """Publish `records`, a fixed handful per station, and return where they now lie."""
+    @property
+    def file_name(self) -> str:
+        return f"{self.name}.json"
+
+    def write(self, records: DataFrame, folder: str) -> int:
+        """Publish `records`, a fixed handful per station, and return the number of files.
+
+        A station that had a file and now has no records gets an empty array, not stale figures.
+        """
         spark = records.sparkSession
-        ordered = F.sort_array(F.collect_list(F.struct(*StructType.fromDDL(self.fields).names)))
+        root, file_name = files.make_folder(spark, folder), self.file_name
+        record = F.struct(*StructType.fromDDL(self.fields).names).alias("record")
+        earlier = self._files(spark.read.format("binaryFile"), root).select("station_id")
         options = {"ignoreNullFields": "false", "pretty": str(self.indented).lower()}
         # Creating a file costs more than filling it, so stations are spread over all tasks.
         documents = (
-            records.repartition(shuffle_partitions(spark), "station_id")
+            records.select("station_id", record)
+            .unionByName(earlier, allowMissingColumns=True)
+            .repartition(shuffle_partitions(spark), "station_id")
             .groupBy("station_id")
-            .agg(F.to_json(ordered, options).alias("document"))
+            .agg(F.to_json(F.sort_array(F.collect_list("record")), options).alias("document"))
         )
-        versions = self._versions(spark, folder)
-        version, target = versions.latest() + 1, versions.new_folder()
-        documents.write.partitionBy("station_id").text(versions.path(target))
-        versions.publish(version, {"folders": [target]})
-        return versions.path(target)
 
-    def current_folder(self, spark: SparkSession, folder: str) -> str:
-        """Where the files of the latest complete export lie."""
-        versions = self._versions(spark, folder)
-        return versions.path(versions.describe(versions.latest())["folders"][0])
+        def publish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            store, base = files.open_store(root)
+            draft = f".{file_name}.{TaskContext.get().attemptNumber()}.draft"
+            for batch in batches:
+                for station, document in zip(*batch.to_pydict().values()):
+                    store.create_dir(f"{base}/{station}")
+                    with store.open_output_stream(f"{base}/{station}/{draft}") as file:
+                        file.write(document.encode())
+                    store.move(f"{base}/{station}/{draft}", f"{base}/{station}/{file_name}")
+                yield batch.select(["station_id"])
+
+        return documents.mapInArrow(publish, "station_id BIGINT").count()
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
-        """The records of the latest complete export, with their `station_id`."""
-        schema = StructType.fromDDL(f"station_id BIGINT, {self.fields}")
-        reader = spark.read.schema(schema).options(multiLine=True, mode="FAILFAST")
-        return reader.json(self.current_folder(spark, folder)).select(schema.names)
+        """The published records, with their `station_id`."""
+        reader = spark.read.format("json").schema(self.fields)
+        return self._files(reader.options(multiLine=True, mode="FAILFAST"), folder)
+
+    def _files(self, reader: DataFrameReader, folder: str) -> DataFrame:
+        found = reader.load(folder, recursiveFileLookup=True, pathGlobFilter=self.file_name)
+        return found.select(_station_of_file(), "*").dropna(subset="station_id")
+
 
-    def _versions(self, spark: SparkSession, folder: str) -> Versions:
-        return Versions(spark, f"{folder}/{self.name}")
+def _station_of_file() -> Column:
+    folder = F.element_at(F.split("_metadata.file_path", "/"), -2)
+    return folder.try_cast("bigint").alias("station_id")
 
 
 # The three exports, with the field names that the dashboard expects.

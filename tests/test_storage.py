@@ -12,8 +12,8 @@ from stationcast.jobs.migration import import_table
 from stationcast.schema import HOURLY_SCHEMA
 from stationcast.sources.exports import FOREST_FORECAST, HOURLY_PROFILE
 from stationcast.sources.scratch import scratch_folder, scratch_root
-from stationcast.sources.table import Table, read_table
-from stationcast.sources.versions import StaleVersionError
+from stationcast.sources.table import Table, by_time, read_table, write_table
+from stationcast.sources.versions import StaleVersionError, Versions
 from tests.compare import values
 from tests.weather import as_file, as_frame, reading
 
@@ -23,7 +23,7 @@ ROWS = [reading(1, None, 0.0), reading(1, "2023-05-01", 1.0), reading(1, "2024-0
 @pytest.fixture(params=[False, True], ids=["copied", "in_place"])
 def table(request, spark, tmp_path, trial) -> Table:
     source = as_file(tmp_path / "rows.parquet", ROWS)
-    import_table(spark, source, trial.table, in_place=request.param)
+    import_table(spark, source, trial.table, buckets=1, in_place=request.param)
     return Table.open(spark, trial.table)
 
 
@@ -45,8 +45,9 @@ def test_a_range_of_days_reads_only_its_partitions(spark, table):
     assert temperatures(read_table(spark, table.location, days)) == [1]
 
 
-def test_a_batch_meets_only_the_stored_rows_of_its_days(spark, table):
-    batch = as_frame(spark, [reading(2, "2023-05-02"), reading(2, "2024-05-01 23:00")])
+def test_a_batch_meets_only_the_stored_rows_of_its_stations_and_days(spark, table):
+    others = [reading(1, "2023-05-02"), reading(2, "2023-05-01")]
+    batch = as_frame(spark, [*others, reading(1, "2024-05-01 23:00")])
     assert temperatures(table.read_days_of(batch)) == [2]
     assert temperatures(table.read_days_of(batch.limit(0))) == []
 
@@ -85,8 +86,10 @@ def test_an_export_is_one_ordered_array_per_station_and_a_rerun_replaces_it(spar
         [(1, 13, 2.5, None, 1.0), (2, 0, 0.0, 0.0, 0.0), (1, 2, 1.5, 80.0, None)], schema
     )
     HOURLY_PROFILE.write(records, trial.output)
-    folder = HOURLY_PROFILE.write(records.where("station_id = 1"), trial.output)
-    (document,) = Path(folder).glob("station_id=*/part-*")
+    HOURLY_PROFILE.write(records.where("station_id = 1"), trial.output)
+    document, withdrawn = sorted(Path(trial.output).glob("*/*"))
+    assert document == Path(trial.output, "1", "hourly_profile.json")
+    assert json.loads(withdrawn.read_text()) == []
     assert json.loads(document.read_text()) == [
         {"heure": 2, "temp": 1.5, "humidite": 80.0, "vent": None},
         {"heure": 13, "temp": 2.5, "humidite": None, "vent": 1.0},
@@ -94,6 +97,34 @@ def test_an_export_is_one_ordered_array_per_station_and_a_rerun_replaces_it(spar
     assert values(HOURLY_PROFILE.read(spark, trial.output), "station_id", "heure") == [1, 1]
 
 
+def test_an_export_that_stops_midway_leaves_every_file_whole(spark, trial):
+    def publish(temperature: float) -> None:
+        rows = [(station, 0, temperature, None, None) for station in range(12)]
+        schema = f"station_id BIGINT, {HOURLY_PROFILE.fields}"
+        HOURLY_PROFILE.write(spark.createDataFrame(rows, schema), trial.output)
+
+    publish(1.0)
+    Path(trial.output, "7", ".hourly_profile.json.0.draft").mkdir()
+    with pytest.raises(Exception, match="draft"):
+        publish(2.0)
+    published = values(HOURLY_PROFILE.read(spark, trial.output), "temp", "station_id")
+    assert len(published) == 12 and published[7] == 1 and set(published) <= {1, 2}
+
+
+def test_a_range_of_days_reads_every_bucket_of_its_periods(spark, trial):
+    rows = [reading(n, f"{year}-05-01", year) for n in range(20) for year in (2023, 2024)]
+    write_table(as_frame(spark, rows), trial.table, by_time())
+    in_range = read_table(spark, trial.table, (date(2024, 1, 1), date(2024, 1, 2)))
+    assert temperatures(in_range) == [2024] * 20
+
+
+def test_the_latest_version_is_found_among_any_number(spark, trial):
+    versions = Versions(spark, trial.table)
+    for number in range(20):
+        assert versions.latest() == number
+        versions.publish(number + 1, {})
+
+
 def test_an_export_without_stations_reads_back_empty(spark, trial):
     nothing = spark.createDataFrame([], f"station_id BIGINT, {FOREST_FORECAST.fields}")
     FOREST_FORECAST.write(nothing, trial.output)
