@@ -10,7 +10,17 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationcast.jobs import dashboard, exports, ingest, migration, report, seasonal, upkeep
+from stationcast.jobs import (
+    cleaning,
+    dashboard,
+    exports,
+    ingest,
+    migration,
+    regions,
+    report,
+    seasonal,
+    upkeep,
+)
 from stationcast.plans import named_queries
 from stationcast.session import build_session
 from stationcast.sources.table import PERIODS, write_table
@@ -39,11 +49,14 @@ COMMANDS: dict[str, Callable] = {
     "ingest-json": ingest.ingest_landed,
     "backfill": ingest.backfill,
     "seasonal-means": seasonal.update_seasonal_means,
+    "clean": cleaning.clean_archive,
     "report": report.write_report,
+    "report-regions": regions.write_regional_report,
     "export-profile": exports.export_hourly_profile,
     "export-additive": exports.export_additive_forecast,
     "export-forest": exports.export_forest_forecast,
     "train-forest": exports.train_forest,
+    "publish": dashboard.publish_dashboard,
     "refresh": dashboard.refresh_dashboard,
     "stream-archive": tables.maintain_archive,
     "stream-daily": tables.maintain_daily_summary,
@@ -70,6 +83,9 @@ OPTIONS: dict[str, dict] = {
     "today": {"help": "the last day to request, as YYYY-MM-DD", "type": date.fromisoformat},
     "files_per_batch": {"help": "the most files in one micro-batch", "type": int},
     "period": {"help": "the length of a new table's partitions", "choices": PERIODS},
+    "buckets": {"help": "into how many parts a new table hashes its stations", "type": int},
+    "max_span": {"help": "the most hours between two values that are bridged", "type": int},
+    "keys": {"help": "the columns that name a region", "nargs": "+"},
     "station": {"help": "the station of a dump that has no station_id", "type": int},
     "in_place": {"help": "read the source files where they are", "action": "store_true"},
 }

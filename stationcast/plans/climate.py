@@ -3,13 +3,14 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from stationcast.functions.calendar import month_day_label
 from stationcast.jobs.readings import open_readings
+from stationcast.jobs.regions import write_regional_report
 from stationcast.operators import daily, heatwaves, normals, precipitation
 from stationcast.operators.quality import with_commune
+from stationcast.plans.trial import Trial
 from stationcast.sources import datasets
+from stationcast.sources.table import read_table
 
 
 def _extremes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,9 +30,7 @@ def legacy_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def climate_normals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's normal maximum temperature for every day of the year."""
-    table = normals.normals(daily.daily_maxima(datasets.hourly(spark, data_dir)))
-    day_month = month_day_label(F.col("month_day")).alias("day_month")
-    return table.select("station_id", day_month, "years", "normale")
+    return normals.labelled_normals(daily.daily_maxima(datasets.hourly(spark, data_dir)))
 
 
 def daily_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,3 +86,11 @@ def fair_weather_odds(spark: SparkSession, data_dir: str) -> DataFrame:
 def winter_snow_and_frost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each winter's frost days and solid precipitation, for planning snow clearing."""
     return precipitation.winters(datasets.hourly(spark, data_dir))
+
+
+def regional_climate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the climate of every square degree, its stations pooled, and return its headlines."""
+    output = Trial(spark).output
+    tables = [datasets.location(data_dir, name) for name in (datasets.HOURLY, datasets.STATIONS)]
+    write_regional_report(spark, *tables, output)
+    return read_table(spark, f"{output}/headline_figures")

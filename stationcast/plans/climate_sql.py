@@ -8,10 +8,15 @@ from stationcast.plans.common_sql import (
     HOT_DAYS,
     ISLAND,
     LEGACY_READINGS,
+    LOCATED,
+    NAN_AS_NULL,
     READINGS,
     SEASON,
     SEASON_YEAR,
+    SUMMARY_AGGREGATES,
+    each,
 )
+from stationcast.plans.features_sql import IMPUTED_DAYS
 
 DAILY_SUMMARY = f"WITH {DAYS} SELECT * FROM days"
 
@@ -117,3 +122,39 @@ SELECT station_id, {SEASON_YEAR} AS season_year, count(DISTINCT date::DATE) AS d
     sum(if(precipitation < rain, 0, precipitation - rain)) AS solid_mm
 FROM readings WHERE {SEASON} = 'Hiver' GROUP BY ALL
 """
+
+# Each region's number stands in for a station, so that the statements for stations apply.
+REGIONAL_CLIMATE_REPORT = f"""
+WITH {LOCATED},
+readings AS (
+    SELECT floor(latitude)::INT AS cell_lat, floor(longitude)::INT AS cell_lon,
+        1000 * cell_lat + cell_lon AS station_id, h.station_id AS member, date, {each(NAN_AS_NULL)}
+    FROM hourly_weather h JOIN located l ON h.station_id = l.station_id WHERE date IS NOT NULL
+),
+{CALENDAR},
+days AS (SELECT station_id, date, {SUMMARY_AGGREGATES} FROM on_calendar GROUP BY ALL),
+{IMPUTED_DAYS},
+regions AS (
+    SELECT station_id, cell_lat, cell_lon, count(DISTINCT member) AS stations,
+        nullif(corr(temperature_2m, relative_humidity_2m), 'NaN') AS temp_humidity_r
+    FROM readings GROUP BY ALL
+),
+filled AS (
+    SELECT station_id, count(*) AS days, avg(pressure_mean) AS pressure_mean,
+        sum(filled_monthly + filled_overall)::BIGINT AS filled_cells
+    FROM imputed GROUP BY ALL
+),
+peaks AS (
+    SELECT DISTINCT station_id, max(avg(temp_max)) OVER (PARTITION BY station_id) AS normal_peak
+    FROM days GROUP BY station_id, strftime(date, '%m-%d')
+),
+swings AS (
+    SELECT station_id, max(mean) - min(mean) AS daily_swing
+    FROM (SELECT station_id, hour(date), avg(temperature_2m) AS mean FROM readings GROUP BY ALL)
+    GROUP BY ALL
+)
+SELECT cell_lat, cell_lon, stations, days, filled_cells, pressure_mean, normal_peak, daily_swing,
+    temp_humidity_r
+FROM regions JOIN filled USING (station_id) JOIN peaks USING (station_id)
+JOIN swings USING (station_id)
+"""

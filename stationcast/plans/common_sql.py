@@ -108,3 +108,7 @@ split_days AS (
         if(day_no * 5 <= 4 * count(*) OVER (PARTITION BY station_id), 'train', 'test') AS split
     FROM usable
 )"""
+
+LOCATED = """located AS (
+    SELECT * FROM stations WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+)"""

@@ -24,7 +24,7 @@ _HISTORY = f"""history AS (
 _FILLED = each("coalesce(d.{0}, median(d.{0}) OVER peers) AS {0}", _OPTIONAL)
 _FILLS = each("(d.{0} IS NULL AND count(d.{0}) OVER peers > 0)::INT", _OPTIONAL, " + ")
 
-_IMPUTED = f"""by_month AS (
+IMPUTED_DAYS = f"""by_month AS (
     SELECT station_id, date, {_FILLED}, {_FILLS} AS filled_monthly
     FROM days d WINDOW peers AS (PARTITION BY station_id, month(date))
 ),
@@ -35,10 +35,10 @@ imputed AS (
 
 LAG_ROLLING_FEATURES = f"WITH {DAYS}, {_HISTORY} SELECT * FROM history"
 
-MEDIAN_IMPUTATION = f"WITH {DAYS}, {_IMPUTED} SELECT * FROM imputed"
+MEDIAN_IMPUTATION = f"WITH {DAYS}, {IMPUTED_DAYS} SELECT * FROM imputed"
 
 FOREST_FEATURE_TABLE = f"""
-WITH {HOT_DAYS}, {_HISTORY}, {_IMPUTED}
+WITH {HOT_DAYS}, {_HISTORY}, {IMPUTED_DAYS}
 SELECT station_id, date, target, a.temp_max, a.temp_min, a.temp_mean,
     history.* EXCLUDE (station_id, date, temp_max, temp_min, target),
     a.humidity_mean, a.wind_mean, a.cloud_mean, a.rain_sum,

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from stationcast.jobs import dashboard, exports
 from stationcast.models import additive, evaluation, rollout
-from stationcast.models.forest import fit_to_earlier_days
+from stationcast.models.forest import DEFAULT_FOREST, fit_to_earlier_days
+from stationcast.models.trees import ForestSettings
 from stationcast.models.trend import fit_trend_and_cycle
 from stationcast.operators import daily, features
 from stationcast.operators.heatwaves import forecast_alerts
@@ -14,6 +15,7 @@ from stationcast.plans.trial import Trial
 from stationcast.sources import datasets
 from stationcast.sources.datasets import HOURLY, LEGACY, RESPONSES, location
 from stationcast.sources.exports import ADDITIVE_FORECAST, FOREST_FORECAST
+from stationcast.sources.scratch import materialize
 
 
 def _maxima(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,17 +44,21 @@ def recursive_forecast_rollout(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.select("station_id", "step", "date", *fields)
 
 
-def forest_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_holdout_predictions(
+    spark: SparkSession, data_dir: str, settings: ForestSettings = DEFAULT_FOREST
+) -> DataFrame:
     """The next-day maximum of each held-out day, by one forest fitted to all earlier days."""
     days = _prepared(spark, data_dir)
-    predictions = evaluation.holdout_predictions(days, fit_to_earlier_days(days))
+    predictions = evaluation.holdout_predictions(days, fit_to_earlier_days(days, settings))
     return predictions.select("station_id", "date", "temp_max", "target", "prediction")
 
 
-def forest_holdout_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_holdout_errors(
+    spark: SparkSession, data_dir: str, settings: ForestSettings = DEFAULT_FOREST
+) -> DataFrame:
     """The forest's hold-out errors for each station, beside those of "same as today"."""
     days = _prepared(spark, data_dir)
-    return evaluation.holdout_errors(days, fit_to_earlier_days(days))
+    return evaluation.holdout_errors(days, fit_to_earlier_days(days, settings))
 
 
 def forest_top_features(
@@ -63,39 +69,50 @@ def forest_top_features(
     return evaluation.ranked_features(spark, forest).where(F.col("importance_rank") <= count)
 
 
-def station_forests(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_forests(
+    spark: SparkSession, data_dir: str, settings: ForestSettings = DEFAULT_FOREST
+) -> DataFrame:
     """The hold-out errors of a separate forest for every station."""
-    return evaluation.own_forest_errors(_prepared(spark, data_dir))
+    return evaluation.own_forest_errors(_prepared(spark, data_dir), settings)
 
 
-def forest_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_cross_validation(
+    spark: SparkSession, data_dir: str, settings: ForestSettings = DEFAULT_FOREST
+) -> DataFrame:
     """The forest's errors on each of five consecutive blocks of every station's history."""
-    return evaluation.cross_validate(_prepared(spark, data_dir))
+    return evaluation.cross_validate(_prepared(spark, data_dir), settings=settings)
 
 
-def forest_forecast_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_forecast_export(
+    spark: SparkSession, data_dir: str, settings: ForestSettings = DEFAULT_FOREST
+) -> DataFrame:
     """Export each station's 90-day forest forecast, and read the records back."""
     output = Trial(spark).output
-    exports.export_forest_forecast(spark, location(data_dir, HOURLY), output)
+    exports.export_forest_forecast(spark, location(data_dir, HOURLY), output, settings)
     return FOREST_FORECAST.read(spark, output)
 
 
-def legacy_forest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def legacy_forest_forecast(
+    spark: SparkSession, data_dir: str, settings: ForestSettings = DEFAULT_FOREST
+) -> DataFrame:
     """The forest forecast of a store that was never migrated, with the features that remain."""
     output = Trial(spark).output
-    report = exports.export_forest_forecast(spark, location(data_dir, LEGACY), output)
+    report = exports.export_forest_forecast(spark, location(data_dir, LEGACY), output, settings)
     records = FOREST_FORECAST.read(spark, output)
     return records.withColumn("features_used", F.lit(report.features_used))
 
 
-def forest_rollout_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_rollout_backtest(
+    spark: SparkSession, data_dir: str, settings: ForestSettings = DEFAULT_FOREST
+) -> DataFrame:
     """The forest forecast as it would have been made 90 days ago, beside what happened."""
-    return evaluation.replay_rollout(daily.roll_up(datasets.hourly(spark, data_dir), daily.SUMMARY))
+    days = daily.roll_up(datasets.hourly(spark, data_dir), daily.SUMMARY)
+    return evaluation.replay_rollout(days, settings=settings)
 
 
 def additive_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's maxima as trend, yearly and weekly cycle, to 100 days past its history."""
-    maxima = _maxima(spark, data_dir)
+    maxima = materialize(_maxima(spark, data_dir), "maxima")
     fitted = additive.predict_additive(additive.fit_additive(maxima))
     return daily.with_observed(fitted, maxima, "y").selectExpr(
         "station_id", "date AS ds", "y", "trend", "yearly", "weekly", *additive.INTERVAL
@@ -125,10 +142,12 @@ def forecast_heat_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_commune(alerts, datasets.stations(spark, data_dir))
 
 
-def forecast_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_model_comparison(
+    spark: SparkSession, data_dir: str, settings: ForestSettings = DEFAULT_FOREST
+) -> DataFrame:
     """Which 90-day forecast to trust how far ahead: both models against the plain normal."""
     days = daily.roll_up(datasets.hourly(spark, data_dir), daily.SUMMARY)
-    return evaluation.compare_forecasts(days)
+    return evaluation.compare_forecasts(days, settings=settings)
 
 
 def seasonal_trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,10 +155,22 @@ def seasonal_trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_trend_and_cycle(_maxima(spark, data_dir))
 
 
-def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_refresh(
+    spark: SparkSession, data_dir: str, settings: ForestSettings = DEFAULT_FOREST
+) -> DataFrame:
     """Run the whole daily cycle, and show per station what it stored and published."""
     trial = Trial.on_copy(spark, data_dir, HOURLY)
     source = location(data_dir, RESPONSES)
-    dashboard.refresh_dashboard(spark, source, trial.table, trial.quarantine, trial.output)
+    locations = trial.table, trial.quarantine, trial.output
+    dashboard.refresh_dashboard(spark, source, *locations, settings)
     earlier = datasets.hourly(spark, data_dir)
     return dashboard.published_state(spark, trial.table, trial.output, earlier)
+
+
+def dashboard_publish(
+    spark: SparkSession, data_dir: str, settings: ForestSettings = DEFAULT_FOREST
+) -> DataFrame:
+    """Publish every station's JSON files at their fixed paths, and list what each one holds."""
+    output = Trial(spark).output
+    dashboard.publish_dashboard(spark, location(data_dir, HOURLY), output, settings)
+    return dashboard.published_files(spark, output)

@@ -60,3 +60,21 @@ FROM totals
 LEFT JOIN (SELECT station_id, max(date) AS forest_first FROM ninth_days GROUP BY station_id)
     USING (station_id)
 """
+
+DASHBOARD_PUBLISH = f"""
+WITH {USABLE_DAYS},
+files AS (
+    SELECT station_id, 'hourly_profile.json' AS file_name, count(DISTINCT hour(date)) AS records,
+        min(hour(date))::VARCHAR AS first_record, max(hour(date))::VARCHAR AS last_record
+    FROM readings WHERE date IS NOT NULL GROUP BY station_id
+    UNION ALL
+    SELECT station_id, 'forecast.json', 90, (max(date) + 11)::VARCHAR, (max(date) + 100)::VARCHAR
+    FROM days GROUP BY station_id HAVING count(temp_max) >= 2
+    UNION ALL
+    SELECT station_id, 'forecast_rf.json', 90, (max(date) + 1)::VARCHAR, (max(date) + 90)::VARCHAR
+    FROM usable WHERE EXISTS (FROM split_days WHERE split = 'train') GROUP BY station_id
+)
+SELECT station_id, file_name, station_id || '/' || file_name AS path, records, first_record,
+    last_record
+FROM files
+"""

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationcast.functions.missing import without_nan
-from stationcast.jobs import ingest, migration, seasonal
+from stationcast.jobs import cleaning, ingest, migration, seasonal
 from stationcast.operators.merging import align_to_schema
 from stationcast.operators.revisions import revision_audit
 from stationcast.plans.trial import Trial
 from stationcast.schema import HOURLY_SCHEMA
 from stationcast.sources import datasets, responses
 from stationcast.sources.datasets import HOURLY, LEGACY, RESPONSES, STATIONS, location
-from stationcast.sources.landed import check_lines
+from stationcast.sources.landed import check_lines, land_lines
 from stationcast.sources.table import read_table
 
 
@@ -50,7 +50,7 @@ def response_range_read(
 
 def response_revision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the insert-only loader ignores: stored values that responses would fill or revise."""
-    valid = responses.loadable_responses(datasets.responses(spark, data_dir))
+    valid = responses.valid_responses(datasets.responses(spark, data_dir))
     offered = responses.expand_responses(responses.without_redeliveries(valid))
     return revision_audit(align_to_schema(offered, HOURLY_SCHEMA), datasets.hourly(spark, data_dir))
 
@@ -65,7 +65,7 @@ def archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def landed_json_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly table as first created from JSON Lines files of the landed lines."""
     trial = Trial(spark)
-    datasets.landed_lines(spark, data_dir).select("body").write.text(trial.landing)
+    land_lines(datasets.landed_lines(spark, data_dir), trial.landing)
     ingest.ingest_landed(spark, trial.landing, trial.table, trial.quarantine)
     return trial.rows()
 
@@ -135,3 +135,10 @@ def seasonal_mean_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     seasonal.store_seasonal_means(spark, trial.table)
     ingest.ingest_responses(spark, location(data_dir, RESPONSES), trial.table, trial.quarantine)
     return seasonal.refresh_seasonal_means(spark, trial.table)
+
+
+def hourly_archive_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive as exactly one row per station and hour, with short gaps bridged."""
+    trial = Trial(spark)
+    cleaning.clean_archive(spark, location(data_dir, HOURLY), trial.table, trial.quarantine)
+    return trial.rows()

@@ -12,7 +12,7 @@ from stationcast.plans.common_sql import (
     SEASON_YEAR,
     each,
 )
-from stationcast.schema import OPTIONAL_MEASURES
+from stationcast.schema import MEASURES, OPTIONAL_MEASURES
 
 _INTEGER_CODE = "REPLACE (trunc(weather_code)::INT AS weather_code)"
 _INTEGER_FIELDS = ("station_id", "fetched_s", "start_s", "end_s", "step_s")
@@ -30,11 +30,16 @@ _CHECKED = f"""checked AS (
 ),
 unnested AS (
     SELECT * EXCLUDE ({ALL_MEASURES}),
-        make_timestamp(unnest(range(start_s, end_s, step_s)) * 1000000) AS date,
+        unnest(range(start_s, end_s, step_s)) AS epoch_s,
         {each("unnest({0}) AS {0}")}
     FROM checked WHERE verdict = 'ok'
 ),
-raw_instants AS (SELECT * REPLACE ({each(NAN_AS_NULL)}) FROM unnested),
+raw_instants AS (
+    SELECT * REPLACE ({each(NAN_AS_NULL)}),
+        CASE WHEN epoch_s BETWEEN -62135596800 AND 253402300799
+            THEN make_timestamp(epoch_s * 1000000) END AS date
+    FROM unnested WHERE date IS NOT NULL
+),
 instants AS (SELECT * {_INTEGER_CODE} FROM raw_instants)"""
 
 _INSTANTS = f"""responses AS (
@@ -197,3 +202,39 @@ SELECT station_id, {SEASON_YEAR} AS season_year, {SEASON} AS season,
 FROM (SELECT *, false AS is_new FROM readings UNION ALL SELECT *, true FROM added)
 GROUP BY ALL HAVING added_rows > 0
 """
+
+_SMOOTH = [name for name in MEASURES if name not in ("weather_code", "rain", "precipitation")]
+_NEIGHBOURS = """
+        max(n) FILTER ({0} IS NOT NULL) OVER back AS {0}_n0,
+        min(n) FILTER ({0} IS NOT NULL) OVER ahead AS {0}_n1,
+        last_value({0} IGNORE NULLS) OVER back AS {0}_v0,
+        first_value({0} IGNORE NULLS) OVER ahead AS {0}_v1"""
+_BRIDGED = """coalesce({0}, CASE WHEN {0}_n1 - {0}_n0 <= 6
+    THEN ({0}_v0 * ({0}_n1 - n) + {0}_v1 * (n - {0}_n0)) / ({0}_n1 - {0}_n0) END) AS {0}"""
+
+HOURLY_ARCHIVE_CLEANING = f"""
+WITH {READINGS},
+grid AS (
+    SELECT station_id,
+        unnest(generate_series(date_trunc('hour', min(date)), max(date), INTERVAL 1 HOUR)) AS hour
+    FROM readings GROUP BY station_id
+),
+hours AS (
+    SELECT g.station_id, hour, epoch(hour) / 3600 AS n, count(date) AS readings,
+        {each("first({0} ORDER BY date, {0}) FILTER ({0} IS NOT NULL) AS {0}")}
+    FROM grid g LEFT JOIN readings r
+        ON r.station_id = g.station_id AND date_trunc('hour', date) = hour
+    GROUP BY g.station_id, hour
+),
+surrounded AS (
+    SELECT *, {each(_NEIGHBOURS, _SMOOTH)}
+    FROM hours
+    WINDOW back AS (PARTITION BY station_id ORDER BY n ROWS BETWEEN 6 PRECEDING AND 1 PRECEDING),
+        ahead AS (PARTITION BY station_id ORDER BY n ROWS BETWEEN 1 FOLLOWING AND 6 FOLLOWING)
+)
+SELECT station_id, hour AS date,
+    {", ".join(_BRIDGED.format(name) if name in _SMOOTH else name for name in MEASURES)}, readings,
+    {each("coalesce({0} IS NULL AND {0}_n1 - {0}_n0 <= 6, false)::INT", _SMOOTH, " + ")}
+        AS interpolated
+FROM surrounded
+"""

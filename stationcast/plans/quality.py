@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationcast.operators import quality, selection, sensors, sketches
+from stationcast.operators import daily, geography, quality, selection, sensors, sketches
 from stationcast.sources import datasets
 
 
 def missing_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing values of every column, per station."""
-    return quality.missing_counts(datasets.hourly(spark, data_dir))
+    return quality.missing_counts(daily.tally_days(datasets.hourly(spark, data_dir)))
 
 
 def station_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,6 +16,12 @@ def station_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.coverage(datasets.hourly(spark, data_dir), datasets.stations(spark, data_dir))
 
 
+def nearest_reporting_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every registered place, the nearest station whose weather its council can use."""
+    stations, readings = datasets.stations(spark, data_dir), datasets.hourly(spark, data_dir)
+    return geography.reporting_sources(stations, readings)
+
+
 def archive_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of days without a temperature, which break lags and need fetching again."""
     return quality.temperature_gaps(datasets.hourly(spark, data_dir))

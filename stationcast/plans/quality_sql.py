@@ -7,6 +7,7 @@ from stationcast.plans.common_sql import (
     CALENDAR,
     COMPLETE,
     ISLAND,
+    LOCATED,
     READINGS,
     each,
 )
@@ -87,3 +88,24 @@ FROM readings QUALIFY row_no <= 5
 """
 
 COMPLETE_READINGS = f"WITH {COMPLETE} SELECT * FROM complete"
+
+NEAREST_REPORTING_STATION = f"""
+WITH {READINGS}, {LOCATED},
+sources AS (
+    SELECT station_id AS source_id, latitude AS north, longitude AS east,
+        max(date)::DATE AS source_last_day
+    FROM located JOIN readings USING (station_id)
+    WHERE date IS NOT NULL AND temperature_2m IS NOT NULL GROUP BY ALL
+),
+tied AS (
+    SELECT station_id, source_id, source_last_day, 2 * 6371 * asin(least(1, sqrt(
+        sin(radians(north - latitude) / 2) ^ 2
+        + cos(radians(north)) * cos(radians(latitude)) * sin(radians(east - longitude) / 2) ^ 2
+    ))) AS distance_km
+    FROM located, sources
+    QUALIFY distance_km <= min(distance_km) OVER (PARTITION BY station_id) + 1e-6
+)
+SELECT station_id, commune, source_id, distance_km, source_last_day
+FROM stations LEFT JOIN tied USING (station_id)
+QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY source_id <> station_id, source_id) = 1
+"""

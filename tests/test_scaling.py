@@ -6,17 +6,23 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stationcast.jobs import ingest, migration
 from stationcast.operators import lagged
 from stationcast.operators.merging import fill_from
 from stationcast.operators.revisions import revision_audit
 from stationcast.operators.seasons import with_seasonal_mean
-from stationcast.plans import climate, features, quality
+from stationcast.plans import climate, features, forecasting, loading, quality
+from stationcast.schema import RESPONSE_SCHEMA
+from stationcast.sources.responses import days_covered
 from stationcast.sources.scratch import materialize
+from stationcast.sources.table import Table
+from tests.compare import planned, values
+from tests.weather import as_file, reading, response
 
 
 def final_plan(frame: DataFrame) -> str:
     frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return planned(frame).split("== Initial Plan ==")[0]
 
 
 @pytest.fixture(scope="module")
@@ -90,3 +96,40 @@ def test_the_audit_counts_pairs_without_forming_them(spark):
     pairs = 200_000**2
     expected = (1, "temperature_2m", pairs, 0, pairs - 200_000, 199_999)
     assert revision_audit(versions, versions).collect() == [expected]
+
+
+@pytest.mark.parametrize("in_place", [False, True], ids=["copied", "in_place"])
+def test_a_load_of_one_station_meets_only_its_keys(spark, tmp_path, trial, written_plans, in_place):
+    rows = [reading(n, f"{year}-06-01", 1.0) for n in range(30) for year in (2010, 2016, 2024)]
+    migration.import_table(spark, as_file(tmp_path / "rows", rows), trial.table, in_place=in_place)
+    decade = response(1, 7, "2015-01-01", 87_600, rain=[0.0] * 87_600)
+    source = as_file(tmp_path / "responses.parquet", [decade], RESPONSE_SCHEMA)
+    met = Table.open(spark, trial.table).read_days_of(days_covered(spark.read.parquet(source)))
+    assert values(met, "station_id") == [7, 7]
+
+    report = ingest.ingest_responses(spark, source, trial.table, trial.quarantine)
+    assert report.added_rows == 87_598
+    (load,) = (plan for plan in written_plans if "wanted_station" in plan)
+    assert "GreaterThanOrEqual(station_id,7), LessThanOrEqual(station_id,7)" in load
+    assert re.search(r"LeftAnti.*Exchange hashpartitioning.*BroadcastHashJoin", load, re.DOTALL)
+
+
+def test_the_audit_expands_responses_once_and_prunes_the_store(spark, small_data, written_plans):
+    plans = planned(loading.response_revision_audit(spark, small_data)) + "".join(written_plans)
+    assert plans.count("archive_responses.parquet") == 1
+    (scan,) = re.findall("hourly_weather.parquet.*", plans)
+    assert "GreaterThanOrEqual(station_id" in scan and "GreaterThanOrEqual(date" in scan
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        forecasting.additive_components,
+        forecasting.additive_backtest,
+        forecasting.additive_forecast_export,
+        forecasting.forecast_heat_alerts,
+    ],
+)
+def test_an_additive_query_scans_the_archive_once(spark, awkward_data, written_plans, query):
+    plans = planned(query(spark, awkward_data)) + "".join(written_plans)
+    assert plans.count("hourly_weather.parquet") == 1

@@ -1,26 +1,29 @@
 """The report, the daily cycle and the command line, from end to end."""
 
 import json
+import math
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
 from stationcast import cli
-from stationcast.jobs import dashboard, exports, report
-from stationcast.plans import exploration_sql, quality_sql
-from stationcast.schema import OPTIONAL_MEASURES, RESPONSE_SCHEMA
-from stationcast.sources.exports import FOREST_FORECAST
+from stationcast.jobs import cleaning, dashboard, exports, regions, report
+from stationcast.plans import exploration_sql, forecasting, quality_sql
+from stationcast.schema import OPTIONAL_MEASURES, RESPONSE_SCHEMA, STATION_SCHEMA
+from stationcast.sources.exports import FOREST_FORECAST, Export
 from stationcast.sources.table import read_table
 from tests.awkward_data import UNREADABLE_DATES
-from tests.compare import assert_same_rows, run_sql
-from tests.weather import as_file, as_frame, at, response
+from tests.compare import assert_same_rows, run_sql, values
+from tests.weather import SMALL_FOREST, as_file, as_frame, at, reading, response, series
 
 
-def test_the_report_writes_the_data_behind_every_chart(spark, awkward_data, trial):
+def test_the_report_writes_the_data_behind_every_chart(spark, awkward_data, trial, written_plans):
     statements = vars(exploration_sql) | vars(quality_sql)
     statements["HEADLINE_FIGURES"] = exploration_sql.EXPLORATORY_REPORT
     written = report.write_report(spark, f"{awkward_data}/hourly_weather.parquet", trial.output)
     assert len(written) == 14
+    assert "".join(written_plans).count("hourly_weather.parquet") == 8
     for location in written:
         expected = run_sql(awkward_data, statements[Path(location).name.upper()])
         assert_same_rows(read_table(spark, location), expected)
@@ -35,8 +38,7 @@ def test_the_forest_export_of_an_old_store(spark, awkward_data, trial):
     assert (result.train_rows, result.test_rows) == (29 + 3, 8 + 1)
     assert len(result.top_features) == 15 and 0 < result.mae <= result.rmse
 
-    folder = Path(FOREST_FORECAST.current_folder(spark, trial.output))
-    (text,) = (path.read_text() for path in folder.glob("station_id=20/part-*"))
+    text = Path(trial.output, "20", "forecast_rf.json").read_text()
     records = json.loads(text)
     assert text.count("\n") > 90
     assert [record["date"] for record in records[::89]] == ["2024-04-05", "2024-07-03"]
@@ -46,6 +48,76 @@ def test_the_forest_export_of_an_old_store(spark, awkward_data, trial):
         assert record["ecartNormale"] == pytest.approx(departure, abs=0.15)
 
 
+@pytest.mark.parametrize(
+    "query", [forecasting.forest_forecast_export, forecasting.legacy_forest_forecast]
+)
+def test_weather_that_never_changes_is_forecast_to_stay(spark, tmp_path, query):
+    days = [f"2024-05-{day:02}" for day in range(1, 13)]
+    rows = [reading(1, f"{day} {hour}:00", hour) for day in days for hour in (10, 20)]
+    as_file(tmp_path / "hourly_weather.parquet", rows)
+    old = as_frame(spark, rows).drop(*OPTIONAL_MEASURES)
+    old = old.withColumn("date", old.date.cast("string"))
+    old.write.parquet(f"{tmp_path}/legacy_weather.parquet")
+    records = query(spark, str(tmp_path), SMALL_FOREST)
+    assert values(records, "date")[::89] == ["2024-05-12", "2024-08-09"]
+    assert {row[2:7] for row in records.collect()} == {(20, 10, 20, 35, 0)}
+
+
+def test_a_forest_without_training_rows_leaves_the_last_export(spark, tmp_path, trial):
+    def export(name: str, rows: list[dict]) -> exports.ForestReport:
+        table = as_file(tmp_path / name, rows)
+        return exports.export_forest_forecast(spark, table, trial.output, SMALL_FOREST)
+
+    first = export("long", [*series(1, "2024-05-01", 20), reading(1, "2024-05-09", math.inf)])
+    assert (first.daily_rows, first.first_day, first.last_day) == (20, "2024-05-01", "2024-05-20")
+    assert (first.train_rows, first.infinite_targets, first.exported_files) == (8, 1, 1)
+    published = FOREST_FORECAST.read(spark, trial.output).collect()
+    second = export("short", series(1, "2025-05-01", 9))
+    assert (second.usable_rows, second.train_rows, second.exported_files) == (1, 0, 0)
+    assert FOREST_FORECAST.read(spark, trial.output).collect() == published
+
+
+def test_cleaning_bridges_short_gaps_and_sets_undated_rows_aside(spark, tmp_path, trial):
+    rows = [
+        reading(1, "2024-03-31 00:40", 9.0, rain=1.0),
+        reading(1, "2024-03-31 00:10", 3.0),
+        reading(1, "2024-03-31 00:10", 0.0),
+        reading(1, "2024-03-31 01:30", math.nan),
+        reading(1, "2024-03-31 03:00", 6.0, rain=2.0),
+        reading(1, "2024-03-31 07:59", 10.0),
+        *[reading(1, None, 5.0)] * 2,
+    ]
+    arguments = spark, as_file(tmp_path / "rows", rows), trial.table, trial.quarantine
+    cleaning.clean_archive(*arguments)
+    assert values(trial.rows(), "temperature_2m") == [0, 2, 4, 6, 7, 8, 9, 10]
+    assert cleaning.clean_archive(*arguments, max_span=3) == cleaning.CleaningReport(8, 2)
+    columns = "temperature_2m", "rain", "readings", "interpolated"
+    cleaned = trial.rows().orderBy("date").select(*columns)
+    bridged = [(0, 1, 3, 0), (2, None, 1, 1), (4, None, 0, 1), (6, 2, 1, 0)]
+    assert cleaned.collect() == [*bridged, *[(None, None, 0, 0)] * 3, (10, None, 1, 0)]
+    assert values(read_table(spark, trial.quarantine), "reason") == ["undated"] * 2
+
+
+@pytest.mark.parametrize(
+    ("keys", "region"), [(["cell_lat", "cell_lon"], (45, -1)), (["commune"], ("Vale",))]
+)
+def test_a_region_pools_the_readings_of_its_stations(spark, tmp_path, trial, keys, region):
+    places = [(1, "Vale", 45.2, -0.5), (2, "Vale", 45.9, -1.0), (3, None, 95.0, 0.0)]
+    register = [dict(zip(STATION_SCHEMA.names, place)) for place in places]
+    rows = [
+        reading(1, "2024-05-01 06:00", 10.0, relative_humidity_2m=90.0, surface_pressure=1000.0),
+        reading(2, "2024-05-01 15:00", 20.0, relative_humidity_2m=70.0, surface_pressure=1010.0),
+        reading(2, "2024-05-03 15:00", 30.0, relative_humidity_2m=50.0, surface_pressure=1011.0),
+        reading(1, None, 99.0),
+        *[reading(station, "2024-05-01", 50.0) for station in (3, 4)],
+    ]
+    tables = as_file(tmp_path / "rows", rows), as_file(tmp_path / "list", register, STATION_SCHEMA)
+    result = regions.write_regional_report(spark, *tables, trial.output, keys)
+    assert (len(result.datasets), result.stations_without_region) == (6, 2)
+    (headline,) = read_table(spark, f"{trial.output}/headline_figures").collect()
+    assert tuple(headline) == pytest.approx((*region, 2, 3, 1, 1008, 30, 15, -1))
+
+
 def test_a_cycle_that_stops_at_any_stage_can_be_run_again(spark, tmp_path, trial, crash):
     fortnight = [10 + hour % 24 / 4 + hour / 100 for hour in range(14 * 24)]
     responses = [
@@ -53,10 +125,10 @@ def test_a_cycle_that_stops_at_any_stage_can_be_run_again(spark, tmp_path, trial
         response(2, 2, "2024-05-01", 2, rain=[0.0, 0.1]),
     ]
     source = as_file(tmp_path / "responses.parquet", responses, RESPONSE_SCHEMA)
-    arguments = (spark, source, trial.table, trial.quarantine, trial.output)
+    arguments = (spark, source, trial.table, trial.quarantine, trial.output, SMALL_FOREST)
     with crash(trial.table, survive=1):
         dashboard.refresh_dashboard(*arguments)
-    with crash(f"{trial.output}/forecast_rf"):
+    with patch.object(Export, "write", side_effect=OSError("simulated")), pytest.raises(OSError):
         dashboard.refresh_dashboard(*arguments)
     dashboard.refresh_dashboard(*arguments)
     state = dashboard.published_state(spark, trial.table, trial.output, as_frame(spark, []))
