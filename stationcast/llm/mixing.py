@@ -149,7 +149,7 @@ def _plan_rounding(rated: DataFrame, stretch: float) -> DataFrame:
     """Per source, the `cut` before which all turns round up, and later turns that fill the gap."""
     rounded_down = F.sum(F.floor("rate") * F.col("size"))
     wanted = rated.groupBy("source_no").agg((F.max("target") - rounded_down).alias("wanted"))
-    queue = rated.dropna(subset="turn").groupBy("source_no", "turn").agg(F.sum("size").alias("size"))
+    queue = rated.groupBy("source_no", "turn").agg(F.sum("size").alias("size")).dropna()
     queue = prefix_scan(queue, "source_no", "turn", stretch, sums={"before": "size"})
     place = F.row_number().over(Window.partitionBy("source_no").orderBy("turn"))
     waiting = (

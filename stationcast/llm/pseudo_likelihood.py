@@ -180,7 +180,8 @@ def _changes(
         if shard is not None:
             blocks = range(0, len(total), BLOCK_WEIGHTS)
             changes = [total[block : block + BLOCK_WEIGHTS].tobytes() for block in blocks]
-            yield pa.record_batch({"part": [shard] * len(blocks), "block": blocks, "change": changes})
+            parts = [shard] * len(blocks)
+            yield pa.record_batch({"part": parts, "block": blocks, "change": changes})
 
     return shards.mapInArrow(train, _CHANGES)
 

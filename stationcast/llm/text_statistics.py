@@ -72,8 +72,8 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def _windows(words: Column) -> Column:
-    starting = F.slice(words, 1, F.greatest(F.size(words) - REPEAT_WINDOW + 1, F.lit(0)))
-    return F.transform(starting, lambda _, n: F.concat_ws(" ", F.slice(words, n + 1, REPEAT_WINDOW)))
+    firsts = F.slice(words, 1, F.greatest(F.size(words) - REPEAT_WINDOW + 1, F.lit(0)))
+    return F.transform(firsts, lambda _, n: F.concat_ws(" ", F.slice(words, n + 1, REPEAT_WINDOW)))
 
 
 def _words_in_repeats(windows: Column) -> Column:

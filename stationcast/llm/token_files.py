@@ -7,17 +7,16 @@ documents that cross block borders. Tokens are read once and never shuffled.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationcast.llm.arrays import as_lists
 from stationcast.llm.frames import prefix_scan
 from stationcast.session import shuffle_partitions
+from stationcast.sources.files import open_store
 from stationcast.sources.scratch import materialize
 
 BLOCK_TOKENS = 4 << 20
@@ -34,11 +33,6 @@ class TokenLayout:
     header_bytes: int = 0
 
 
-def open_store(path: str) -> tuple[FileSystem, str]:
-    """The Arrow file system of a path as Spark spells it, and the path within that system."""
-    return FileSystem.from_uri(path if path.startswith("/") else quote(path, safe="/:@"))
-
-
 def list_token_files(spark: SparkSession, folder: str, names: str = "*.bin") -> DataFrame:
     """`path` and `length` of the non-empty files in `folder` that match the glob `names`."""
     listed = spark.read.format("binaryFile").load(folder, pathGlobFilter=names)

@@ -15,7 +15,7 @@ from stationcast.sources.scratch import materialize
 ACTIONS = ("remove", "allow", "block")
 
 # Scheme and user are optional; the groups are the host and the path.
-_URL = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)[^/?#]*([^?#]*)"
+_URL = r"^\s*(?:(?:[A-Za-z][\w+.-]*:)?//)?(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)[^/?#]*([^?#]*)"
 _RULE = ("list_name", "pattern")
 
 
@@ -142,8 +142,8 @@ def _by_day(intervals: DataFrame, probes: DataFrame) -> DataFrame:
     """Each interval once for every day of it on which its pattern was fetched.
 
     That makes the as-of join an equi-join, which Spark can split for a busy host, and in which a
-    capture meets only the entries of its own day. At most one interval of a list and pattern crosses
-    each midnight, so the calendar bounds both sides of the range join here.
+    capture meets only the entries of its own day. At most one interval of a list and pattern
+    crosses each midnight, so the calendar bounds both sides of the range join here.
     """
     first, last, day = F.to_date("valid_from"), F.to_date("valid_to"), F.col("day")
     brief = first.eqNullSafe(last)

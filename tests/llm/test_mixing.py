@@ -17,7 +17,8 @@ WEIGHTS = {"web": 2, "books": 1, "news": 2.3, "rare": 5, None: 0.5}
 @pytest.fixture(scope="module")
 def sized(spark):
     draw = random.Random(0)
-    shapes = {"web": (1500, 5), "books": (200, 7), "news": (700, 4.9), "rare": (9, 4), None: (300, 5)}
+    shapes = {"web": (1500, 5), "books": (200, 7), "news": (700, 4.9)}
+    shapes |= {"rare": (9, 4), None: (300, 5)}
     rows = [
         (source, int(draw.lognormvariate(middle, 0.8)))
         for source, (count, middle) in shapes.items()

@@ -39,7 +39,8 @@ def data_folder(spark, folder, texts: dict) -> str:
 def test_each_stage_acts_on_its_cases_and_leaves_the_rest(spark, tmp_path):
     folder = data_folder(spark, tmp_path, CLEAN | PLANTED)
     dropped = [{200, 201, 202}, {203, 204}, {206}, set()]
-    rewritten = [{}, {}, {205: f"{prose(501, 80)} [removed]"}, {207: f"{prose(502, 300)} token=[secret]"}]
+    cut, masked = f"{prose(501, 80)} [removed]", f"{prose(502, 300)} token=[secret]"
+    rewritten = [{}, {}, {205: cut}, {207: masked}]
     docs, expected = read_table(spark, folder, "documents"), CLEAN | PLANTED
     for (name, stage), gone, changed in zip(corpus_pipeline.STAGES, dropped, rewritten):
         before, docs = docs, materialize(stage(spark, docs, folder), name)

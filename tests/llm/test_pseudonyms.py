@@ -25,13 +25,15 @@ def stand_ins(spark, texts: list[str], key: bytes = KEY) -> list[list[str]]:
     ("text", "expected"),
     [
         ("to ...jö.7@mail.example.com.", [("email", "jö.7@mail.example.com")]),
-        ("+1 (017) 555-7713, 017-555-7713", [("phone", "(017) 555-7713"), ("phone", "017-555-7713")]),
-        ("+33 1 23 45 67 89 or +4915112345678", [("phone", "1 23 45 67 89"), ("phone", "915112345678")]),
+        ("+1 (017) 555-7713,", [("phone", "(017) 555-7713")]),
+        ("017-555-7713", [("phone", "017-555-7713")]),
+        ("+33 1 23 45 67 89", [("phone", "1 23 45 67 89")]),
+        ("+10175557713", [("phone", "0175557713")]),
         ("at 10.0.255.7. Not 1.2.3.4.5 or 300.1.1.1", [("ipv4", "10.0.255.7")]),
         ("4111 1111 1111 1111, not 1234567890123", [("card", "4111 1111 1111 1111")]),
         ("078-05-1120 on 2024-05-17, version 2.0", [("ssn", "078-05-1120")]),
         ("DE89 3704 0044 0532 0130 00", [("iban", "DE89 3704 0044 0532 0130 00")]),
-        ("Dear Mary Vale, Vale", [("given_name", "Mary"), ("surname", "Vale"), ("surname", "Vale")]),
+        ("Dear Mary Vale, Vale", [("given_name", "Mary"), *[("surname", "Vale")] * 2]),
         ("Prof. Dr. Quill met Mary. Then Rome", [("surname", "Quill")]),
     ],
 )
