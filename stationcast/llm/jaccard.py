@@ -1,7 +1,9 @@
 """An exact Jaccard self-join on word shingles, through prefix trees.
 
 1. Equal sets are folded into one class, whose first row stands for all its copies.
-2. The shared shingles of every class are put in one global order, rarest first.
+2. The shared shingles of every class are put in one global order, rarest first. Classes of equal
+   size that differ only in shingles of their own, like pages from one template, have the same
+   partners. They are *twins*, and are folded once more.
 3. Two similar sets have their first common element within a short prefix of both, so a set is sent
    to the leaders of its prefix elements and meets all its partners there.
 4. A leader's sets are cut into blocks. Each task walks the prefix tree of one block with another,
@@ -26,6 +28,7 @@ from stationcast.llm.shingles import shared_shingles
 from stationcast.session import shuffle_partitions
 from stationcast.sources.scratch import materialize
 
+_OWNER = ("row", "first_id", "size", "copies")
 _ELEMENT = ("frequency", "bundle", "leader", "weight")
 _TILE = ("leader", "stored_block", "probing_block")
 _LINKED = ("row", "first_id", "root", "partners")
@@ -60,21 +63,23 @@ def jaccard_groups(docs: DataFrame, settings: JoinSettings = JoinSettings()) ->
     compared whole, other columns are ignored, and an empty table gives no rows.
     """
     sets, bundles = shared_shingles(docs, settings.width, settings.frequent_from)
-    classes = materialize(_classes(sets), "set-classes")
+    each = sets.dropna().withColumns({"first_id": F.col("doc_id"), "copies": F.lit(1)})
+    classes = materialize(_fold(each, "fingerprint", "size"), "set-classes")
     routed = materialize(_ordered_sets(classes, bundles, settings.percent), "ordered-sets")
-    linked = materialize(_join_tiles(_tiles(routed, settings), settings.percent), "linked-sets")
+    twins = materialize(_fold(routed, "shape", "twins_link"), "twin-sets")
+    tiles = _tiles(routed, twins, settings)
+    linked = materialize(_join_tiles(tiles, settings.percent), "linked-sets")
 
-    roots = connected_components(linked.select("first_id", "root"))
-    partners = linked.groupBy("row").agg(F.sum("partners").alias("partners"))
+    near = routed.select("row", "shape").join(_linked_shapes(twins, linked), "shape")
+    alike = F.coalesce("linked_twins", "copies") - 1
     outcome = (
-        classes.join(partners, "row", "left")
-        .where(F.col("partners").isNotNull() | (F.col("copies") > 1))
-        .join(roots, F.col("first_id") == F.col("node"), "left")
+        classes.join(near, "row", "left")
         .select(
             "fingerprint",
             F.coalesce("root", "first_id").alias("component_id"),
-            (F.coalesce("partners", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+            (F.coalesce("partners", F.lit(0)) + alike).alias("n_links"),
         )
+        .where(F.col("n_links") > 0)
     )
     return sets.join(outcome, "fingerprint", "left").select(
         "doc_id",
@@ -104,14 +109,28 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
     return among(surplus, "left_anti").union(once.select("kept.*"))
 
 
-def _classes(sets: DataFrame) -> DataFrame:
+def _fold(sets: DataFrame, *alike: str) -> DataFrame:
+    """One row for all `sets` that are `alike`: their first row, smallest id and all copies."""
+    return sets.groupBy(*alike).agg(
+        F.min("row").alias("row"),
+        F.min("first_id").alias("first_id"),
+        F.sum("copies").alias("copies"),
+    )
+
+
+def _linked_shapes(twins: DataFrame, linked: DataFrame) -> DataFrame:
+    """The shapes with a link: their `root`, their `partners`, and their rows if those link too."""
+    roots = connected_components(linked.select("first_id", "root"))
+    partners = linked.groupBy("row").agg(F.sum("partners").alias("partners"))
     return (
-        sets.where(F.col("fingerprint").isNotNull())
-        .groupBy("fingerprint", "size")
-        .agg(
-            F.min("row").alias("row"),
-            F.min("doc_id").alias("first_id"),
-            F.count("*").alias("copies"),
+        twins.join(partners, "row", "left")
+        .where(F.col("partners").isNotNull() | F.col("twins_link"))
+        .join(roots, F.col("first_id") == F.col("node"), "left")
+        .select(
+            "shape",
+            "partners",
+            F.coalesce("root", "first_id").alias("root"),
+            F.when(F.col("twins_link"), F.col("copies")).alias("linked_twins"),
         )
     )
 
@@ -119,32 +138,36 @@ def _classes(sets: DataFrame) -> DataFrame:
 def _ordered_sets(classes: DataFrame, bundles: DataFrame, percent: int) -> DataFrame:
     """The classes that can have a partner, with their elements and the leaders of their prefix.
 
-    An element is in the prefix if it and those after it weigh enough for a link.
+    An element is in the prefix if it and those after it weigh enough for a link. Twins have the
+    same 128-bit `shape`, and `twins_link` says whether they are similar to each other.
     """
-    owner = ("row", "first_id", "size", "copies")
     elements = (
         bundles.repartition("row")
         .groupBy("row", "frequency", "bundle", "leader")
         .agg(F.sum("weight").alias("weight"))
-        .join(classes.select(*owner), "row")
+        .join(classes.select(*_OWNER), "row")
     )
     from_the_end = Window.partitionBy("row").orderBy(F.desc("frequency"), F.desc("bundle"))
     in_prefix = 100 * F.sum("weight").over(from_the_end) >= percent * F.col("size")
+    size, shared, held = F.col("size"), F.sum("weight"), F.sort_array(F.collect_list("bundle"))
     return (
         elements.withColumn("prefix_leader", F.when(in_prefix, F.col("leader")))
-        .groupBy(*owner)
+        .groupBy(*_OWNER)
         .agg(
             F.flatten(F.collect_list(F.array(*_ELEMENT))).alias("elements"),
             F.collect_set("prefix_leader").alias("leaders"),
             F.count("*").alias("length"),
+            F.array(F.xxhash64(size, held), F.xxhash64(held, size)).alias("shape"),
+            (100 * shared >= percent * (2 * size - shared)).alias("twins_link"),
         )
         .where(F.size("leaders") > 0)
     )
 
 
-def _tiles(routed: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Each set once for every pair of its leaders' blocks that includes its own block."""
-    members = routed.withColumn("leader", F.explode("leaders")).drop("leaders")
+def _tiles(routed: DataFrame, twins: DataFrame, settings: JoinSettings) -> DataFrame:
+    """The first of all twins, once for every pair of its leaders' blocks that includes its own."""
+    members = routed.drop("first_id", "copies").join(twins, "row")
+    members = members.select(*_OWNER, "elements", "length", F.explode("leaders").alias("leader"))
     needed = F.greatest(
         F.count("*") / settings.block_sets, F.sum("length") / settings.block_elements
     )

@@ -178,7 +178,7 @@ def _plan_rounding(rated: DataFrame, stretch: float) -> DataFrame:
 
     first = F.col("waiting")[0]
     start = F.struct(first["gap"].alias("gap"), F.array().cast("array<double>").alias("turns"))
-    return wanted.join(F.broadcast(waiting), "source_no", "left").select(
+    return wanted.join(waiting, "source_no", "left").select(
         "source_no",
         F.coalesce(first["turn"], F.lit(math.inf)).alias("cut"),
         F.aggregate("waiting", start, fill, finish).alias("fillers"),

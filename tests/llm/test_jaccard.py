@@ -42,8 +42,16 @@ def texts() -> list[str | None]:
     family = [edited(prose(2, 100), draw.randrange(5), draw) for _ in range(60)]
     chain = [" ".join(prose(3, 400).split()[shift : shift + 60]) for shift in range(0, 200, 7)]
     boilerplate = [f"{prose(10 + n, n)} {footer}" for n in range(30)]
+    # Twins that link with each other, that link only through the bare text, and that never link.
+    templates = [(prose(4, 44), 2), (prose(5, 44), 10), (prose(6, 44), 10)]
+    twins = [
+        " ".join([text, *(f"{name}{k}" for k in range(own))])
+        for text, own in templates
+        for name in "tuv"
+    ]
     exactly_at_the_limit = ["a b c d e f g", "A  b c d e f g\nh", "É b", "é b"]
     everything = [*family, *chain, *boilerplate, *exactly_at_the_limit, *ODD_TEXTS, *family[:9]]
+    everything += [*twins, twins[0], twins[3], twins[6], prose(5, 44)]
     everything += [long, edited(long, 500, draw), edited(long, 3000, draw)]
     return draw.sample(everything, len(everything))
 
@@ -81,6 +89,12 @@ def test_the_tree_walk_prunes_no_similar_pair(members, percent):
     assert {(one, other) for one, others in found for other in others} == expected
 
 
+def test_pages_from_one_template_are_compared_once(spark):
+    pages = spark.range(30_000).selectExpr("id AS doc_id", f"concat('{prose(1, 60)} ', id) AS text")
+    groups = jaccard_groups(pages, JoinSettings(block_sets=2)).drop("doc_id")
+    assert groups.groupBy(groups.columns).count().collect() == [(57, 0, 29_999, 30_000)]
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text = prose(1, 50)
     rows = [(5, text), (3, f"{text} more"), (3, f"{text} more"), (None, text), (8, None), (9, "")]
