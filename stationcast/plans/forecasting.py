@@ -62,10 +62,13 @@ def forest_holdout_errors(
 
 
 def forest_top_features(
-    spark: SparkSession, data_dir: str, count: int = exports.TOP_FEATURES
+    spark: SparkSession,
+    data_dir: str,
+    settings: ForestSettings = DEFAULT_FOREST,
+    count: int = exports.TOP_FEATURES,
 ) -> DataFrame:
     """The features whose splits remove the most of the forest's squared error."""
-    forest = fit_to_earlier_days(_prepared(spark, data_dir))
+    forest = fit_to_earlier_days(_prepared(spark, data_dir), settings)
     return evaluation.ranked_features(spark, forest).where(F.col("importance_rank") <= count)
 
 

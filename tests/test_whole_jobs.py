@@ -31,7 +31,7 @@ def test_the_report_writes_the_data_behind_every_chart(spark, awkward_data, tria
 
 def test_the_forest_export_of_an_old_store(spark, awkward_data, trial):
     table = f"{awkward_data}/legacy_weather.parquet"
-    result = exports.export_forest_forecast(spark, table, trial.output)
+    result = exports.export_forest_forecast(spark, table, trial.output, SMALL_FOREST)
     assert (result.features_used, result.absent_measures) == (29, list(OPTIONAL_MEASURES))
     assert result.unreadable_dates == len(UNREADABLE_DATES) + 3
     assert (result.daily_rows, result.usable_rows) == (45 + 12, 37 + 4)
