@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from stationcast.llm.arrays import equal_runs, offsets_of
 from stationcast.llm.frames import with_fields
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 # What a row counts for besides its text, so that a slice of short texts has few rows too.
 ROW_BYTES = 256
 MAX_MODEL_BYTES = 256 << 20
@@ -30,6 +30,8 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     starts = offsets_of(pc.binary_length(texts).to_numpy() + ROW_BYTES)[:-1]
     for first, rows in zip(*equal_runs(starts // limit)):
         yield slice(int(first), int(first + rows))
+    # Workers outlive their tasks, and Arrow would keep its largest ever allocation in each.
+    pa.default_memory_pool().release_unused()
 
 
 def annotate(

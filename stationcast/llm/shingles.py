@@ -61,8 +61,8 @@ class _Chunk:
 def _chunks(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple]:
     for batch in batches:
         for part in slices(batch["text"], CHUNK_BYTES):
-            rows = batch[part]
-            sets = shingle_sets(rows["text"], width)
+            rows, texts = batch[part], batch["text"][part]
+            sets = [own for piece in slices(texts) for own in shingle_sets(texts[piece], width)]
             fingerprints = [
                 xxhash.xxh3_128_digest(shingles) if named and len(shingles) else None
                 for shingles, named in zip(sets, rows["doc_id"].is_valid().to_pylist())
@@ -154,12 +154,24 @@ def _deal(rows: pa.RecordBatch, chunk: _Chunk, census: _Census, buckets: int) ->
     )
 
 
+def _shared_in_order(shingles: np.ndarray, census: _Census) -> np.ndarray:
+    """The positions of the shingles that are repeated here or frequent, sorted by shingle."""
+    order = np.argsort(shingles)
+    ordered = shingles[order]
+    shared, _ = arrays.find_sorted(census.shingles, ordered)
+    repeated = ordered[1:] == ordered[:-1]
+    shared[1:] |= repeated
+    shared[:-1] |= repeated
+    return order[shared]
+
+
 def _bundle(packed: pa.Table, census: _Census) -> pa.RecordBatch:
     """The bundles of shared shingles in one bucket's postings, once for each text that has them."""
     postings = np.frombuffer(b"".join(packed["postings"].to_pylist()), POSTING)
     lengths = pc.binary_length(packed["postings"]).to_numpy() // POSTING.itemsize
-    order = np.argsort(postings["shingle"])
-    rows = (np.repeat(packed["row"].to_numpy(), lengths) + postings["offset"])[order]
+    order = _shared_in_order(postings["shingle"], census)
+    chunks = np.searchsorted(np.cumsum(lengths), order, "right")
+    rows = packed["row"].to_numpy()[chunks] + postings["offset"][order]
     shingles = postings["shingle"][order]
     starts, counts = arrays.equal_runs(shingles)
 
@@ -171,9 +183,7 @@ def _bundle(packed: pa.Table, census: _Census) -> pa.RecordBatch:
     bundles[frequent] = census.shingles[listed]
     leaders[frequent] = census.leaders[listed]
 
-    shared = np.flatnonzero(frequencies > 1)
-    _, firsts, weights = np.unique(bundles[shared], return_index=True, return_counts=True)
-    chosen = shared[firsts]
+    _, chosen, weights = np.unique(bundles, return_index=True, return_counts=True)
     holders = counts[chosen]
     return _padded(
         _STORED,
