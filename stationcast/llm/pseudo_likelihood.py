@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from stationcast.llm.arrays import offsets_of, piece_sums, ranges
 from stationcast.llm.batches import SLICE_BYTES, annotate, share, slices, whole_text
 from stationcast.llm.window_network import EDGE, WindowNetwork, huffman_tree
-from stationcast.llm.words import WITH_PUNCTUATION, split_words
+from stationcast.llm.words import SPACED, WITH_PUNCTUATION, split_words
 from stationcast.sources.scratch import materialize
 
 UNKNOWN = 1
@@ -29,7 +29,10 @@ RESOLUTION = 2.0**-14
 BLOCK_WEIGHTS = 8192
 FAN_IN = 256
 
-_SCORES = "n_tokens long, n_unknown long, log_likelihood double, pseudo_perplexity double"
+_SCORES = (
+    "n_tokens long, n_unknown long, log_likelihood double, pseudo_perplexity double, "
+    "nats_per_word double"
+)
 _CHANGES = "part long, block long, change binary"
 
 
@@ -77,11 +80,13 @@ class MaskedModel:
         total = piece_sums(self.network.log_probabilities(tokens, at), counts)
         total -= unknown * np.log(self.unknown_types + 1)
         perplexity = np.exp(-total / np.maximum(counts, 1))
+        per_word = -total / np.maximum(split_words(texts, SPACED).counts, 1)
         return {
             "n_tokens": counts,
             "n_unknown": unknown,
             "log_likelihood": total,
             "pseudo_perplexity": pa.array(perplexity, mask=counts == 0),
+            "nats_per_word": pa.array(per_word, mask=counts == 0),
         }
 
 
@@ -106,11 +111,14 @@ def fit_masked_model(
 
 
 def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
-    """Add `n_tokens`, `n_unknown`, `log_likelihood` and `pseudo_perplexity`, without a shuffle.
+    """Add `n_tokens`, `n_unknown`, `log_likelihood`, `pseudo_perplexity` and `nats_per_word`.
 
     Every token of the whole text is masked in turn, and `log_likelihood` sums the natural logs of
-    their probabilities given both sides. Unknown tokens share one probability evenly. A null or
-    empty text has no tokens, a log-likelihood of 0 and no perplexity. Equal texts score alike.
+    their probabilities given both sides. Unknown tokens share one probability evenly. Perplexity is
+    per token; `nats_per_word` is the better rank, as predictable punctuation cannot dilute it.
+
+    A null or empty text has no tokens, a log-likelihood of 0 and neither ratio. Each row is scored
+    by its text alone, so equal texts score alike, and nothing is shuffled.
     """
     shared = share(docs.sparkSession, model)
     return annotate(docs, lambda texts: shared.value.score(texts), _SCORES)

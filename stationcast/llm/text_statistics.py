@@ -20,13 +20,14 @@ COUNTED_CHARACTERS = {
 COUNTS = (
     "n_words",
     "word_chars",
-    "n_distinct_words",
+    "n_stutters",
     "n_repeat_words",
     "n_lines",
     "n_dup_lines",
     *COUNTED_CHARACTERS,
 )
-# Each ratio's numerator and denominator.
+# Each ratio's numerator and denominator. None drifts with a text's length, so that a rule learned
+# from short documents also holds for long ones.
 RATIOS = {
     "symbol_share": ("n_symbols", "word_chars"),
     "capital_share": ("n_capitals", "word_chars"),
@@ -34,7 +35,7 @@ RATIOS = {
     "exclamations_per_word": ("n_exclamations", "n_words"),
     "repeat_word_share": ("n_repeat_words", "n_words"),
     "dup_line_share": ("n_dup_lines", "n_lines"),
-    "distinct_word_share": ("n_distinct_words", "n_words"),
+    "stutter_share": ("n_stutters", "n_words"),
     "mean_word_length": ("word_chars", "n_words"),
     "words_per_line": ("n_words", "n_lines"),
 }
@@ -44,8 +45,9 @@ def with_text_statistics(docs: DataFrame) -> DataFrame:
     """Add the `COUNTS` and `RATIOS` of each whole text, without a shuffle.
 
     Words lie between ASCII white space, lines are those with a word, and characters are code
-    points. `n_dup_lines` counts lines equal to an earlier one, and `n_repeat_words` the words in a
-    run of five that occurs more than once. All are 0 for a null or empty text.
+    points. `n_dup_lines` counts lines equal to an earlier one, `n_stutters` words equal to the one
+    before, and `n_repeat_words` the words in a run of five that occurs more than once. All are 0
+    for a null or empty text.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
 
@@ -53,7 +55,7 @@ def with_text_statistics(docs: DataFrame) -> DataFrame:
         counts = {
             "n_words": F.size(words),
             "word_chars": F.length(F.concat_ws("", words)),
-            "n_distinct_words": F.size(F.array_distinct(words)),
+            "n_stutters": F.size(F.filter(words, lambda word, n: word == F.get(words, n - 1))),
             "n_repeat_words": _once(_windows(words), _words_in_repeats),
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),

@@ -63,12 +63,12 @@ def test_the_first_rule_that_applies_is_named(spark):
 def test_junk_like_the_labelled_junk_is_rejected(spark):
     # The junk is prose that was corrupted on purpose for this test.
     spoil = [str, str, str.upper, lambda text: text.replace(" ", " | ")]
-    texts = [spoil[n % 4](prose(n, 20 + n)) for n in range(160)]
+    texts = [spoil[n % 4](prose(n, 20 + n)) for n in range(160)] + [prose(160, 30_000)]
     labels = [(n, int(n % 4 < 2)) for n in range(80)] + [(None, 0), (81, None), (0, 1), (999, 0)]
     statistics = with_text_statistics(with_clashes(as_docs(spark, texts)))
     rules = learn_quality_rules(statistics, with_clashes(as_rows(spark, labels, LABELS)))
     kept = [row.kept for row in in_order(judge_quality(statistics, rules))]
-    assert kept == [n % 4 < 2 for n in range(160)]
+    assert kept == [n % 4 < 2 for n in range(161)]
 
 
 def test_without_labels_only_the_fixed_rules_apply(spark):

@@ -11,12 +11,13 @@ from tests.compare import assert_same_rows, run_sql
 
 
 @pytest.fixture(scope="module")
-def beside_documents(spark, small_data):
+def beside_documents(spark, data_root):
     """Runs a query, and returns its one row per document joined to that document."""
-    documents = pd.read_parquet(f"{small_data}/documents.parquet")
+    folder = data_root / "sf0.01"
+    documents = pd.read_parquet(folder / "documents.parquet")
 
     def run(query) -> pd.DataFrame:
-        result = query(spark, small_data).toPandas()
+        result = query(spark, str(folder)).toPandas()
         assert sorted(result.doc_id) == sorted(documents.doc_id)
         return result.merge(documents, on="doc_id", suffixes=("", "_given"))
 
