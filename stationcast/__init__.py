@@ -6,6 +6,6 @@ from pyspark import cloudpickle
 
 __version__ = "0.1.0"
 
-# The few functions that run in Python workers travel with their tasks, so executors need only
-# NumPy, pandas and Arrow, not a copy of this package.
+# The functions that run in Python workers travel with their tasks, so executors need only
+# this package's dependencies, not a copy of it.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

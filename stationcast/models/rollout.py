@@ -1,8 +1,6 @@
 """Forecasting many days ahead with a next-day model, by feeding each prediction back."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -30,27 +28,8 @@ _MOVED_ON = {
 }
 
 
-class NextDayModel(Protocol):
-    """Anything that predicts tomorrow's maximum from a matrix of its `features`."""
-
-    features: Sequence[str]
-
-    def predict(self, inputs: np.ndarray) -> np.ndarray: ...
-
-
-@dataclass(frozen=True)
-class ReturnToNormal:
-    """A baseline rule: tomorrow keeps `persistence` of today and takes the rest from the normal."""
-
-    persistence: float = 0.7
-    features = ("temp_max", _NORMAL)
-
-    def predict(self, inputs: np.ndarray) -> np.ndarray:
-        return inputs @ [self.persistence, 1 - self.persistence]
-
-
 def _feed_back(
-    model: NextDayModel, names: Sequence[str], anchors: np.ndarray, steps: np.ndarray
+    forest: Forest, names: Sequence[str], anchors: np.ndarray, steps: np.ndarray
 ) -> np.ndarray:
     """The predictions by station and step. All stations of a batch advance together."""
     state = dict(zip(names, anchors.T))
@@ -65,7 +44,7 @@ def _feed_back(
             _NORMAL: normal,
             "ecart_normale": latest - normal,
         }
-        latest = model.predict(np.column_stack([state[name] for name in model.features]))
+        latest = forest.predict(np.column_stack([state[name] for name in forest.features]))
         predictions.append(latest)
     return np.column_stack(predictions)
 
@@ -92,19 +71,41 @@ def _anchors(days: DataFrame, names: Sequence[str], horizon: int) -> DataFrame:
     )
 
 
-def roll_forward(days: DataFrame, model: NextDayModel, horizon: int = HORIZON_DAYS) -> DataFrame:
+def roll_forward(days: DataFrame, forest: Forest, horizon: int = HORIZON_DAYS) -> DataFrame:
     """Predict `horizon` days past each station's last usable day among feature `days`.
 
     Only the maximum, what derives from it and the calendar move; other features stay as on the
     anchor. A day without a normal takes the running maximum for one. Each row has the `step`, its
-    `date`, `prediction`, `normale` and `amplitude`, and the station's `anchor_max`.
+    `date`, `prediction`, `normale` and `amplitude`, and the station's `anchor_max`. A forest
+    without trees gives no rows.
     """
-    names = list(dict.fromkeys(("temp_max", "temp_min", *model.features)))
+    names = list(dict.fromkeys(("temp_max", "temp_min", *forest.features)))
 
     @F.arrow_udf("array<double>")
     def predict(state: pa.Array, steps: pa.Array) -> pa.Array:
         known = to_matrix(steps).reshape(len(steps), horizon, len(_PER_STEP))
-        return pa.array(list(_feed_back(model, names, to_matrix(state), known)), from_pandas=True)
+        return pa.array(list(_feed_back(forest, names, to_matrix(state), known)), from_pandas=True)
+
+    anchors = forest.predictable(_anchors(days, names, horizon))
+    return _days_ahead(anchors, predict("anchor.state", F.flatten("steps")))
+
+
+def return_to_normal(
+    days: DataFrame, persistence: float = 0.7, horizon: int = HORIZON_DAYS
+) -> DataFrame:
+    """Like `roll_forward`, by a baseline rule that blends each day with the next one's normal."""
+
+    def extend(path: Column, step: Column) -> Column:
+        latest = F.element_at(path, -1)
+        normal = F.coalesce(step[_PER_STEP.index(_NORMAL)], latest)
+        return F.concat(path, F.array(persistence * latest + (1 - persistence) * normal))
+
+    from_anchor = F.aggregate("steps", F.array("anchor.temp_max"), extend)
+    return _days_ahead(_anchors(days, (), horizon), F.slice(from_anchor, 2, horizon))
+
+
+def _days_ahead(anchors: DataFrame, path: Column) -> DataFrame:
+    """One row for each prediction in every anchor's `path`."""
 
     def describe(prediction: Column, index: Column) -> Column:
         before = F.when(index == 0, F.col("anchor.temp_max")).otherwise(F.get("path", index - 1))
@@ -117,16 +118,9 @@ def roll_forward(days: DataFrame, model: NextDayModel, horizon: int = HORIZON_DA
             (before - F.col("anchor.temp_min")).alias("amplitude"),
         )
 
-    return (
-        _anchors(days, names, horizon)
-        .withColumn("path", predict("anchor.state", F.flatten("steps")))
-        .select("station_id", F.inline(F.transform("path", describe)))
-    )
-
-
-def roll_forest_forward(days: DataFrame, forest: Forest, horizon: int = HORIZON_DAYS) -> DataFrame:
-    """`roll_forward` with a forest. One without trees gives no rows."""
-    return forest.predictable(roll_forward(days, forest, horizon))
+    # As a generator's output, the path is computed once and not again for each of its days.
+    with_path = anchors.withColumn("path", F.explode(F.array(path)))
+    return with_path.select("station_id", F.inline(F.transform("path", describe)))
 
 
 def dashboard_fields() -> dict[str, Column]:

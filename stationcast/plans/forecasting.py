@@ -39,7 +39,7 @@ def baseline_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 def recursive_forecast_rollout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ninety days of a rule that returns to normal, fed back just as the forest is."""
     days = _temperature_features(spark, data_dir)
-    forecast = rollout.roll_forward(days, rollout.ReturnToNormal())
+    forecast = rollout.return_to_normal(days)
     fields = [value.alias(name) for name, value in rollout.dashboard_fields().items()]
     return forecast.select("station_id", "step", "date", *fields)
 

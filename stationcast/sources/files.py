@@ -1,5 +1,6 @@
 """Small file operations through Hadoop, so that any location Spark can write to will do."""
 
+import re
 from urllib.parse import quote
 from uuid import uuid4
 
@@ -49,7 +50,8 @@ def total_bytes(spark: SparkSession, pattern: str) -> int:
 
 def open_store(location: str) -> tuple[FileSystem, str]:
     """The Arrow file system and path of an `absolute` location, for Python tasks."""
-    return FileSystem.from_uri(location if location.startswith("/") else quote(location, "/:@"))
+    uri = quote(re.sub("^s3a:", "s3:", location), "/:@")
+    return FileSystem.from_uri(location if location.startswith("/") else uri)
 
 
 def read_text(spark: SparkSession, location: str) -> str:
