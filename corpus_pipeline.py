@@ -4,10 +4,13 @@ Each stage takes a session, all the documents that the one before kept, and the
 but the last return the columns that they were given, and an empty table passes through them all.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationcast.llm.decontamination import decontaminate
+from stationcast.llm.frames import unused_name
 from stationcast.llm.jaccard import drop_near_duplicates
 from stationcast.llm.language import fit_language_identifier, identify_language
 from stationcast.llm.markov import fit_randomness_model
@@ -43,12 +46,14 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Null, empty and clean texts stay as they are.
     """
-    return _remeasured(decontaminate(docs, read_table(spark, sf_dir, "benchmark")))
+    benchmark = read_table(spark, sf_dir, "benchmark")
+    return _edited(docs, lambda rows: decontaminate(rows, benchmark))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put a marker in place of every credential. All rows stay, and null texts stay null."""
-    return _remeasured(redact_secrets(docs, fit_randomness_model(identifier_samples(docs))))
+    model = fit_randomness_model(identifier_samples(docs))
+    return _edited(docs, lambda rows: redact_secrets(rows, model))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -77,7 +82,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _remeasured(docs: DataFrame) -> DataFrame:
+def _edited(docs: DataFrame, edit: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """`edit(docs)`, with `n_chars` brought up to date wherever a text's length has changed."""
     if "n_chars" not in docs.columns:
-        return docs
-    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+        return edit(docs)
+    before, length = unused_name(docs, "length"), F.length("text")
+    n_chars = F.when(F.col(before) != length, length).otherwise(F.col("n_chars"))
+    return edit(docs.withColumn(before, length)).withColumn("n_chars", n_chars).drop(before)
