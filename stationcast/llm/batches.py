@@ -14,6 +14,9 @@ from pyspark.sql.types import StructType
 from stationcast.llm.arrays import equal_runs, offsets_of
 from stationcast.llm.frames import with_fields
 
+# Spark sends Python up to 64 MB at once, and both sides of every task hold several such buffers.
+BATCH_BYTES = 6 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 SLICE_BYTES = 1 << 20
 # What a row counts for besides its text, so that a slice of short texts has few rows too.
 ROW_BYTES = 256
@@ -34,6 +37,18 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     pa.default_memory_pool().release_unused()
 
 
+def _bound_batches(spark: SparkSession) -> None:
+    """Unless the session has its own limit, have it send texts in batches of `BATCH_BYTES`."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
+def map_texts(texts: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
+    """`mapInArrow` over batches of bounded size."""
+    _bound_batches(texts.sparkSession)
+    return texts.mapInArrow(function, schema)
+
+
 def annotate(
     docs: DataFrame, kernel: Callable[..., Mapping], schema: str, *inputs: Column
 ) -> DataFrame:
@@ -41,6 +56,7 @@ def annotate(
 
     Only those columns travel to Python, and nothing is shuffled.
     """
+    _bound_batches(docs.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_type = to_arrow_type(fields)
 

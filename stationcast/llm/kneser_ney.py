@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationcast.llm import arrays
-from stationcast.llm.batches import slices, whole_text
+from stationcast.llm.batches import map_texts, slices, whole_text
 from stationcast.sources.scratch import materialize
 
 SPACE = ord(" ")
@@ -147,7 +147,7 @@ def _count_grams(samples: DataFrame, order: int) -> DataFrame:
                     yield pa.record_batch(columns, names=["lang", "gram", "n"])
 
     texts = samples.select("lang", whole_text())
-    counted = texts.mapInArrow(count, "lang string, gram string, n long")
+    counted = map_texts(texts, count, "lang string, gram string, n long")
     return counted.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationcast.llm.arrays import offsets_of, piece_sums, ranges
-from stationcast.llm.batches import SLICE_BYTES, annotate, share, slices, whole_text
+from stationcast.llm.batches import SLICE_BYTES, annotate, map_texts, share, slices, whole_text
 from stationcast.llm.window_network import EDGE, WindowNetwork, huffman_tree
 from stationcast.llm.words import SPACED, WITH_PUNCTUATION, split_words
 from stationcast.sources.scratch import materialize
@@ -132,7 +132,7 @@ def _untrained_model(texts: DataFrame, settings: TrainingSettings) -> tuple[Mask
                 tokens, counts = words.values.value_counts().flatten()
                 yield pa.record_batch({"token": tokens.cast(pa.binary()), "n": counts})
 
-    counted = texts.select("text").mapInArrow(count, "token binary, n long")
+    counted = map_texts(texts.select("text"), count, "token binary, n long")
     counted = materialize(counted.groupBy("token").agg(F.sum("n").alias("n")), "token-counts")
     n_types, n_tokens = counted.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     frequent = (

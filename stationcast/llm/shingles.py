@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from stationcast.llm import arrays
-from stationcast.llm.batches import ROW_BYTES, share, slices, whole_text
+from stationcast.llm.batches import ROW_BYTES, map_texts, share, slices, whole_text
 from stationcast.llm.words import SPACED, split_words
 from stationcast.session import shuffle_partitions
 from stationcast.sources.scratch import materialize
@@ -106,7 +106,7 @@ def _take_census(texts: DataFrame, width: int, frequent_from: int) -> _Census:
 
     # The row without a shingle counts all postings, so it comes first.
     listed = (
-        texts.mapInArrow(count, "shingle long, frequency long, leader long")
+        map_texts(texts, count, "shingle long, frequency long, leader long")
         .groupBy("shingle")
         .agg(F.sum("frequency").alias("frequency"), F.min("leader").alias("leader"))
         .where(F.col("shingle").isNull() | (F.col("frequency") >= frequent_from))
@@ -225,7 +225,7 @@ def shared_shingles(docs: DataFrame, width: int, frequent_from: int) -> tuple[Da
     numbered = texts.sortWithinPartitions("doc_id", "text").withColumn(
         "row", F.monotonically_increasing_id()
     )
-    dealt = numbered.mapInArrow(deal, from_arrow_schema(_SHUFFLED))
+    dealt = map_texts(numbered, deal, from_arrow_schema(_SHUFFLED))
     gathered = dealt.groupBy("bucket").applyInArrow(gather, from_arrow_schema(_STORED))
     stored = materialize(gathered, "shingles")
     return (
