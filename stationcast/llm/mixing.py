@@ -148,14 +148,18 @@ def _turn(seed: int) -> Column:
 def _plan_rounding(rated: DataFrame, stretch: float) -> DataFrame:
     """Per source, the `cut` before which all turns round up, and later turns that fill the gap."""
     rounded_down = F.sum(F.floor("rate") * F.col("size"))
-    wanted = rated.groupBy("source_no").agg((F.max("target") - rounded_down).alias("wanted"))
+    wanted = rated.groupBy("source_no").agg(
+        (F.max("target") - rounded_down).alias("wanted"),
+        (F.max("size") + FILLERS * F.sum("size") / F.count("*")).alias("reach"),
+    )
     queue = rated.groupBy("source_no", "turn").agg(F.sum("size").alias("size")).dropna()
     queue = prefix_scan(queue, "source_no", "turn", stretch, sums={"before": "size"})
     place = F.row_number().over(Window.partitionBy("source_no").orderBy("turn"))
     waiting = (
         queue.join(F.broadcast(wanted), "source_no")
         .withColumn("gap", F.col("wanted") - F.col("before"))
-        .where(F.col("size") > F.col("gap"))
+        # Only the documents just past the cut are ranked, not the rest of a large source.
+        .where((F.col("size") > F.col("gap")) & (F.col("gap") > -F.col("reach")))
         .withColumn("place", place)
         .where(F.col("place") <= FILLERS)
         .groupBy("source_no")
