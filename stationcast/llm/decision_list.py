@@ -11,6 +11,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import groupby, pairwise
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -19,6 +20,9 @@ from stationcast.sources.scratch import materialize
 
 # Values are binned by magnitude, which suits counts and ratios of any scale.
 BINS_PER_DOUBLING = 8
+# Several thresholds can fence in any few rows, so each after the first needs this many positive
+# pruning rows behind it.
+PROOF_PER_THRESHOLD = 5
 
 
 @dataclass(frozen=True)
@@ -62,12 +66,24 @@ class DecisionList:
 
 @dataclass(frozen=True)
 class CoveringSettings:
-    """A rule must cover `min_positives` new rows, and `min_precision` of its rows be positive."""
+    """A rule must cover `min_positives` new rows, and `error_cost` positive ones per negative.
+
+    When one does not, the feature that it began with is given up, at most `max_failures` times.
+    """
 
     max_rules: int = 12
+    max_failures: int = 3
     max_thresholds: int = 4
     min_positives: int = 2
-    min_precision: float = 0.75
+    error_cost: float = 9.0
+
+
+class _Candidate(NamedTuple):
+    threshold: Threshold
+    p: int
+    n: int
+    gain: float
+    gap: float
 
 
 def learn_decision_list(
@@ -86,14 +102,16 @@ def learn_decision_list(
     prunes = F.pmod(F.xxhash64(key), F.lit(3)) == 0
     labelled = rows.select(*features, positive.alias("positive"), prunes.alias("prunes"))
     uncovered = materialize(labelled.dropna(subset="positive"), "labelled-statistics")
-    rules = []
-    while len(rules) < settings.max_rules:
-        grown = _grow(uncovered.where(~F.col("prunes")), features, settings.max_thresholds)
-        rule = grown and _prune(uncovered, grown, settings)
-        if not rule:
+    rules, trusted = [], list(features)
+    while len(rules) < settings.max_rules and len(features) - len(trusted) < settings.max_failures:
+        grown = trusted and _grow(uncovered.where(~F.col("prunes")), trusted, settings)
+        if not grown:
             break
-        rules.append(rule)
-        uncovered = uncovered.where(~covers(rule))
+        if rule := _prune(uncovered, grown, settings):
+            rules.append(rule)
+            uncovered = uncovered.where(~covers(rule))
+        else:
+            trusted.remove(grown[0].feature)
     return DecisionList(tuple(rules))
 
 
@@ -102,10 +120,18 @@ def _class_counts(among: Column) -> list[Column]:
     return [F.count_if(among & positive).alias("p"), F.count_if(among & ~positive).alias("n")]
 
 
-def _grow(rows: DataFrame, features: Sequence[str], max_thresholds: int) -> Rule:
-    """Add the threshold of greatest FOIL gain until no negative row is covered."""
+def _grow(rows: DataFrame, features: Sequence[str], settings: CoveringSettings) -> Rule:
+    """Add thresholds until no negative row is covered.
+
+    FOIL gain favours a loose threshold that spans several kinds of positive rows. So one that is
+    a precise rule by itself goes first, unless it is worth under a quarter of the loose one's rows.
+    """
+
+    def worth(candidate: _Candidate) -> float:
+        return candidate.p - settings.error_cost * candidate.n
+
     rule = ()
-    while len(rule) < max_thresholds:
+    while len(rule) < settings.max_thresholds:
         bins = _histogram(rows.where(covers(rule)), features)
         candidates = [
             candidate
@@ -114,9 +140,11 @@ def _grow(rows: DataFrame, features: Sequence[str], max_thresholds: int) -> Rule
         ]
         if not candidates:
             break
-        _, threshold, negatives = max(candidates, key=operator.itemgetter(0))
-        rule += (threshold,)
-        if not negatives:
+        loose = max(candidates, key=lambda candidate: (candidate.gain, candidate.gap))
+        precise = max(candidates, key=lambda candidate: (worth(candidate), candidate.gap))
+        chosen = precise if not rule and 4 * worth(precise) >= loose.p else loose
+        rule += (chosen.threshold,)
+        if not chosen.n:
             break
     return rule
 
@@ -133,8 +161,8 @@ def _histogram(rows: DataFrame, features: Sequence[str]) -> list[Row]:
     return sorted(bins.collect(), key=lambda row: (row.feature, row.low or 0.0))
 
 
-def _candidates(feature: str, bins: list[Row]) -> Iterator[tuple[tuple, Threshold, int]]:
-    """The thresholds that gain, each with its merit and the negative rows that it lets through."""
+def _candidates(feature: str, bins: list[Row]) -> Iterator[_Candidate]:
+    """The thresholds between `bins` that raise the share of positive rows."""
     positives, negatives = sum(b.p for b in bins), sum(b.n for b in bins)
     bins = [b for b in bins if b.low is not None]
     p_above, n_above, p_below, n_below = sum(b.p for b in bins), sum(b.n for b in bins), 0, 0
@@ -145,7 +173,8 @@ def _candidates(feature: str, bins: list[Row]) -> Iterator[tuple[tuple, Threshol
         for above, p, n in ((True, p_above, n_above), (False, p_below, n_below)):
             if p * negatives > n * positives:
                 gain = p * math.log2(p / (p + n) * (positives + negatives) / positives)
-                yield (gain, gap), Threshold(feature, above, _between(lower.high, upper.low)), n
+                threshold = Threshold(feature, above, _between(lower.high, upper.low))
+                yield _Candidate(threshold, p, n, gain, gap)
 
 
 def _between(low: float, high: float) -> float:
@@ -166,8 +195,7 @@ def _prune(rows: DataFrame, grown: Rule, settings: CoveringSettings) -> Rule:
         (pruning.p - pruning.n, -len(rule), rule)
         for rule, pruning, overall in zip(beginnings, *rows.agg(*tallies).first())
         if overall.p >= settings.min_positives
-        and all(c.p >= settings.min_precision * (c.p + c.n) for c in (pruning, overall))
-        # Several thresholds can fence in any few rows, so they must prove themselves.
-        and (pruning.p > 0 or len(rule) == 1)
+        and all(c.p >= settings.error_cost * c.n for c in (pruning, overall))
+        and pruning.p >= PROOF_PER_THRESHOLD * (len(rule) - 1)
     ]
     return max(sound)[2] if sound else ()

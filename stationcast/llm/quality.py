@@ -8,7 +8,9 @@ from stationcast.llm.text_statistics import RATIOS
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
-FEATURES = (*RATIOS, "n_words")
+# What the fixed rules test is left out. Junk that they catch anyway then teaches its other marks,
+# which also betray it in a text too short to repeat itself.
+FEATURES = tuple(name for name in RATIOS if name != "repeat_word_share")
 
 
 def fails_base_rules() -> Column:
@@ -20,14 +22,14 @@ def fails_base_rules() -> Column:
 def learn_quality_rules(
     statistics: DataFrame, labels: DataFrame, settings: CoveringSettings = CoveringSettings()
 ) -> DecisionList:
-    """Rules that reject the poor documents which the fixed rules let through.
+    """Rules that reject poor documents, learned from all labelled ones that have enough words.
 
     `statistics` comes from `with_text_statistics`, and `labels` gives some of its `doc_id`s a
     `quality` of 0 for poor or 1 for good. A null id or quality teaches nothing, and a repeated
     label counts each time. Without labels of both kinds, nothing more is rejected.
     """
-    passing = statistics.where(~fails_base_rules()).select("doc_id", *FEATURES)
-    labelled = passing.join(labels.select("doc_id", "quality"), "doc_id")
+    examples = statistics.where(F.col("n_words") >= MIN_WORDS).select("doc_id", *FEATURES)
+    labelled = examples.join(labels.select("doc_id", "quality"), "doc_id")
     return learn_decision_list(labelled, FEATURES, F.col("quality") == 0, F.col("doc_id"), settings)
 
 

@@ -86,3 +86,12 @@ def test_an_empty_table_stays_empty(spark):
     statistics = with_text_statistics(as_docs(spark, []))
     rules = learn_quality_rules(statistics, as_rows(spark, [(1, 0)], LABELS))
     assert judge_quality(statistics, rules).collect() == []
+
+
+def test_a_feature_that_fails_on_the_pruning_rows_is_given_up(spark):
+    prunes = "pmod(xxhash64(id), 3) = 0"
+    rows = spark.range(600).selectExpr(
+        "id", "id % 10 < 2 AS poor", f"int(poor != ({prunes})) AS fluke", "int(id % 10 = 0) AS mark"
+    )
+    learned = learn_decision_list(rows, ["fluke", "mark"], F.col("poor"), F.col("id"))
+    assert learned.rules == ((Threshold("mark", True, 0.5),),)
