@@ -23,9 +23,9 @@ from stationcast.session import shuffle_partitions
 from stationcast.sources.scratch import materialize
 
 # A chunk has so few rows that a posting names its row with 16 bits.
-CHUNK_BYTES = ROW_BYTES << 15
+CHUNK_BYTES = ROW_BYTES << 14
 POSTING = np.dtype([("shingle", "<i8"), ("offset", "<u2")])
-BUCKET_POSTINGS = 2_000_000
+BUCKET_POSTINGS = 1_000_000
 # A chunk reports a shingle as possibly frequent when this many of its distinct sets hold it.
 REPORTED_FROM = 3
 MAX_FREQUENT_SHINGLES = 1_000_000
@@ -167,7 +167,7 @@ def _shared_in_order(shingles: np.ndarray, census: _Census) -> np.ndarray:
 
 def _bundle(packed: pa.Table, census: _Census) -> pa.RecordBatch:
     """The bundles of shared shingles in one bucket's postings, once for each text that has them."""
-    postings = np.frombuffer(b"".join(packed["postings"].to_pylist()), POSTING)
+    postings = np.frombuffer(b"".join(part.as_buffer() for part in packed["postings"]), POSTING)
     lengths = pc.binary_length(packed["postings"]).to_numpy() // POSTING.itemsize
     order = _shared_in_order(postings["shingle"], census)
     chunks = np.searchsorted(np.cumsum(lengths), order, "right")
