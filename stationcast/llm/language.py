@@ -35,9 +35,9 @@ class LanguageSettings:
     """How the identifier is fitted.
 
     Each language learns from whole documents of about `sample_bytes` in all, drawn by a hash of
-    their id. `calibration_share` of those are set aside, and `max_calibration_docs` of them fix the
-    limit of rejection: high enough to reject only `false_rejection` of such documents, and at least
-    `least_margin` bits per symbol above what is typical of the language.
+    their id and text. `calibration_share` of those are set aside, and `max_calibration_docs` of
+    them fix the limit of rejection: high enough to reject only `false_rejection` of such documents,
+    and at least `least_margin` bits per symbol above what is typical of the language.
     """
 
     order: int = 5
@@ -102,7 +102,7 @@ def fit_language_identifier(
     Rows with a null `lang` or `text` teach nothing, and repeated rows count each time. A language
     with too few documents to set any aside rejects next to nothing.
     """
-    sample = materialize(_draw_sample(labelled, settings), "language-sample")
+    sample = materialize(draw_sample(labelled, settings), "language-sample")
     aside = F.col("aside")
     models = fit_character_models(sample.where(~aside), settings.order, settings.max_grams)
     identifier = LanguageIdentifier(
@@ -123,9 +123,13 @@ def identify_language(docs: DataFrame, identifier: LanguageIdentifier) -> DataFr
     return annotate(docs, lambda texts: shared.value.judge(texts), _VERDICT)
 
 
-def _draw_sample(labelled: DataFrame, settings: LanguageSettings) -> DataFrame:
+def draw_sample(labelled: DataFrame, settings: LanguageSettings) -> DataFrame:
+    """Each language's sample, with the part for calibration marked `aside`.
+
+    The text enters the draw, so that rows with a null or shared id are not all drawn together.
+    """
     usable = labelled.select("doc_id", "text", "lang").dropna(subset=["text", "lang"])
-    draw = uniform(F.col("doc_id"))
+    draw = uniform(F.col("doc_id"), F.col("text"))
     sizes = usable.groupBy("lang").agg(F.count("*"), F.sum(F.octet_length("text")), F.min(draw))
     languages, counted_up_to, drawn_up_to = [], [], []
     for lang, documents, size, first_draw in collect_at_most(sizes, MAX_LANGUAGES, "languages"):

@@ -9,7 +9,12 @@ import pyarrow as pa
 import pytest
 
 from stationcast.llm import kneser_ney
-from stationcast.llm.language import LanguageSettings, fit_language_identifier, identify_language
+from stationcast.llm.language import (
+    LanguageSettings,
+    draw_sample,
+    fit_language_identifier,
+    identify_language,
+)
 from tests.llm.texts import ODD_TEXTS, SYLLABLES, as_docs, as_rows, in_order, prose, with_clashes
 
 LABELLED = "doc_id long, text string, lang string"
@@ -107,6 +112,13 @@ def test_a_tie_goes_to_the_first_language_and_a_small_sample_loses_none(spark):
     assert {(row.lang_pred, row.score, row.rejected) for row in rows} == {("x", 0.5, False)}
 
 
+@pytest.mark.parametrize("doc_id", [None, 7], ids=["null_ids", "one_id"])
+def test_the_sample_keeps_its_size_whatever_the_ids(spark, doc_id):
+    rows = as_rows(spark, [(doc_id, prose(n, 20), "aa") for n in range(3000)], LABELLED)
+    sample = draw_sample(rows, LanguageSettings(sample_bytes=30_000)).collect()
+    assert sum(len(row.text) for row in sample) == pytest.approx(30_000, rel=0.2)
+
+
 def test_without_examples_everything_is_undetermined(spark):
     nothing = as_rows(spark, [], LABELLED)
     identifier = fit_language_identifier(nothing)
