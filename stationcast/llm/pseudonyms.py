@@ -41,17 +41,18 @@ def pseudonymise(
     format has no room left for another stand-in, that is an error.
     """
     shared = share(docs.sparkSession, (dict(given_names), SurrogateMaker(key, given_names)))
-    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    # Ids may be null or shared and texts may be copies; together they spread the rows evenly.
+    mark = F.xxhash64("doc_id", "text").alias("mark")
+    rows = docs.select(mark, "text", F.struct("*").alias("row"))
     mentioned = materialize(_entities_by_document(rows.drop("row"), shared), "entities")
     attempts = _settle_collisions(mentioned.groupBy(*_ENTITY).count(), shared)
     retried = (
         mentioned.join(attempts, list(_ENTITY))
-        .groupBy(F.col("doc_id").alias("retried_id"))
+        .groupBy("mark")
         .agg(F.collect_set(F.struct(*_ENTITY, "attempt")).alias("retries"))
     )
     # Stored, so that Spark knows its size and leaves the texts in place when it is small.
-    retried = materialize(retried, "retried-entities")
-    rows = rows.join(retried, F.col("doc_id").eqNullSafe(F.col("retried_id")), "left")
+    rows = rows.join(materialize(retried, "retried-entities"), "mark", "left")
 
     def kernel(texts: pa.Array, retries: pa.Array) -> dict:
         pairs = zip(texts.to_pylist(), retries.to_pylist())
@@ -69,7 +70,7 @@ def _entities_by_document(docs: DataFrame, shared: Broadcast) -> DataFrame:
         return {"entities": [sorted({(m.kind, m.value) for m in own}) for own in found]}
 
     detected = annotate(docs, kernel, "entities array<struct<kind: string, value: string>>")
-    return detected.select("doc_id", F.inline("entities"))
+    return detected.select("mark", F.inline("entities"))
 
 
 def _settle_collisions(entities: DataFrame, shared: Broadcast) -> DataFrame:

@@ -90,6 +90,12 @@ def test_crowded_entities_stay_distinct_and_never_become_a_real_one(spark):
     assert len(set(replaced)) == 400 and not set(replaced) & set(addresses)
 
 
+def test_rows_without_ids_get_the_same_stand_ins(spark):
+    addresses = [".".join(f"{number:o}") for number in range(600, 1000)]
+    nameless = pseudonymise(as_rows(spark, [(None, address) for address in addresses]), KEY)
+    assert sorted([row.text] for row in nameless.collect()) == sorted(stand_ins(spark, addresses))
+
+
 def test_everything_but_personal_data_is_left_alone(spark):
     long = prose(1, 400_000)
     leaky = f"{long} 10.1.2.3 é"
