@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationcast.sources.scratch import materialize
+from stationcast.llm.frames import store_step
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,11 +17,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
     edges = edges.where(F.col("node") != F.col("parent"))
     while True:
-        lowest = materialize(_lowest_neighbours(edges), "lowest-neighbours")
+        lowest = store_step(_lowest_neighbours(edges), "lowest-neighbours")
         roots = lowest.select("node", "root")
         if lowest.where(~F.col("settled")).isEmpty():
             return roots
-        edges = materialize(_small_star(_large_star(edges, roots)), "star-edges")
+        edges = store_step(_small_star(_large_star(edges, roots)), "star-edges")
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:

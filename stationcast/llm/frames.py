@@ -6,7 +6,26 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from stationcast.sources.scratch import materialize
+
 MAX_BROADCAST_IDS = 2_000_000
+CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def store_step(frame: DataFrame, label: str) -> DataFrame:
+    """`materialize`, after which Spark frees the shuffle files that it wrote for `frame`.
+
+    Nothing reads them again, yet those of all steps would pile up on the executors' disks until the
+    next garbage collection. A session that has its own `CLEANUP_SETTING` keeps it.
+    """
+    settings = frame.sparkSession.conf
+    if settings.get(CLEANUP_SETTING, None) is not None:
+        return materialize(frame, label)
+    settings.set(CLEANUP_SETTING, True)
+    try:
+        return materialize(frame, label)
+    finally:
+        settings.unset(CLEANUP_SETTING)
 
 
 def collect_at_most(frame: DataFrame, bound: int, what: str) -> list[Row]:

@@ -22,11 +22,10 @@ from pyspark.sql import functions as F
 
 from stationcast.llm.arrays import equal_runs
 from stationcast.llm.components import connected_components
-from stationcast.llm.frames import broadcast_if_few
+from stationcast.llm.frames import broadcast_if_few, store_step
 from stationcast.llm.prefix_tree import OrderedSet, similar_sets
 from stationcast.llm.shingles import shared_shingles
 from stationcast.session import shuffle_partitions
-from stationcast.sources.scratch import materialize
 
 _OWNER = ("row", "first_id", "size", "copies")
 _ELEMENT = ("frequency", "bundle", "leader", "weight")
@@ -64,11 +63,11 @@ def jaccard_groups(docs: DataFrame, settings: JoinSettings = JoinSettings()) ->
     """
     sets, bundles = shared_shingles(docs, settings.width, settings.frequent_from)
     each = sets.dropna().withColumns({"first_id": F.col("doc_id"), "copies": F.lit(1)})
-    classes = materialize(_fold(each, "fingerprint", "size"), "set-classes")
-    routed = materialize(_ordered_sets(classes, bundles, settings.percent), "ordered-sets")
-    twins = materialize(_fold(routed, "shape", "twins_link"), "twin-sets")
+    classes = store_step(_fold(each, "fingerprint", "size"), "set-classes")
+    routed = store_step(_ordered_sets(classes, bundles, settings.percent), "ordered-sets")
+    twins = store_step(_fold(routed, "shape", "twins_link"), "twin-sets")
     tiles = _tiles(routed, twins, settings)
-    linked = materialize(_join_tiles(tiles, settings.percent), "linked-sets")
+    linked = store_step(_join_tiles(tiles, settings.percent), "linked-sets")
 
     near = routed.select("row", "shape").join(_linked_shapes(twins, linked), "shape")
     alike = F.coalesce("linked_twins", "copies") - 1
@@ -98,7 +97,7 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
     linked = jaccard_groups(docs, settings).where(F.col("n_links") > 0)
     leads = F.bool_or(F.col("doc_id") == F.col("component_id"))
     fates = linked.groupBy("doc_id").agg(leads.alias("leads"), F.count("*").alias("rows"))
-    surplus = materialize(fates.where(~F.col("leads") | (F.col("rows") > 1)), "surplus-ids")
+    surplus = store_step(fates.where(~F.col("leads") | (F.col("rows") > 1)), "surplus-ids")
 
     def among(ids: DataFrame, how: str) -> DataFrame:
         ids = broadcast_if_few(ids.select("doc_id"))
@@ -173,7 +172,7 @@ def _tiles(routed: DataFrame, twins: DataFrame, settings: JoinSettings) -> DataF
     )
     groups = members.groupBy("leader").agg(F.ceil(needed).alias("blocks"), F.count("*").alias("n"))
     # Stored, so that Spark broadcasts it if it is small and can split a hot leader if it is not.
-    groups = materialize(groups.where(F.col("n") > 1).drop("n"), "leader-blocks")
+    groups = store_step(groups.where(F.col("n") > 1).drop("n"), "leader-blocks")
     return (
         members.join(groups, "leader")
         .withColumn("block", F.pmod(F.xxhash64("row"), F.col("blocks")))

@@ -18,9 +18,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from stationcast.llm import arrays
 from stationcast.llm.batches import ROW_BYTES, map_texts, share, slices, whole_text
+from stationcast.llm.frames import store_step
 from stationcast.llm.words import SPACED, split_words
 from stationcast.session import shuffle_partitions
-from stationcast.sources.scratch import materialize
 
 # A chunk has so few rows that a posting names its row with 16 bits.
 CHUNK_BYTES = ROW_BYTES << 14
@@ -227,7 +227,7 @@ def shared_shingles(docs: DataFrame, width: int, frequent_from: int) -> tuple[Da
     )
     dealt = map_texts(numbered, deal, from_arrow_schema(_SHUFFLED))
     gathered = dealt.groupBy("bucket").applyInArrow(gather, from_arrow_schema(_STORED))
-    stored = materialize(gathered, "shingles")
+    stored = store_step(gathered, "shingles")
     return (
         stored.where(F.col("size").isNotNull()).select(*dict(_SET)),
         stored.where(F.col("bundle").isNotNull()).select("row", *dict(_BUNDLE)),
