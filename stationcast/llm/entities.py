@@ -3,6 +3,7 @@
 import re
 import unicodedata
 from collections.abc import Iterator, Mapping
+from ipaddress import AddressValueError, IPv6Address
 from typing import NamedTuple
 
 import regex
@@ -25,9 +26,15 @@ _GIVEN_NAMES = {
 GIVEN_NAMES = {name: gender for gender, names in _GIVEN_NAMES.items() for name in names.split()}
 # Forms of address that a surname follows.
 TITLES = frozenset("Dr Frau Herr Miss Mlle Mme Mr Mrs Ms Prof Sr Sra Srta".split())
+# Small words that can stand before a surname.
+PARTICLES = "da de del den der di du la le van von".split()
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
-_NATIONAL = r"\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}|\d{3}[.-]\d{3}[.-]\d{4}"
+_HEX = "[0-9A-Fa-f]"
+_NATIONAL = (
+    r"\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}|\d{3}[.-]\d{3}[.-]\d{4}"
+    r"|(?<!\d[ ])(?:\d{3}[ ]\d{3}[ -]\d{4}|0[1-9](?:[ .]\d\d){4})(?![ ]\d)"
+)
 # A phone number's country code is no part of the entity, so it corefers with and without one.
 _NUMBERS = re.compile(
     rf"""(?<![\w+])(?<!\d[.-])(?:
@@ -35,6 +42,10 @@ _NUMBERS = re.compile(
       | (?P<card>\d{{13,19}}|\d{{4}}(?:[ -]\d{{4}}){{3}}|\d{{4}}[ -]\d{{6}}[ -]\d{{5}})
       | (?P<ssn>\d{{3}}-\d\d-\d{{4}})
       | (?P<ipv4>{_OCTET}(?:\.{_OCTET}){{3}})
+      | (?<!:{_HEX}{{2}}:)(?:
+            (?P<mac>{_HEX}{{2}}(?:(?::{_HEX}{{2}}){{5}}|(?:-{_HEX}{{2}}){{5}}))
+          | (?P<ipv6>(?:{_HEX}{{0,4}}:){{2,7}}{_HEX}{{1,4}})
+        )(?!:[\w:])
       | (?P<country>\+\d{{1,3}}?[ .-]?)?
         (?P<phone>{_NATIONAL}|(?(country)(?:\d{{7,12}}|\d{{1,4}}(?:[ .-]\d{{2,8}}){{1,4}})|(?!)))
     )(?!\w|[.-]\d)""",
@@ -42,9 +53,10 @@ _NUMBERS = re.compile(
 )
 _DIGIT = re.compile("[0-9]")
 _EMAIL = re.compile(r"(?<![\w.%+-])[.%+-]*+(\w[\w.%+-]*+@(?:[\w-]+\.)+[^\W\d_]{2,})")
-_CAPITALISED = r"\p{Lu}[\p{L}\p{M}]+(?:-\p{Lu}[\p{L}\p{M}]+)?"
+_CAPITALISED = r"(?:[DO]['’])?\p{Lu}[\p{L}\p{M}]+(?:-\p{Lu}[\p{L}\p{M}]+)?"
 _WORD = regex.compile(rf"\b{_CAPITALISED}\b")
-_PAIR = regex.compile(rf"\b(\p{{Lu}}[\p{{L}}\p{{M}}]++)(\.?) (?=({_CAPITALISED})\b)")
+_NEXT_NAME = rf" (?:(?:\p{{Lu}}\.|{'|'.join(PARTICLES)}) ){{0,3}}({_CAPITALISED})\b"
+_SEQUENCE = regex.compile(rf"\b(\p{{Lu}}[\p{{L}}\p{{M}}]++)(\.?)(?={_NEXT_NAME}(?:{_NEXT_NAME})?)")
 # Endings that show a surname's gender. They stay in the text, and only the stem is the entity.
 _GENDERED_ENDING = re.compile(r"(?i)(?<=..)(?:[оеё]ва?|ина?|ский|ская|[οό]ς|ο[υύ]|[ηή]ς?|ας)$")
 
@@ -92,7 +104,9 @@ def _emails(text: str) -> Iterator[Mention]:
 def _numbers(text: str) -> Iterator[Mention]:
     for match in _NUMBERS.finditer(text) if _DIGIT.search(text) else ():
         kind = match.lastgroup
-        value = match[kind] if kind == "ipv4" else re.sub(r"\W", "", match[kind])
+        value = _normal_form(kind, match[kind])
+        if value is None:
+            continue
         # Sixteen digits are taken for a card even if mistyped; other lengths must check out.
         if kind == "card" and len(value) != 16 and luhn_remainder(value):
             continue
@@ -101,15 +115,27 @@ def _numbers(text: str) -> Iterator[Mention]:
         yield Mention(*match.span(kind), kind, value)
 
 
+def _normal_form(kind: str, written: str) -> str | None:
+    """What all spellings of a number share. None for a time or code that resembles IPv6."""
+    if kind != "ipv6":
+        return written if kind == "ipv4" else re.sub(r"\W", "", written).upper()
+    try:
+        address = IPv6Address(written).compressed
+    except AddressValueError:
+        return None
+    return address if len(re.findall(r"\w+", address)) > 2 and _DIGIT.search(address) else None
+
+
 def _names(text: str, given_names: Mapping[str, str]) -> Iterator[Mention]:
     """A listed given name or a title introduces the capitalised word after it as a name.
 
+    Initials and particles may stand between them, and a title also introduces a second such word.
     Once introduced, a name is also a mention wherever else the text has it alone.
     """
     introduced = set()
-    for first, stop, second in _PAIR.findall(text):
+    for first, stop, second, third in _SEQUENCE.findall(text):
         if first in TITLES:
-            introduced.add(second.title())
+            introduced |= {second.title(), third.title()}
         elif first.title() in given_names and not stop:
             introduced |= {first.title(), second.title()}
     for match in _WORD.finditer(text) if introduced else ():

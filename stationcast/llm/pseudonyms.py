@@ -30,7 +30,7 @@ def pseudonymise(
 ) -> DataFrame:
     """Rewrite `text`, and add as `replaced` the kind and the span in the new text of each stand-in.
 
-    Finds e-mail and IPv4 addresses, phone, card, social security and bank account numbers, and
+    Finds e-mail, IP and MAC addresses, phone, card, social security and bank account numbers, and
     names; `given_names` maps the given names to look for to their gender. An entity gets the same
     stand-in in every spelling and document, and no two entities get the same one. Given names are
     exchanged among themselves; no other stand-in equals a real value in `docs`. Whoever has `key`

@@ -1,9 +1,11 @@
 """Keyed stand-ins for personal data that keep its type, format, script and gender."""
 
 import hmac
+import re
 import string
 from collections import defaultdict
 from collections.abc import Mapping
+from ipaddress import IPv6Address
 from random import Random
 
 from stationcast.llm.entities import iban_remainder, luhn_remainder, script_of
@@ -55,6 +57,10 @@ class SurrogateMaker:
             case "ipv4":
                 ranges = (_OCTETS_BY_DIGITS[len(octet)] for octet in value.split("."))
                 return ".".join(str(random.choice(range(256) if loosened else r)) for r in ranges)
+            case "ipv6":
+                return re.sub(r"[1-9a-f]\w*", lambda group: _hex(len(group[0]), random), value)
+            case "mac":
+                return random.randbytes(len(value) // 2).hex().upper()
             case "card":
                 body = value[0] + _respell(value[1:-1], random)
                 return body + str((luhn_remainder(value) - luhn_remainder(f"{body}0")) % 10)
@@ -65,6 +71,10 @@ class SurrogateMaker:
                 return _respell(value, random)
 
 
+def _hex(digits: int, random: Random) -> str:
+    return f"{random.randrange(16 ** (digits - 1), 16**digits):x}"
+
+
 def _respell(value: str, random: Random, extra_syllables: int = 0) -> str:
     """Other digits, vowels and consonants in the places of those of `value`, in lower case."""
     spelled, sounds = [], SOUNDS["LATIN"]
@@ -89,9 +99,11 @@ def _letters_near(letter: str) -> list[str]:
 
 def render(kind: str, original: str, surrogate: str) -> str:
     """`surrogate` written the way `original` is: with its separators, or in its case."""
-    if kind in ("card", "iban", "phone", "ssn"):
-        symbols = iter(surrogate)
+    if kind in ("card", "iban", "mac", "phone", "ssn"):
+        symbols = iter(surrogate.lower() if original.islower() else surrogate)
         return "".join(next(symbols) if symbol.isalnum() else symbol for symbol in original)
+    if kind == "ipv6" and original.lower() == IPv6Address(original).exploded:
+        surrogate = IPv6Address(surrogate).exploded
     if original.isupper():
         return surrogate.upper()
     if kind in ("given_name", "surname"):

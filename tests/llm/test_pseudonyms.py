@@ -4,6 +4,7 @@ All people, addresses and numbers here are made up for the test.
 """
 
 import re
+from ipaddress import IPv6Address
 
 import pytest
 
@@ -35,6 +36,17 @@ def stand_ins(spark, texts: list[str], key: bytes = KEY) -> list[list[str]]:
         ("DE89 3704 0044 0532 0130 00", [("iban", "DE89 3704 0044 0532 0130 00")]),
         ("Dear Mary Vale, Vale", [("given_name", "Mary"), *[("surname", "Vale")] * 2]),
         ("Prof. Dr. Quill met Mary. Then Rome", [("surname", "Quill")]),
+        ("John Q. Vale", [("given_name", "John"), ("surname", "Vale")]),
+        ("Anna van der Quill", [("given_name", "Anna"), ("surname", "Quill")]),
+        ("Mrs. O'Vale's", [("surname", "O'Vale")]),
+        ("Mr. Orvo Quill", [("surname", "Orvo"), ("surname", "Quill")]),
+        ("tel. 01 23 45 67 89.", [("phone", "01 23 45 67 89")]),
+        ("017 555 7713, +1 017 555 7713", [("phone", "017 555 7713")] * 2),
+        ("01 02 03 04 05 06 07 and 700 800 900 1000", []),
+        ("source:2001:db8::8a2e:370.", [("ipv6", "2001:db8::8a2e:370")]),
+        ("::ffff:10.0.0.7", [("ipv4", "10.0.0.7")]),
+        ("00:00:5e:00:53:af", [("mac", "00:00:5e:00:53:af")]),
+        (f"12:30:45 rows[1::2] face::add {'a1:' * 15}a1", []),
     ],
 )
 def test_mentions(text, expected):
@@ -82,6 +94,18 @@ def test_every_spelling_of_an_entity_corefers_under_one_key(spark):
     assert other.propose("email", "a@b.example", 0) != first[2]
 
 
+def test_network_addresses_corefer_and_keep_their_spelling(spark):
+    texts = [
+        "2001:db8::7 and 00:00:5e:00:53:af",
+        "2001:0DB8:0000:0000:0000:0000:0000:0007 and 00-00-5E-00-53-AF",
+    ]
+    (short, colons), (long, dashes) = stand_ins(spark, texts)
+    assert re.fullmatch("[0-9a-f]{4}:[0-9a-f]{3}::[0-9a-f]", short)
+    assert long == IPv6Address(short).exploded.upper()
+    assert dashes == colons.upper().replace(":", "-")
+    assert short not in texts[0] and colons not in texts[0]
+
+
 def test_crowded_entities_stay_distinct_and_never_become_a_real_one(spark):
     # 400 of the 6561 addresses of this format, so that many first attempts collide.
     addresses = [".".join(f"{number:o}") for number in range(600, 1000)]
