@@ -6,16 +6,19 @@ a token, whatever the size of the vocabulary.
 """
 
 import heapq
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 
-from stationcast.llm.arrays import offsets_of, piece_sums, ranges
+from stationcast.llm.arrays import equal_runs, offsets_of, ranges
 
 # The token that stands beyond both ends of a text. It is never predicted.
 EDGE = 0
 # Tokens scored at a time, few enough for the intermediate arrays to stay in the processor's cache.
 SCORING_BATCH = 1024
+# A token this near the root is frequent enough for one matrix product to score its occurrences.
+FREQUENT_DEPTH = 12
 
 
 @dataclass(frozen=True)
@@ -29,6 +32,21 @@ class TokenTree:
     # At each inner node, the log-odds of turning +1 that the counts alone give.
     log_odds: np.ndarray
 
+    def batches(self, tokens: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Places in `tokens` whose paths are equally long, with the steps of those paths.
+
+        The places of one frequent token share a single path; other batches have a column per place.
+        """
+        places = np.argsort(tokens, kind="stable")
+        ordered = tokens.take(places)
+        starts, depths = self.starts.take(ordered), self.depths.take(ordered)
+        frequent = depths <= FREQUENT_DEPTH
+        for first, count in zip(*equal_runs(np.where(frequent, starts, -depths))):
+            for start in range(first, first + count, SCORING_BATCH):
+                batch = slice(start, min(start + SCORING_BATCH, first + count))
+                origins = starts[first] if frequent[first] else starts[batch]
+                yield places[batch], origins + np.arange(depths[first])[:, None]
+
 
 def huffman_tree(counts: list[int]) -> TokenTree:
     """The tree of the tokens 1, 2, ..., which have these positive counts."""
@@ -96,12 +114,17 @@ class WindowNetwork:
         ends = offsets_of([rows * columns for rows, columns in shapes])
         return [self.weights[a:b].reshape(shape) for a, b, shape in zip(ends, ends[1:], shapes)]
 
-    def _forward(self, tables: list[np.ndarray], tokens: np.ndarray, at: np.ndarray):
-        embeddings, mixing, vectors = tables
-        sides = np.delete(np.arange(-self.radius, self.radius + 1), self.radius)
-        context = tokens.take(at[:, None] + sides)
+    def _read_context(self, tables: list[np.ndarray], tokens: np.ndarray, at: np.ndarray):
+        """The neighbours of each position, their embeddings side by side, and the hidden layer."""
+        embeddings, mixing, _ = tables
+        sides = [side for side in range(-self.radius, self.radius + 1) if side]
+        context = np.stack(tokens.take(np.add.outer(sides, at)), axis=1)
         inputs = embeddings.take(context.ravel(), axis=0).reshape(len(at), -1)
-        hidden = np.tanh(inputs @ mixing)
+        return context, inputs, np.tanh(inputs @ mixing)
+
+    def _forward(self, tables: list[np.ndarray], tokens: np.ndarray, at: np.ndarray):
+        *_, vectors = tables
+        context, inputs, hidden = self._read_context(tables, tokens, at)
         targets = tokens.take(at)
         depths = self.tree.depths.take(targets)
         steps = ranges(self.tree.starts.take(targets), depths)
@@ -112,12 +135,18 @@ class WindowNetwork:
 
     def log_probabilities(self, tokens: np.ndarray, at: np.ndarray) -> np.ndarray:
         """ln P(token | its neighbours) at these positions, none within `radius` of either end."""
-        tables, result = self._tables(), np.empty(len(at))
-        for start in range(0, len(at), SCORING_BATCH):
-            batch = slice(start, start + SCORING_BATCH)
-            seen = self._forward(tables, tokens, at[batch])
-            turning = np.minimum(seen.margins, 0) - np.log(1 + np.exp(-np.abs(seen.margins)))
-            result[batch] = piece_sums(turning, seen.depths)
+        tree, tables, result = self.tree, self._tables(), np.empty(len(at))
+        *_, vectors = tables
+        for batch, steps in tree.batches(tokens.take(at)):
+            *_, hidden = self._read_context(tables, tokens, at.take(batch))
+            nodes = tree.nodes.take(steps)
+            passed = vectors.take(nodes, axis=0)
+            shared = steps.shape[1] == 1
+            scores = passed[:, 0] @ hidden.T if shared else np.einsum("dth,th->dt", passed, hidden)
+            margins = tree.turns.take(steps) * (scores + tree.log_odds.take(nodes))
+            # Each factor is at most 2, so one logarithm serves the whole path.
+            factors = 1 + np.exp(-np.abs(margins))
+            result[batch] = np.minimum(margins, 0).sum(axis=0) - np.log(factors.prod(axis=0))
         return result
 
     def trained(self, tokens: np.ndarray, masked: np.ndarray, batch_size: int, rate: float):
@@ -149,10 +178,13 @@ def _sum_rows(groups: np.ndarray, rows: np.ndarray) -> np.ndarray:
 
 
 def _ascend(
-    table: np.ndarray, history: np.ndarray, rows: np.ndarray, gradients: np.ndarray, rate: float
+    table: np.ndarray, history: np.ndarray, owners: np.ndarray, gradients: np.ndarray, rate: float
 ) -> None:
     """Move each row of `table` by its summed gradient, over the root of its past squared ones."""
-    rows, groups = np.unique(rows, return_inverse=True)
-    summed = _sum_rows(groups, gradients)
+    touched, numbers = np.zeros(len(table), bool), np.empty(len(table), np.int64)
+    touched[owners] = True
+    rows = np.flatnonzero(touched)
+    numbers[rows] = np.arange(len(rows))
+    summed = _sum_rows(numbers.take(owners), gradients)
     history[rows] += np.einsum("rc,rc->r", summed, summed) / table.shape[1]
-    table[rows] += summed * (rate / np.sqrt(history[rows]))[:, None]
+    table[rows] = table.take(rows, axis=0) + summed * (rate / np.sqrt(history[rows]))[:, None]
