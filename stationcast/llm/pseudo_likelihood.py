@@ -4,6 +4,10 @@ The model is trained on the whole corpus by iterative parameter mixing (McDonald
 every pass each shard of documents trains a copy of the network, and Spark averages the changes.
 Shards and masks follow from the data, and changes are added as integers, so the model does not
 depend on how the corpus is partitioned or on which tasks ran twice.
+
+Every token of the corpus has a probability of its own. The network predicts a frequent token
+itself, and of a rare one its class, which a hash picks and whose embedding it has as a neighbour.
+Its share of that class (Brown et al., 1992) comes from a table of counts that stays in Spark.
 """
 
 from collections.abc import Iterator
@@ -12,27 +16,29 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationcast.llm.arrays import offsets_of, piece_sums, ranges
+from stationcast.llm.arrays import as_lists, offsets_of, piece_sums, ranges
 from stationcast.llm.batches import SLICE_BYTES, annotate, map_texts, share, slices, whole_text
+from stationcast.llm.frames import store_step, unused_name
 from stationcast.llm.window_network import EDGE, WindowNetwork, huffman_tree
-from stationcast.llm.words import SPACED, WITH_PUNCTUATION, split_words
-from stationcast.sources.scratch import materialize
+from stationcast.llm.words import SPACED, WITH_PUNCTUATION, Words, split_words
 
-UNKNOWN = 1
-FIRST_WORD = 2
+FIRST_WORD = 1
+# A longer token counts as rare however often it occurs, so that it is never broadcast.
 LONGEST_WORD_BYTES = 64
+# What each class sets aside for tokens that the corpus lacks: less than a single occurrence.
+UNSEEN_COUNT = 0.5
+# Logarithms of counts are added as multiples of this, so that their order does not matter.
+LOG_RESOLUTION = 2.0**-26
 # Changes of the weights travel as multiples of this, in blocks, summed so many at a time.
 RESOLUTION = 2.0**-14
 BLOCK_WEIGHTS = 8192
 FAN_IN = 256
 
-_SCORES = (
-    "n_tokens long, n_unknown long, log_likelihood double, pseudo_perplexity double, "
-    "nats_per_word double"
-)
+_UNCOUNTED = "struct<tokens: long, words: long, rare: long, total: double>"
 _CHANGES = "part long, block long, change binary"
 
 
@@ -40,7 +46,8 @@ _CHANGES = "part long, block long, change binary"
 class TrainingSettings:
     """Each of `passes` reads every document and learns from a new `mask_rate` of its tokens."""
 
-    vocabulary_size: int = 30_000
+    frequent_tokens: int = 30_000
+    rare_classes: int = 2048
     radius: int = 2
     embedding_size: int = 12
     hidden_size: int = 24
@@ -51,43 +58,55 @@ class TrainingSettings:
     learning_rate: float = 0.2
 
     def __post_init__(self):
-        if self.vocabulary_size + FIRST_WORD > 1 << 16:
-            raise ValueError("Tokens are stored in 16 bits")
+        if self.frequent_tokens + self.rare_classes + FIRST_WORD > 1 << 16:
+            raise ValueError("Frequent tokens and classes are stored in 16 bits")
 
 
 @dataclass(frozen=True)
-class MaskedModel:
-    """The most frequent tokens, the number of other distinct ones, and the network."""
+class Lexicon:
+    """Numbers tokens for the network: the `frequent` ones singly, then `classes` of all others."""
 
-    vocabulary: pa.Array
-    unknown_types: int
-    network: WindowNetwork
+    frequent: pa.Array
+    classes: int
+
+    @property
+    def first_class(self) -> int:
+        return FIRST_WORD + len(self.frequent)
+
+    def class_of(self, tokens: pa.Array) -> np.ndarray:
+        """The class, from 0, of each of these rare tokens."""
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, tokens.to_pylist()), np.uint64)
+        return (hashes % self.classes).astype(np.int64)
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array, radius: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The texts' tokens with edges around each, where each text begins, and its length."""
-        words, radius = split_words(texts, WITH_PUNCTUATION), self.network.radius
-        known = pc.index_in(words.values, self.vocabulary).fill_null(UNKNOWN - FIRST_WORD)
+        words, places, rare = self._split(texts)
         starts = offsets_of(words.counts + radius) + radius
-        tokens = np.full(starts[-1], EDGE, np.uint16)
-        tokens[ranges(starts[:-1], words.counts)] = known.to_numpy() + FIRST_WORD
+        tokens, at = np.full(starts[-1], EDGE, np.uint16), ranges(starts[:-1], words.counts)
+        tokens[at] = places + FIRST_WORD
+        tokens[at[rare]] = self.class_of(words.values.filter(rare)) + self.first_class
         return tokens, starts[:-1], words.counts
 
-    def score(self, texts: pa.Array) -> dict:
-        """The columns that `score_documents` adds."""
-        tokens, starts, counts = self.encode(texts)
-        at = ranges(starts, counts)
-        unknown = piece_sums(tokens[at] == UNKNOWN, counts)
-        total = piece_sums(self.network.log_probabilities(tokens, at), counts)
-        total -= unknown * np.log(self.unknown_types + 1)
-        perplexity = np.exp(-total / np.maximum(counts, 1))
-        per_word = -total / np.maximum(split_words(texts, SPACED).counts, 1)
-        return {
-            "n_tokens": counts,
-            "n_unknown": unknown,
-            "log_likelihood": total,
-            "pseudo_perplexity": pa.array(perplexity, mask=counts == 0),
-            "nats_per_word": pa.array(per_word, mask=counts == 0),
-        }
+    def rare_tokens(self, texts: pa.Array) -> dict:
+        """The list of each text's `rare` tokens."""
+        words, _, rare = self._split(texts)
+        tokens = words.values.filter(rare).cast(pa.binary())
+        return {"rare": as_lists(tokens, piece_sums(rare, words.counts))}
+
+    def _split(self, texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
+        words = split_words(texts, WITH_PUNCTUATION)
+        places = pc.index_in(words.values, self.frequent).fill_null(-1).to_numpy()
+        return words, places, places < 0
+
+
+@dataclass(frozen=True)
+class MaskedModel:
+    """The network, the count `n` of every rare `token`, and the total count of each class."""
+
+    lexicon: Lexicon
+    network: WindowNetwork
+    rare_counts: DataFrame
+    class_counts: np.ndarray
 
 
 def fit_masked_model(
@@ -97,12 +116,12 @@ def fit_masked_model(
 
     A token is a run of letters and digits, or of ASCII punctuation, with its case. Null and empty
     texts teach nothing, repeated rows count each time, and an empty table gives a model to which
-    every token is unknown. Only the vocabulary and the weights, both of set size, are collected.
+    every token is unknown. Only the frequent tokens, the classes and the weights are collected.
     """
     texts = docs.select("doc_id", whole_text())
     model, n_tokens = _untrained_model(texts, settings)
     n_shards = n_tokens // settings.shard_tokens + 1
-    shards = materialize(_shards(texts, model, n_shards), "token-shards")
+    shards = store_step(_shards(texts, model, n_shards), "token-shards")
     for number in range(settings.passes if n_tokens else 0):
         change = _summed(_changes(shards, model.network, number, settings), n_shards)
         weights = model.network.weights + np.float32(change * RESOLUTION / n_shards)
@@ -114,14 +133,64 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     """Add `n_tokens`, `n_unknown`, `log_likelihood`, `pseudo_perplexity` and `nats_per_word`.
 
     Every token of the whole text is masked in turn, and `log_likelihood` sums the natural logs of
-    their probabilities given both sides. Unknown tokens share one probability evenly. Perplexity is
-    per token; `nats_per_word` is the better rank, as predictable punctuation cannot dilute it.
+    their probabilities given both sides. A token is unknown only if the training corpus lacks it.
+    Perplexity is per token; `nats_per_word` is the better rank, as predictable punctuation cannot
+    dilute it.
 
     A null or empty text has no tokens, a log-likelihood of 0 and neither ratio. Each row is scored
-    by its text alone, so equal texts score alike, and nothing is shuffled.
+    by its text alone, so equal texts score alike.
     """
-    shared = share(docs.sparkSession, model)
-    return annotate(docs, lambda texts: shared.value.score(texts), _SCORES)
+    shared = share(docs.sparkSession, (model.lexicon, model.network, model.class_counts))
+    key, own, joined = (unused_name(docs, name) for name in ("digest", "uncounted", "counted"))
+    scored = annotate(
+        docs.withColumn(key, _digest()),
+        lambda texts: {own: _score_uncounted(texts, *shared.value)},
+        f"{own} {_UNCOUNTED}",
+    )
+    gains = _count_gains(docs, model).toDF(key, joined)
+    known, gain = (F.coalesce(F.col(joined)[name], F.lit(0)) for name in ("known", "gain"))
+    tokens, total = F.col(own)["tokens"], F.col(own)["total"] + gain * LOG_RESOLUTION
+    scores = {
+        "n_tokens": tokens,
+        "n_unknown": F.col(own)["rare"] - known,
+        "log_likelihood": total,
+        "pseudo_perplexity": F.when(tokens > 0, F.exp(-total / tokens)),
+        "nats_per_word": F.when(tokens > 0, -total / F.col(own)["words"]),
+    }
+    return scored.join(gains, key, "left").withColumns(scores).drop(key, own, joined)
+
+
+def _digest() -> Column:
+    """128 bits that stand for the text, since ids may be null or shared."""
+    return F.unhex(F.left(F.sha2(whole_text(), 256), F.lit(32)))
+
+
+def _score_uncounted(
+    texts: pa.Array, lexicon: Lexicon, network: WindowNetwork, class_counts: np.ndarray
+) -> pa.StructArray:
+    """Each text's sizes, and its log-likelihood if all of its rare tokens were unknown."""
+    tokens, starts, counts = lexicon.encode(texts, network.radius)
+    at = ranges(starts, counts)
+    shares = np.concatenate([np.zeros(lexicon.first_class), np.log(UNSEEN_COUNT / class_counts)])
+    fields = {
+        "tokens": counts,
+        "words": split_words(texts, SPACED).counts,
+        "rare": piece_sums(tokens[at] >= lexicon.first_class, counts),
+        "total": piece_sums(network.log_probabilities(tokens, at) + shares[tokens[at]], counts),
+    }
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+
+def _count_gains(docs: DataFrame, model: MaskedModel) -> DataFrame:
+    """By digest, how many rare tokens are `known`, and the `gain` that their counts bring."""
+    shared = share(docs.sparkSession, model.lexicon)
+    texts = docs.select("text", _digest().alias("digest"))
+    listed = annotate(texts, lambda texts: shared.value.rare_tokens(texts), "rare array<binary>")
+    tokens = listed.drop("text").distinct().select("digest", F.explode("rare").alias("token"))
+    gain = F.rint(F.log(F.col("n") / UNSEEN_COUNT) / LOG_RESOLUTION).cast("long")
+    sums = F.struct(F.count("*").alias("known"), F.sum(gain).alias("gain"))
+    gains = tokens.join(model.rare_counts, "token").groupBy("digest").agg(sums.alias("counted"))
+    return store_step(gains, "count-gains")
 
 
 def _untrained_model(texts: DataFrame, settings: TrainingSettings) -> tuple[MaskedModel, int]:
@@ -133,28 +202,49 @@ def _untrained_model(texts: DataFrame, settings: TrainingSettings) -> tuple[Mask
                 yield pa.record_batch({"token": tokens.cast(pa.binary()), "n": counts})
 
     counted = map_texts(texts.select("text"), count, "token binary, n long")
-    counted = materialize(counted.groupBy("token").agg(F.sum("n").alias("n")), "token-counts")
+    counted = store_step(counted.groupBy("token").agg(F.sum("n").alias("n")), "token-counts")
     n_types, n_tokens = counted.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     frequent = (
         counted.where(F.length("token") <= LONGEST_WORD_BYTES)
         .orderBy(F.desc("n"), "token")
-        .limit(settings.vocabulary_size)
+        .limit(settings.frequent_tokens)
         .toArrow()
     )
-    counts = frequent["n"].to_pylist()
-    tree = huffman_tree([n_tokens - sum(counts) + 1, *counts])
+    counts, tokens = frequent["n"].to_pylist(), frequent["token"].combine_chunks()
+    classes = min(settings.rare_classes, max(n_types - len(counts), 1))
+    lexicon = Lexicon(tokens.cast(pa.large_binary()), classes)
+    rare = counted
+    if counts:
+        tied = (F.col("n") == counts[-1]) & (F.col("token") > F.lit(tokens[-1].as_py()))
+        long = F.length("token") > LONGEST_WORD_BYTES
+        rare = counted.where((F.col("n") < counts[-1]) | tied | long)
+    class_counts = _class_counts(rare, lexicon)
+    tree = huffman_tree([*counts, *class_counts.tolist()])
     sizes = settings.radius, settings.embedding_size, settings.hidden_size
-    vocabulary = frequent["token"].combine_chunks().cast(pa.large_binary())
     network = WindowNetwork.untrained(tree, *sizes)
-    return MaskedModel(vocabulary, n_types - len(counts), network), n_tokens
+    return MaskedModel(lexicon, network, rare, class_counts), n_tokens
+
+
+def _class_counts(rare: DataFrame, lexicon: Lexicon) -> np.ndarray:
+    """How often the tokens of each class occur, with `UNSEEN_COUNT` for those that do not."""
+    shared = share(rare.sparkSession, lexicon)
+
+    @F.arrow_udf("long")
+    def class_of(tokens: pa.Array) -> pa.Array:
+        return pa.array(shared.value.class_of(tokens))
+
+    totals = rare.groupBy(class_of("token").alias("class")).agg(F.sum("n").alias("n")).toArrow()
+    counts = np.full(lexicon.classes, UNSEEN_COUNT)
+    counts[totals["class"].to_numpy()] += totals["n"].to_numpy()
+    return counts
 
 
 def _shards(texts: DataFrame, model: MaskedModel, n_shards: int) -> DataFrame:
     """One row per shard, with the tokens of its documents laid end to end."""
-    shared, radius = share(texts.sparkSession, model), model.network.radius
+    shared, radius = share(texts.sparkSession, model.lexicon), model.network.radius
 
     def encode(texts: pa.Array) -> dict:
-        tokens, starts, counts = shared.value.encode(texts)
+        tokens, starts, counts = shared.value.encode(texts, radius)
         return {"tokens": [tokens[s : s + n + radius].tobytes() for s, n in zip(starts, counts)]}
 
     def join(docs: pa.Table) -> pa.Table:
