@@ -60,13 +60,15 @@ class CharacterModel:
     """P(c | h) = discounted(hc) + backoff(h) * P(c | h without its first symbol).
 
     `grams` and `contexts` hold the sorted hashes of all lengths. An unlisted n-gram has no
-    probability of its own, and an unlisted context backs off with weight 1.
+    probability of its own, and an unlisted context backs off with weight 1. `symbols` is the size
+    of the alphabet that was counted.
     """
 
     grams: np.ndarray
     discounted: np.ndarray
     contexts: np.ndarray
     backoff: np.ndarray
+    symbols: int
 
 
 def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float):
@@ -198,4 +200,5 @@ def _assemble(counts: pa.Table, spectrum: Counter, order: int) -> CharacterModel
     contexts, places = arrays.factorize(contexts)
     backoff = 1 - np.bincount(places, discounted)
     ascending = np.argsort(grams)
-    return CharacterModel(grams[ascending], discounted[ascending], contexts, backoff)
+    alphabet = sum(number for (width, _), number in spectrum.items() if width == 1)
+    return CharacterModel(grams[ascending], discounted[ascending], contexts, backoff, alphabet)

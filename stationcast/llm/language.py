@@ -1,10 +1,11 @@
 """Language identification by the character model under which a text is least surprising."""
 
+from collections import Counter
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationcast.llm.arrays import as_lists
@@ -23,11 +24,14 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 1_000
 # A language with fewer sample documents keeps them all for counting.
 CALIBRATED_FROM = 20
+# A language with fewer documents set aside is cross-fitted, in this many folds.
+FOLDS = 5
 # At this length, chance adds as much variance to a text's cross-entropy as its subject does.
 SHORT_TEXT_SYMBOLS = 100
 SHARPNESS_GRID = np.geomspace(0.05, 2, 17)
 
 _VERDICT = "lang_pred string, score double, cross_entropy double, rejected boolean"
+_MEASURES = "entropies array<double>, length long"
 
 
 @dataclass(frozen=True)
@@ -100,7 +104,8 @@ def fit_language_identifier(
     """Learn the languages of `labelled` (`doc_id`, `text`, `lang`) from a bounded sample.
 
     Rows with a null `lang` or `text` teach nothing, and repeated rows count each time. A language
-    with too few documents to set any aside rejects next to nothing.
+    with too few documents to set aside is calibrated by cross-fitting, and one with a single text
+    takes the typical figure of the others.
     """
     sample = materialize(draw_sample(labelled, settings), "language-sample")
     aside = F.col("aside")
@@ -108,7 +113,9 @@ def fit_language_identifier(
     identifier = LanguageIdentifier(
         list(models), list(models.values()), settings.order, np.zeros(len(models))
     )
-    return _calibrate(identifier, sample.where(aside & F.col("lang").isin(list(models))), settings)
+    if not models:
+        return identifier
+    return _calibrate(identifier, sample.where(F.col("lang").isin(list(models))), settings)
 
 
 def identify_language(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
@@ -148,40 +155,86 @@ def draw_sample(labelled: DataFrame, settings: LanguageSettings) -> DataFrame:
     )
 
 
-def _calibrate(
+def _measure_aside(
     identifier: LanguageIdentifier, aside: DataFrame, settings: LanguageSettings
-) -> LanguageIdentifier:
+) -> pa.Table:
+    """The `lang`, `entropies` and `length` of documents that no model has counted."""
     shared = share(aside.sparkSession, identifier)
-
-    def measure(texts: pa.Array) -> dict:
-        entropies, lengths = shared.value.measure(texts)
-        widths = np.full(len(texts), entropies.shape[1])
-        return {"entropies": as_lists(entropies.ravel(), widths), "length": lengths}
-
-    measured = (
-        annotate(aside, measure, "entropies array<double>, length long")
+    return (
+        annotate(aside, lambda texts: _as_columns(*shared.value.measure(texts)), _MEASURES)
         .where(F.col("length") > 0)
         .select("lang", "entropies", "length", F.xxhash64("draw").alias("turn"))
         .orderBy("turn", "lang", "entropies")
         .limit(settings.max_calibration_docs)
         .toArrow()
+        .drop_columns("turn")
     )
+
+
+def _cross_fit(
+    identifier: LanguageIdentifier, counted: DataFrame, small: list[str], settings: LanguageSettings
+) -> pa.Table:
+    """The same for `small` languages, whose models are refitted without each document's fold.
+
+    Equal texts share a fold, so a language with only one text gives no rows.
+    """
+    by_text = Window.partitionBy("lang").orderBy(F.xxhash64("text"))
+    docs = counted.where(F.col("lang").isin(small) & F.col("text").rlike(r"\p{L}"))
+    docs = docs.withColumn("fold", F.dense_rank().over(by_text) % FOLDS)
+    name = F.concat_ws(":", "fold", "lang")
+    others = F.explode(F.array_remove(F.lit(list(range(FOLDS))), F.col("fold")))
+    training = docs.withColumn("fold", others).withColumn("lang", name)
+    room = settings.max_grams // len(identifier.languages) * len(small) * FOLDS
+    refitted = fit_character_models(training, settings.order, room)
+    shared = share(docs.sparkSession, (identifier, refitted))
+
+    def measure(texts: pa.Array, names: pa.Array) -> dict:
+        whole, models = shared.value
+        entropies, lengths = whole.measure(texts)
+        names = names.to_numpy(zero_copy_only=False)
+        for own in set(names):
+            rows, column = names == own, whole.languages.index(own.partition(":")[2])
+            unseen, _ = replace(whole, models=[models[own]]).measure(texts.filter(rows))
+            entropies[rows, column] = unseen[:, 0]
+        return _as_columns(entropies, lengths)
+
+    measured = annotate(docs.where(name.isin(list(refitted))), measure, _MEASURES, name)
+    return measured.where(F.col("length") > 0).select("lang", "entropies", "length").toArrow()
+
+
+def _as_columns(entropies: np.ndarray, lengths: np.ndarray) -> dict:
+    widths = np.full(len(lengths), entropies.shape[1])
+    return {"entropies": as_lists(entropies.ravel(), widths), "length": lengths}
+
+
+def _calibrate(
+    identifier: LanguageIdentifier, sample: DataFrame, settings: LanguageSettings
+) -> LanguageIdentifier:
+    measured = _measure_aside(identifier, sample.where(F.col("aside")), settings)
+    aside = Counter(measured["lang"].to_pylist())
+    if small := [lang for lang in identifier.languages if aside[lang] < FOLDS]:
+        crossed = _cross_fit(identifier, sample.where(~F.col("aside")), small, settings)
+        measured = pa.concat_tables([measured, crossed])
+    # A model of a few words fits even its own language badly, and would then find anything typical.
+    # So nothing is typical that costs more than guessing among the language's letters.
+    guessing = np.log2([model.symbols for model in identifier.models])
     if not measured.num_rows:
-        return identifier
+        return replace(identifier, typical=guessing, margin=settings.least_margin)
     lengths = measured["length"].to_numpy()
     entropies = np.stack(measured["entropies"].to_numpy())
     truth = np.array([identifier.languages.index(lang) for lang in measured["lang"].to_pylist()])
     labelled = np.arange(len(truth)), truth
 
     own = entropies[labelled]
-    typical = [
-        np.median(own[truth == number]) if number in truth else np.log2(CODE_POINTS)
-        for number in range(len(identifier.languages))
-    ]
+    medians = [np.median(own[truth == n] if n in truth else own) for n in range(len(guessing))]
+    # All languages share sharpness and margin, so a stray label has no say if the others suffice.
+    deciding = slice(aside.total() if aside.total() >= FOLDS else None)
     sharpness = max(
-        SHARPNESS_GRID, key=lambda value: _log_posteriors(entropies, lengths, value)[labelled].sum()
+        SHARPNESS_GRID,
+        key=lambda value: _log_posteriors(entropies, lengths, value)[labelled][deciding].sum(),
     )
-    identifier = replace(identifier, typical=np.array(typical), sharpness=float(sharpness))
-    excess = identifier.excess(entropies, lengths)
+    typical = np.minimum(medians, guessing)
+    identifier = replace(identifier, typical=typical, sharpness=float(sharpness))
+    excess = identifier.excess(entropies, lengths)[deciding]
     margin = np.quantile(excess, 1 - settings.false_rejection, method="higher")
     return replace(identifier, margin=max(float(margin), settings.least_margin))

@@ -1,6 +1,7 @@
 """Kneser-Ney models against the textbook recursion, and identification on held-out texts."""
 
 import math
+import random
 import re
 from collections import Counter
 
@@ -93,6 +94,31 @@ def test_an_unknown_language_is_rejected_but_still_gets_the_nearest(spark, ident
         assert row.rejected and row.lang_pred in LANGUAGES
 
 
+def gibberish(lang: str) -> str:
+    """Made up for the test: the letters of a language, drawn at random."""
+    return "".join(random.Random(0).choices(sorted(set(prose(0, 99, lang))), k=600))
+
+
+@pytest.mark.parametrize("documents", [1, 2])
+def test_a_rare_label_does_not_turn_rejection_off(spark, documents):
+    rows = [(n, prose(n, 80), "aa") for n in range(100)]
+    rows += [(100 + n, prose(n, 150, "bb"), "bb") for n in range(documents)]
+    identifier = fit_language_identifier(as_rows(spark, rows, LABELLED))
+    foreign = "The quick brown fox jumps over the lazy dog every day."
+    texts = as_docs(spark, [foreign, gibberish("bb"), rows[-1][1]])
+    verdicts = [(r.lang_pred, r.rejected) for r in in_order(identify_language(texts, identifier))]
+    assert verdicts == [("bb", True), ("bb", True), ("bb", False)]
+
+
+def test_a_corpus_of_small_languages_is_calibrated_on_unseen_texts(spark):
+    rows = [(n, prose(n, 80, LANGUAGES[n % 2]), LANGUAGES[n % 2]) for n in range(20)]
+    identifier = fit_language_identifier(as_rows(spark, rows, LABELLED))
+    texts = as_docs(spark, [prose(98, 500, "aa"), prose(99, 500, "bb"), gibberish("bb")])
+    judged = in_order(identify_language(texts, identifier))
+    assert [row.rejected for row in judged] == [False, False, True]
+    assert identifier.typical == pytest.approx([row.cross_entropy for row in judged[:2]], abs=0.15)
+
+
 def test_only_texts_without_a_letter_are_undetermined(spark, identifier):
     rows = in_order(identify_language(as_docs(spark, ODD_TEXTS), identifier))
     assert {row[2:] for row in rows[:4]} == {("und", 0.0, None, True)}
