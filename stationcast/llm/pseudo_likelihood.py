@@ -44,7 +44,7 @@ _CHANGES = "part long, block long, change binary"
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """Each of `passes` reads every document and learns from a new `mask_rate` of its tokens."""
+    """The tokens of all documents are dealt among the `passes`, so that each is masked once."""
 
     frequent_tokens: int = 30_000
     rare_classes: int = 2048
@@ -52,7 +52,6 @@ class TrainingSettings:
     embedding_size: int = 12
     hidden_size: int = 24
     passes: int = 3
-    mask_rate: float = 0.05
     shard_tokens: int = 2_000_000
     batch_size: int = 256
     learning_rate: float = 0.2
@@ -270,9 +269,8 @@ def _changes(
         for batch in batches:
             for shard, stored in zip(batch["shard"].to_pylist(), batch["tokens"]):
                 tokens = np.frombuffer(stored.as_buffer(), np.uint16)
-                random = np.random.default_rng([number, shard])
-                drawn = random.random(len(tokens), np.float32) < settings.mask_rate
-                masked = random.permutation(np.flatnonzero(drawn & (tokens != EDGE)))
+                shuffled = np.random.default_rng(shard).permutation(np.flatnonzero(tokens != EDGE))
+                masked = shuffled[number :: settings.passes]
                 weights = start.trained(tokens, masked, settings.batch_size, rate).weights
                 total += np.rint((weights - start.weights) / RESOLUTION).astype(np.int64)
         if shard is not None:
