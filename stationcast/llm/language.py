@@ -26,6 +26,8 @@ MAX_LANGUAGES = 1_000
 CALIBRATED_FROM = 20
 # A language with fewer documents set aside is cross-fitted, in this many folds.
 FOLDS = 5
+# So many of the worst-fitting calibration documents show how fast such documents thin out.
+TAIL_DOCS = 20
 # At this length, chance adds as much variance to a text's cross-entropy as its subject does.
 SHORT_TEXT_SYMBOLS = 100
 SHARPNESS_GRID = np.geomspace(0.05, 2, 17)
@@ -40,8 +42,7 @@ class LanguageSettings:
 
     Each language learns from whole documents of about `sample_bytes` in all, drawn by a hash of
     their id and text. `calibration_share` of those are set aside, and `max_calibration_docs` of
-    them fix the limit of rejection: high enough to reject only `false_rejection` of such documents,
-    and at least `least_margin` bits per symbol above what is typical of the language.
+    them fix the limit of rejection: high enough to reject only `false_rejection` of such documents.
     """
 
     order: int = 5
@@ -50,7 +51,6 @@ class LanguageSettings:
     calibration_share: float = 0.15
     max_calibration_docs: int = 20_000
     false_rejection: float = 0.001
-    least_margin: float = 2.0
 
 
 @dataclass(frozen=True)
@@ -219,7 +219,7 @@ def _calibrate(
     # So nothing is typical that costs more than guessing among the language's letters.
     guessing = np.log2([model.symbols for model in identifier.models])
     if not measured.num_rows:
-        return replace(identifier, typical=guessing, margin=settings.least_margin)
+        return replace(identifier, typical=guessing, margin=0.0)
     lengths = measured["length"].to_numpy()
     entropies = np.stack(measured["entropies"].to_numpy())
     truth = np.array([identifier.languages.index(lang) for lang in measured["lang"].to_pylist()])
@@ -236,5 +236,16 @@ def _calibrate(
     typical = np.minimum(medians, guessing)
     identifier = replace(identifier, typical=typical, sharpness=float(sharpness))
     excess = identifier.excess(entropies, lengths)[deciding]
-    margin = np.quantile(excess, 1 - settings.false_rejection, method="higher")
-    return replace(identifier, margin=max(float(margin), settings.least_margin))
+    return replace(identifier, margin=_limit(excess, settings.false_rejection))
+
+
+def _limit(excess: np.ndarray, false_rejection: float) -> float:
+    """The excess that only `false_rejection` of new documents are expected to pass.
+
+    One in n + 1 passes the largest of n. If that is too many, an exponential tail leads further.
+    """
+    allowed = (len(excess) + 1) * false_rejection
+    if allowed >= 1 or len(excess) == 1:
+        return float(np.quantile(excess, 1 - false_rejection, method="higher"))
+    tail = np.sort(excess)[-TAIL_DOCS - 1 :]
+    return float(tail[-1] - np.mean(tail[1:] - tail[0]) * np.log(allowed))

@@ -16,6 +16,7 @@ from stationcast.llm.language import (
     fit_language_identifier,
     identify_language,
 )
+from stationcast.llm.queries import read_table
 from tests.llm.texts import ODD_TEXTS, SYLLABLES, as_docs, as_rows, in_order, prose, with_clashes
 
 LABELLED = "doc_id long, text string, lang string"
@@ -119,6 +120,19 @@ def test_a_corpus_of_small_languages_is_calibrated_on_unseen_texts(spark):
     assert identifier.typical == pytest.approx([row.cross_entropy for row in judged[:2]], abs=0.15)
 
 
+def test_a_closely_related_language_is_rejected(spark, identifier):
+    # A dialect made up for the test: one syllable in sixteen has another vowel.
+    texts = [prose(2000 + n, 100).replace("ta", "ti") for n in range(20)]
+    assert all(r.rejected for r in identify_language(as_docs(spark, texts), identifier).collect())
+
+
+def test_a_language_left_out_of_the_sample_table_is_rejected(spark, data_root):
+    docs = read_table(spark, str(data_root / "sf0.01"), "documents")
+    rows = identify_language(docs, fit_language_identifier(docs.where("lang != 'es'"))).toPandas()
+    left_out = rows.lang == "es"
+    assert rows.rejected[left_out].mean() > 0.98 and rows.rejected[~left_out].mean() < 0.005
+
+
 def test_only_texts_without_a_letter_are_undetermined(spark, identifier):
     rows = in_order(identify_language(as_docs(spark, ODD_TEXTS), identifier))
     assert {row[2:] for row in rows[:4]} == {("und", 0.0, None, True)}
