@@ -26,12 +26,18 @@ class RandomnessModel:
 
     def evidence(self, data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The log-likelihood ratio, in bits, of each string `data[start:end]`."""
+        return piece_sums(self.evidence_by_character(data, starts, ends), ends - starts)
+
+    def evidence_by_character(
+        self, data: bytes, starts: np.ndarray, ends: np.ndarray
+    ) -> np.ndarray:
+        """What each character adds to `evidence`, one string after another."""
         lengths = ends - starts
         letters = np.frombuffer(data, np.uint8)[ranges(starts, lengths)].tobytes()
         offsets = offsets_of(lengths + 2)
         at, padded = ranges(offsets[:-1] + 2, lengths), np.zeros(offsets[-1], np.uint8)
         padded[at] = np.frombuffer(letters.translate(_CODES), np.uint8)
-        return piece_sums(self.log_ratios[padded[at - 2], padded[at - 1], padded[at]], lengths)
+        return self.log_ratios[padded[at - 2], padded[at - 1], padded[at]]
 
 
 def fit_randomness_model(samples: DataFrame) -> RandomnessModel:
