@@ -37,8 +37,12 @@ def clean_archive(
     """
     readings = open_readings(spark, source).rows
     undated = readings.where("date IS NULL").withColumn("reason", F.lit("undated"))
+    # With the bucket as first key, a task holds few buckets, and so few partitions of long periods.
+    layout, arranged = by_time(period, buckets), period in ("decade", "year")
+    bucketed = readings.withColumn("bucket", layout.bucket())
+    hours = regular_hours(bucketed, max_span, ("bucket", "station_id")).drop("bucket")
     writes = [
-        lambda: write_table(regular_hours(readings, max_span), table, by_time(period, buckets)),
+        lambda: write_table(hours, table, layout, arranged),
         lambda: write_table(undated, quarantine),
     ]
     report = CleaningReport(*[written.read().count() for written in run_together(spark, writes)])

@@ -8,11 +8,43 @@ from pyspark.sql import functions as F
 from stationcast.functions.calendar import from_epoch
 from stationcast.operators.selection import measures_of
 from stationcast.operators.windows import STATION
+from stationcast.sources.scratch import materialize
 
 MAX_BRIDGED_HOURS = 6
 # A category and two hourly totals: values on both sides of a gap say nothing of what lies in it.
 NEVER_INTERPOLATED = ("weather_code", "rain", "precipitation")
 
+# A series with more readings than this is reduced to hours before they are brought together.
+CROWDED_READINGS = 500_000
+
+_HOUR = "24L * unix_date(to_date(date)) + hour(date) AS hour"
+
+
+def _by_hour(counted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per series and `hour`, the sum of `readings` and each measure's earliest value."""
+    earliest = "min(if({0} IS NULL, NULL, struct(date, {0}))).{0} AS {0}"
+    values = [F.expr(earliest.format(name)) for name in measures_of(counted)]
+    readings = F.coalesce(F.sum("readings"), F.lit(0)).alias("readings")
+    return counted.groupBy(*keys, F.expr(_HOUR)).agg(readings, *values)
+
+
+def _gathered(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The dated rows, in ranges of whole series, each with the `readings` that it stands for.
+
+    A partly reduced hour carries a time for every measure and is twice as wide as a reading, so
+    only crowded series are reduced first. They are few, as each has so many of the rows.
+    """
+    dated = readings.where("date IS NOT NULL").select(*keys, "date", *measures_of(readings))
+    series = F.struct(*keys)
+    sizes = dated.groupBy(*keys).count().where(F.col("count") > CROWDED_READINGS)
+    crowded = F.broadcast(materialize(sizes.select(series.alias("series")), "crowded-series"))
+    dense, sparse = (
+        dated.join(crowded, series == F.col("series"), how).withColumn("readings", F.lit(1))
+        for how in ("left_semi", "left_anti")
+    )
+    thinned = _by_hour(dense, keys).withColumn("date", from_epoch(F.col("hour") * 3600))
+    return sparse.unionByName(thinned.drop("hour")).repartitionByRange(*keys)
+
 
 def regular_hours(
     readings: DataFrame, max_span: int = MAX_BRIDGED_HOURS, keys: Sequence[str] = STATION
@@ -23,16 +55,12 @@ def regular_hours(
     line between the nearest hours that have one, if they are at most `max_span` hours apart.
     `readings` counts the hour's rows, and `interpolated` its measures that were filled in.
 
-    Readings are reduced to hours before the shuffle, so the calendar bounds a series' window.
+    One shuffle serves both the hours and the window over them, which the calendar bounds. The rows
+    come in the order of `keys` and time.
     """
     measures = measures_of(readings)
     smooth = [name for name in measures if name not in NEVER_INTERPOLATED]
-    earliest = [f"min(if({m} IS NULL, NULL, struct(date, {m}))).{m} AS {m}" for m in measures]
-    hours = (
-        readings.where("date IS NOT NULL")
-        .groupBy(*keys, F.expr("24L * unix_date(to_date(date)) + hour(date) AS hour"))
-        .agg(F.count("*").alias("readings"), *map(F.expr, earliest))
-    )
+    hours = _by_hour(_gathered(readings, keys), keys)
 
     # Every hour with readings learns its neighbours, and then generates the gap that follows it.
     series = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY hour)"
