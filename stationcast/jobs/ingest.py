@@ -32,6 +32,7 @@ from stationcast.sources.responses import (
     without_redeliveries,
 )
 from stationcast.sources.scratch import materialize
+from stationcast.sources.station_days import StationDays
 from stationcast.sources.table import Table, by_time, read_table, write_table
 
 log = logging.getLogger(__name__)
@@ -148,7 +149,8 @@ def ingest_landed(spark: SparkSession, source: str, table: str, quarantine: str)
 def backfill(spark: SparkSession, source: str, table: str, quarantine: str) -> BackfillReport:
     """Fill the table's missing values from responses, newest first, and insert unseen instants.
 
-    Values that are stored never change, and only partitions with a change are rewritten.
+    Values that are stored never change, and only partitions with a change are rewritten. Of
+    those, only the days with a change are joined with the responses.
     """
     valid, rejected = split_loadable(check_responses(read_responses(spark, source)))
     before = Table.open(spark, table)
@@ -161,13 +163,13 @@ def backfill(spark: SparkSession, source: str, table: str, quarantine: str) -> B
             lambda: set_aside(rejected, quarantine, _RESPONSE_PART),
         ],
     )
-    candidates = fill_from(before.read_days_of(offers), offers)
-    matched = materialize(candidates.where("values_taken IS NOT NULL"), "matched")
+    candidates = materialize(fill_from(before.read_days_of(offers), offers), "candidates")
+    matched = candidates.where("values_taken IS NOT NULL")
     changes = materialize(upsert_changes(matched, offers), "changes")
-    if changed := before.partitions_of(changes):
-        kept = fill_from(before.read(changed), offers)
+    if not changes.isEmpty():
+        days = StationDays.of(changes)
         inserted = changes.where("action = 'inserted'").drop("action")
-        before.replace_partitions(changed, kept.unionByName(inserted))
+        before.replace_days(days, days.select_from(candidates).unionByName(inserted))
     counts = dict(changes.groupBy("action").count().collect())
     report = BackfillReport(
         without_nan(changes), counts.get("filled", 0), counts.get("inserted", 0), quarantined
