@@ -15,6 +15,7 @@ from stationcast.operators.seasons import (
 from stationcast.schema import SEASONAL_MEAN
 from stationcast.sources.legacy import has_text_dates
 from stationcast.sources.scratch import materialize
+from stationcast.sources.station_days import StationDays
 from stationcast.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -51,13 +52,15 @@ def refresh_seasonal_means(spark: SparkSession, table: str) -> DataFrame:
         .agg(F.count("*").alias("added_rows")),
         "touched-seasons",
     )
-    if partitions := before.partitions_of(days_of_seasons(touched)):
-        rows = with_seasonal_mean(without_nan(before.read(partitions)), only=touched)
-        after = before.replace_partitions(partitions, rows, **{_MEANS_VERSION: before.version + 1})
+    days = StationDays.of(days_of_seasons(touched))
+    if partitions := before.partitions_of(days.pairs):
+        stored = without_nan(days.select_from(before.read(partitions)))
+        rows = with_seasonal_mean(stored, only=touched)
+        after = before.replace_days(days, rows, **{_MEANS_VERSION: before.version + 1})
     log.info("Refreshed the seasonal means in %d partitions of %s", len(partitions), table)
 
     def stored_means(version: Table, name: str) -> DataFrame:
-        seasons = with_season(version.read(partitions)).groupBy(SEASON_KEY)
+        seasons = with_season(days.select_from(version.read(partitions))).groupBy(SEASON_KEY)
         return seasons.agg(F.max(SEASONAL_MEAN).alias(name))
 
     return touched.join(stored_means(before, "old_mean"), SEASON_KEY, "left").join(

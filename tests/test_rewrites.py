@@ -2,8 +2,8 @@
 
 import re
 
-from stationcast.jobs import ingest, migration
-from stationcast.schema import RESPONSE_SCHEMA
+from stationcast.jobs import ingest, migration, seasonal
+from stationcast.schema import RESPONSE_SCHEMA, SEASONAL_MEAN
 from stationcast.sources.station_days import StationDays
 from tests.compare import assert_same_rows, values
 from tests.weather import as_file, as_frame, reading, response, series
@@ -33,3 +33,16 @@ def test_a_backfill_shuffles_only_the_days_that_change(spark, tmp_path, trial, w
     ingest.backfill(spark, source, trial.table, trial.quarantine)
     assert values(trial.rows(), "rain") == [None, 2, 2, 3, None, None]
     assert_other_days_are_not_shuffled(written_plans)
+
+
+def test_a_refresh_shuffles_only_the_touched_seasons(spark, tmp_path, trial, written_plans):
+    times = [None, "2024-05-01", "2024-08-01", "2024-08-01"]
+    rows = as_file(tmp_path / "rows", [reading(1, time, 1.0) for time in times])
+    migration.import_table(spark, rows, trial.table)
+    seasonal.store_seasonal_means(spark, trial.table)
+    offer = response(1, 1, "2024-05-02", 1, temperature_2m=[3.0])
+    source = as_file(tmp_path / "responses.parquet", [offer], RESPONSE_SCHEMA)
+    ingest.ingest_responses(spark, source, trial.table, trial.quarantine)
+    seasonal.refresh_seasonal_means(spark, trial.table)
+    assert values(trial.rows(), SEASONAL_MEAN) == [None, 2, 2, 1, 1]
+    assert_other_days_are_not_shuffled(written_plans)
