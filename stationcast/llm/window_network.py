@@ -156,35 +156,56 @@ class WindowNetwork:
         if not len(vectors):
             return network
         history = [np.full(len(table), 0.01, np.float32) for table in tables]
+        narrow = _cell_numbers(2 * self.radius * batch_size, self.embedding_size)
+        wide = _cell_numbers(int(self.tree.depths.max()) * batch_size, self.hidden_size)
         for start in range(0, len(masked), batch_size):
             seen = network._forward(tables, tokens, masked[start : start + batch_size])
-            pull = (seen.turns * (1 - np.tanh(seen.margins / 2)) / 2)[:, None]
+            pull = seen.turns * (1 - np.tanh(seen.margins / 2)) / 2
+            pull = pull.repeat(self.hidden_size).reshape(len(pull), -1)
             example = np.repeat(np.arange(len(seen.depths)), seen.depths)
-            to_hidden = _sum_rows(example, pull * seen.node_vectors) * (1 - seen.hidden**2)
+            to_hidden = _sum_rows(wide, example, pull * seen.node_vectors) * (1 - seen.hidden**2)
             to_inputs = (to_hidden @ mixing.T).reshape(-1, self.embedding_size)
-            _ascend(embeddings, history[0], seen.context.ravel(), to_inputs, rate)
+            _ascend(embeddings, history[0], *_by_owner(narrow, seen.context, to_inputs), rate)
             # Every example moves the hidden layer, so it takes smaller steps.
             _ascend(mixing, history[1], np.arange(len(mixing)), seen.inputs.T @ to_hidden, rate / 4)
-            _ascend(vectors, history[2], seen.nodes, pull * seen.hidden_by_node, rate)
+            pull *= seen.hidden_by_node
+            _ascend(vectors, history[2], *_by_owner(wide, seen.nodes, pull), rate)
         return network
 
 
-def _sum_rows(groups: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """The sum of the `rows` of each group 0, 1, ..."""
-    width = rows.shape[1]
-    sums = np.zeros((groups.max() + 1, width), rows.dtype)
-    np.add.at(sums.ravel(), (groups[:, None] * width + np.arange(width)).ravel(), rows.ravel())
+def _cell_numbers(rows: int, width: int) -> np.ndarray:
+    """Numbers the cells of a matrix. If its width is even, two neighbours make one cell."""
+    cells = width if width % 2 else width // 2
+    return np.arange(rows * cells).reshape(rows, cells)
+
+
+def _sum_rows(cells: np.ndarray, groups: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The sum of the `rows` of each group 0, 1, ... A cell of two adds as one complex number."""
+    sums = np.zeros((groups.max() + 1, rows.shape[1]), rows.dtype)
+    cell = rows.dtype if cells.shape[1] == rows.shape[1] else np.result_type(rows, np.complex64)
+    places = cells.take(groups, axis=0).ravel()
+    np.add.at(sums.ravel().view(cell), places, rows.ravel().view(cell))
     return sums
 
 
+def _by_owner(
+    cells: np.ndarray, owners: np.ndarray, gradients: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct `owners`, and the sum of the `gradients` of each."""
+    owners, places = owners.ravel().astype(np.intp), np.arange(owners.size, dtype=np.int32)
+    numbers = np.empty(owners.max() + 1, np.int32)
+    numbers[owners] = places
+    rows = owners.compress(numbers.take(owners) == places)
+    numbers[rows] = places[: len(rows)]
+    return rows, _sum_rows(cells, numbers.take(owners), gradients)
+
+
 def _ascend(
-    table: np.ndarray, history: np.ndarray, owners: np.ndarray, gradients: np.ndarray, rate: float
+    table: np.ndarray, history: np.ndarray, rows: np.ndarray, summed: np.ndarray, rate: float
 ) -> None:
-    """Move each row of `table` by its summed gradient, over the root of its past squared ones."""
-    touched, numbers = np.zeros(len(table), bool), np.empty(len(table), np.int64)
-    touched[owners] = True
-    rows = np.flatnonzero(touched)
-    numbers[rows] = np.arange(len(rows))
-    summed = _sum_rows(numbers.take(owners), gradients)
-    history[rows] += np.einsum("rc,rc->r", summed, summed) / table.shape[1]
-    table[rows] = table.take(rows, axis=0) + summed * (rate / np.sqrt(history[rows]))[:, None]
+    """Move `rows` of `table` by their summed gradient, over the root of their past squared ones."""
+    past = history.take(rows) + np.einsum("rc,rc->r", summed, summed) / table.shape[1]
+    history[rows] = past
+    moved = table.take(rows, axis=0) + summed * (rate / np.sqrt(past))[:, None]
+    whole_row = np.dtype((np.void, table[0].nbytes))
+    table.view(whole_row).put(rows, moved.view(whole_row))
