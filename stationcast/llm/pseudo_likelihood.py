@@ -74,7 +74,8 @@ class Lexicon:
 
     def class_of(self, tokens: pa.Array) -> np.ndarray:
         """The class, from 0, of each of these rare tokens."""
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, tokens.to_pylist()), np.uint64)
+        plain = tokens.to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, plain), np.uint64, len(plain))
         return (hashes % self.classes).astype(np.int64)
 
     def encode(self, texts: pa.Array, radius: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -8,6 +8,8 @@ a token, whatever the size of the vocabulary.
 import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 
@@ -19,6 +21,8 @@ EDGE = 0
 SCORING_BATCH = 1024
 # A token this near the root is frequent enough for one matrix product to score its occurrences.
 FREQUENT_DEPTH = 12
+# Training looks up the paths of this many batches at a time.
+PREPARED_BATCHES = 16
 
 
 @dataclass(frozen=True)
@@ -67,17 +71,30 @@ def huffman_tree(counts: list[int]) -> TokenTree:
     )
 
 
-@dataclass(frozen=True)
-class _Activations:
-    context: np.ndarray
-    inputs: np.ndarray
-    hidden: np.ndarray
-    depths: np.ndarray
+class _Steps(NamedTuple):
+    """Steps on the paths of a batch's tokens, each with the number of its example in the batch."""
+
+    examples: np.ndarray
     nodes: np.ndarray
     turns: np.ndarray
-    node_vectors: np.ndarray
-    hidden_by_node: np.ndarray
-    margins: np.ndarray
+    log_odds: np.ndarray
+
+    def pulls(self, scores: np.ndarray) -> np.ndarray:
+        """The slope of the log-likelihood in each step's score."""
+        return (self.turns - np.tanh((scores + self.log_odds) / 2)) / 2
+
+
+def _steps(tree: TokenTree, targets: np.ndarray, batch_size: int) -> Iterator[_Steps]:
+    """The steps of each batch of `targets`, looked up for many batches at a time."""
+    for start in range(0, len(targets), batch_size * PREPARED_BATCHES):
+        tokens = targets[start : start + batch_size * PREPARED_BATCHES]
+        depths = tree.depths.take(tokens)
+        steps = ranges(tree.starts.take(tokens), depths)
+        examples = np.repeat(np.arange(len(tokens)) % batch_size, depths)
+        nodes = tree.nodes.take(steps).astype(np.intp)
+        fields = examples, nodes, tree.turns.take(steps), tree.log_odds.take(nodes)
+        for first, end in pairwise([*offsets_of(depths)[:-1:batch_size].tolist(), len(steps)]):
+            yield _Steps(*[field[first:end] for field in fields])
 
 
 @dataclass(frozen=True)
@@ -114,31 +131,25 @@ class WindowNetwork:
         ends = offsets_of([rows * columns for rows, columns in shapes])
         return [self.weights[a:b].reshape(shape) for a, b, shape in zip(ends, ends[1:], shapes)]
 
-    def _read_context(self, tables: list[np.ndarray], tokens: np.ndarray, at: np.ndarray):
-        """The neighbours of each position, their embeddings side by side, and the hidden layer."""
+    def _contexts(self, tokens: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """The neighbours of each position."""
+        sides = [side for side in range(2 * self.radius + 1) if side != self.radius]
+        windows = max(len(tokens) - 2 * self.radius, 0)
+        around = np.stack([tokens[side : side + windows] for side in sides], axis=1)
+        return around.take(at - self.radius, axis=0)
+
+    def _read(self, tables: list[np.ndarray], context: np.ndarray):
+        """The embeddings of each `context` side by side, and the hidden layer."""
         embeddings, mixing, _ = tables
-        sides = [side for side in range(-self.radius, self.radius + 1) if side]
-        context = np.stack(tokens.take(np.add.outer(sides, at)), axis=1)
-        inputs = embeddings.take(context.ravel(), axis=0).reshape(len(at), -1)
-        return context, inputs, np.tanh(inputs @ mixing)
-
-    def _forward(self, tables: list[np.ndarray], tokens: np.ndarray, at: np.ndarray):
-        *_, vectors = tables
-        context, inputs, hidden = self._read_context(tables, tokens, at)
-        targets = tokens.take(at)
-        depths = self.tree.depths.take(targets)
-        steps = ranges(self.tree.starts.take(targets), depths)
-        nodes, turns = self.tree.nodes.take(steps), self.tree.turns.take(steps)
-        by_node = vectors.take(nodes, axis=0), np.repeat(hidden, depths, axis=0)
-        margins = turns * (np.einsum("sh,sh->s", *by_node) + self.tree.log_odds.take(nodes))
-        return _Activations(context, inputs, hidden, depths, nodes, turns, *by_node, margins)
+        inputs = embeddings.take(context.ravel(), axis=0).reshape(len(context), -1)
+        return inputs, np.tanh(inputs @ mixing)
 
     def log_probabilities(self, tokens: np.ndarray, at: np.ndarray) -> np.ndarray:
         """ln P(token | its neighbours) at these positions, none within `radius` of either end."""
         tree, tables, result = self.tree, self._tables(), np.empty(len(at))
-        *_, vectors = tables
+        vectors, contexts = tables[-1], self._contexts(tokens, at)
         for batch, steps in tree.batches(tokens.take(at)):
-            *_, hidden = self._read_context(tables, tokens, at.take(batch))
+            _, hidden = self._read(tables, contexts.take(batch, axis=0))
             nodes = tree.nodes.take(steps)
             passed = vectors.take(nodes, axis=0)
             shared = steps.shape[1] == 1
@@ -158,18 +169,21 @@ class WindowNetwork:
         history = [np.full(len(table), 0.01, np.float32) for table in tables]
         narrow = _cell_numbers(2 * self.radius * batch_size, self.embedding_size)
         wide = _cell_numbers(int(self.tree.depths.max()) * batch_size, self.hidden_size)
-        for start in range(0, len(masked), batch_size):
-            seen = network._forward(tables, tokens, masked[start : start + batch_size])
-            pull = seen.turns * (1 - np.tanh(seen.margins / 2)) / 2
-            pull = pull.repeat(self.hidden_size).reshape(len(pull), -1)
-            example = np.repeat(np.arange(len(seen.depths)), seen.depths)
-            to_hidden = _sum_rows(wide, example, pull * seen.node_vectors) * (1 - seen.hidden**2)
+        contexts = self._contexts(tokens, masked)
+        for number, steps in enumerate(_steps(self.tree, tokens.take(masked), batch_size)):
+            context = contexts[number * batch_size : (number + 1) * batch_size]
+            inputs, hidden = self._read(tables, context)
+            passed, by_step = vectors.take(steps.nodes, axis=0), hidden.take(steps.examples, axis=0)
+            pull = steps.pulls(np.einsum("sh,sh->s", passed, by_step))
+            to_hidden = np.zeros_like(hidden)
+            _add_rows(wide, to_hidden, steps.examples, _scaled(passed, pull))
+            to_hidden *= 1 - hidden**2
             to_inputs = (to_hidden @ mixing.T).reshape(-1, self.embedding_size)
-            _ascend(embeddings, history[0], *_by_owner(narrow, seen.context, to_inputs), rate)
+            _ascend(embeddings, history[0], *_by_owner(narrow, context, to_inputs), rate)
             # Every example moves the hidden layer, so it takes smaller steps.
-            _ascend(mixing, history[1], np.arange(len(mixing)), seen.inputs.T @ to_hidden, rate / 4)
-            pull *= seen.hidden_by_node
-            _ascend(vectors, history[2], *_by_owner(wide, seen.nodes, pull), rate)
+            mixing += _step(history[1], inputs.T @ to_hidden, rate / 4)
+            to_vectors = _scaled(by_step, pull)
+            _ascend(vectors, history[2], *_by_owner(wide, steps.nodes, to_vectors), rate)
         return network
 
 
@@ -179,33 +193,45 @@ def _cell_numbers(rows: int, width: int) -> np.ndarray:
     return np.arange(rows * cells).reshape(rows, cells)
 
 
-def _sum_rows(cells: np.ndarray, groups: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """The sum of the `rows` of each group 0, 1, ... A cell of two adds as one complex number."""
-    sums = np.zeros((groups.max() + 1, rows.shape[1]), rows.dtype)
+def _scaled(rows: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    return np.einsum("rc,r->rc", rows, factors)
+
+
+def _add_rows(cells: np.ndarray, sums: np.ndarray, groups: np.ndarray, rows: np.ndarray) -> None:
+    """Add `rows` to the `sums` of their groups. A cell of two adds as one complex number."""
     cell = rows.dtype if cells.shape[1] == rows.shape[1] else np.result_type(rows, np.complex64)
     places = cells.take(groups, axis=0).ravel()
     np.add.at(sums.ravel().view(cell), places, rows.ravel().view(cell))
-    return sums
 
 
 def _by_owner(
     cells: np.ndarray, owners: np.ndarray, gradients: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct `owners`, and the sum of the `gradients` of each."""
+    """The distinct `owners`, and the sum of the `gradients` of each. Most have only one."""
     owners, places = owners.ravel().astype(np.intp), np.arange(owners.size, dtype=np.int32)
-    numbers = np.empty(owners.max() + 1, np.int32)
-    numbers[owners] = places
-    rows = owners.compress(numbers.take(owners) == places)
+    numbers = np.empty(owners.max(initial=0) + 1, np.int32)
+    numbers.put(owners[::-1], places[::-1])
+    is_first = numbers.take(owners) == places
+    (firsts,), (others,) = is_first.nonzero(), (~is_first).nonzero()
+    rows, sums = owners.take(firsts), gradients.take(firsts, axis=0)
     numbers[rows] = places[: len(rows)]
-    return rows, _sum_rows(cells, numbers.take(owners), gradients)
+    _add_rows(cells, sums, numbers.take(owners.take(others)), gradients.take(others, axis=0))
+    return rows, sums
+
+
+def _step(past: np.ndarray, summed: np.ndarray, rate: float) -> np.ndarray:
+    """Each row's gradient over the root of its `past` squared ones, to which it is added first."""
+    past += np.einsum("rc,rc->r", summed, summed) / summed.shape[1]
+    return _scaled(summed, rate / np.sqrt(past))
 
 
 def _ascend(
     table: np.ndarray, history: np.ndarray, rows: np.ndarray, summed: np.ndarray, rate: float
 ) -> None:
-    """Move `rows` of `table` by their summed gradient, over the root of their past squared ones."""
-    past = history.take(rows) + np.einsum("rc,rc->r", summed, summed) / table.shape[1]
+    """Move `rows` of `table` one step along their summed gradient."""
+    past = history.take(rows)
+    moved = _step(past, summed, rate)
+    moved += table.take(rows, axis=0)
     history[rows] = past
-    moved = table.take(rows, axis=0) + summed * (rate / np.sqrt(past))[:, None]
     whole_row = np.dtype((np.void, table[0].nbytes))
     table.view(whole_row).put(rows, moved.view(whole_row))
