@@ -11,12 +11,13 @@ from stationcast.operators import lagged
 from stationcast.operators.merging import fill_from
 from stationcast.operators.revisions import revision_audit
 from stationcast.operators.seasons import with_seasonal_mean
+from stationcast.operators.selection import first_rows, latest_readings
 from stationcast.plans import climate, features, forecasting, loading, quality
 from stationcast.schema import RESPONSE_SCHEMA
 from stationcast.sources.responses import days_covered
 from stationcast.sources.scratch import materialize
 from stationcast.sources.table import Table
-from tests.compare import planned, values
+from tests.compare import assert_same_rows, planned, values
 from tests.weather import as_file, reading, response
 
 
@@ -133,3 +134,19 @@ def test_the_audit_expands_responses_once_and_prunes_the_store(spark, small_data
 def test_an_additive_query_scans_the_archive_once(spark, awkward_data, written_plans, query):
     plans = planned(query(spark, awkward_data)) + "".join(written_plans)
     assert plans.count("hourly_weather.parquet") == 1
+
+
+def test_outdated_readings_are_dropped_before_any_sort_and_ties_are_kept(spark, monkeypatch):
+    readings = spark.range(0, 60_000, numPartitions=2).selectExpr(
+        "nullif(id % 7, 0) AS station_id",
+        "timestampadd(HOUR, nullif(id % 1009, 5), TIMESTAMP_NTZ '2024-03-01 00:00:00') AS date",
+        "double(nullif(id % 3, 0)) AS temperature_2m",
+        "double(nullif(id % 11, 0)) AS rain",
+    )
+    below_the_first_sort = final_plan(latest_readings(readings)).rpartition("Sort [")[2]
+    assert "_without_outdated" in below_the_first_sort
+    monkeypatch.setattr("stationcast.operators.selection._COMPARED_BATCHES", 2)
+    order = [F.desc("date"), "temperature_2m", F.asc_nulls_last("rain")]
+    usable = readings.dropna(subset=["date", "temperature_2m"])
+    expected = first_rows(usable, ["station_id"], order, 1).drop("row_no")
+    assert_same_rows(latest_readings(readings), expected)
