@@ -174,16 +174,15 @@ class WindowNetwork:
             context = contexts[number * batch_size : (number + 1) * batch_size]
             inputs, hidden = self._read(tables, context)
             passed, by_step = vectors.take(steps.nodes, axis=0), hidden.take(steps.examples, axis=0)
-            pull = steps.pulls(np.einsum("sh,sh->s", passed, by_step))
-            to_hidden = np.zeros_like(hidden)
-            _add_rows(wide, to_hidden, steps.examples, _scaled(passed, pull))
+            _scale(steps.pulls(np.einsum("sh,sh->s", passed, by_step)), by_step, passed)
+            to_hidden = np.zeros(hidden.shape, hidden.dtype)
+            _add_rows(wide, to_hidden, steps.examples, passed)
+            _ascend(vectors, history[2], *_by_owner(wide, steps.nodes, by_step), rate)
             to_hidden *= 1 - hidden**2
             to_inputs = (to_hidden @ mixing.T).reshape(-1, self.embedding_size)
             _ascend(embeddings, history[0], *_by_owner(narrow, context, to_inputs), rate)
             # Every example moves the hidden layer, so it takes smaller steps.
             mixing += _step(history[1], inputs.T @ to_hidden, rate / 4)
-            to_vectors = _scaled(by_step, pull)
-            _ascend(vectors, history[2], *_by_owner(wide, steps.nodes, to_vectors), rate)
         return network
 
 
@@ -193,8 +192,11 @@ def _cell_numbers(rows: int, width: int) -> np.ndarray:
     return np.arange(rows * cells).reshape(rows, cells)
 
 
-def _scaled(rows: np.ndarray, factors: np.ndarray) -> np.ndarray:
-    return np.einsum("rc,r->rc", rows, factors)
+def _scale(factors: np.ndarray, *matrices: np.ndarray) -> None:
+    """Multiply each row by its factor, in place. NumPy is slow to broadcast along short rows."""
+    spread = factors.repeat(matrices[0].shape[1]).reshape(matrices[0].shape)
+    for matrix in matrices:
+        matrix *= spread
 
 
 def _add_rows(cells: np.ndarray, sums: np.ndarray, groups: np.ndarray, rows: np.ndarray) -> None:
@@ -220,9 +222,10 @@ def _by_owner(
 
 
 def _step(past: np.ndarray, summed: np.ndarray, rate: float) -> np.ndarray:
-    """Each row's gradient over the root of its `past` squared ones, to which it is added first."""
+    """Divide each row's gradient by the root of its `past` squared ones, which it joins first."""
     past += np.einsum("rc,rc->r", summed, summed) / summed.shape[1]
-    return _scaled(summed, rate / np.sqrt(past))
+    _scale(rate / np.sqrt(past), summed)
+    return summed
 
 
 def _ascend(
@@ -233,5 +236,5 @@ def _ascend(
     moved = _step(past, summed, rate)
     moved += table.take(rows, axis=0)
     history[rows] = past
-    whole_row = np.dtype((np.void, table[0].nbytes))
+    whole_row = f"V{table.strides[0]}"
     table.view(whole_row).put(rows, moved.view(whole_row))
